@@ -28,12 +28,17 @@ def work_dir(spark: SparkSession) -> str:
 
     Tables written by the jobs (ingested logs, the report table, stream state)
     live below it, so they survive the loss of any executor.
+    If the setting is unset, a folder under the session's warehouse folder
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is taken and
+    set as the checkpoint folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_daybook_work")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
