@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date, dated_rows, time_between_days
@@ -23,38 +23,48 @@ FEED_REPORT_METRICS = ["dau", "posts", "views", "likes", "ctr", "new_users"]
 MESSAGE_REPORT_METRICS = ["dau", "messages"]
 
 
-def latest_two(daily: DataFrame, metrics: list[str], keys: list[str]) -> DataFrame:
-    """Per ``keys``: the latest date, the next latest date, and both rows' metric values."""
-    order = Window.partitionBy(*keys).orderBy(F.col("date").desc())
-    cols = [F.lead("date").over(order).alias("prev_date")]
-    cols += [F.lead(m).over(order).alias(f"_prev_{m}") for m in metrics]
-    return (
-        daily.select(*keys, "date", *metrics, *cols, F.row_number().over(order).alias("_rn"))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+def newest_first(daily: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """One row per ``keys`` with ``days``: the daily rows, newest first.
+
+    A report window has at most seven days, so each array is small and its
+    size does not grow with the data.
+    """
+    return daily.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("date", *columns)), asc=False).alias("days")
     )
 
 
-def day_over_day(daily: DataFrame, metrics: list[str], keys: list[str]) -> DataFrame:
-    """One row per (keys, metric): date, prev_date, value and growth_pct."""
-    latest = latest_two(daily, metrics, keys)
-    entries = F.array(
+def latest(days: str = "days"):
+    return F.try_element_at(F.col(days), F.lit(1))
+
+
+def previous(days: str = "days"):
+    return F.try_element_at(F.col(days), F.lit(2))
+
+
+def growth_entries(metrics: list[str], days: str = "days"):
+    """An array of (metric, date, prev_date, value, growth_pct) for the latest day."""
+    cur, prev = latest(days), previous(days)
+    return F.array(
         *[
             F.struct(
                 F.lit(m).alias("metric"),
-                F.col(m).cast("double").alias("cur"),
-                F.col(f"_prev_{m}").cast("double").alias("prev"),
+                cur["date"].alias("date"),
+                prev["date"].alias("prev_date"),
+                round_half_even(cur[m].cast("double"), 4).alias("value"),
+                growth_pct(cur[m].cast("double"), prev[m].cast("double")).alias("growth_pct"),
             )
             for m in metrics
         ]
     )
-    return latest.select(*keys, "date", "prev_date", F.explode(entries).alias("e")).select(
-        *keys,
-        "e.metric",
-        "date",
-        "prev_date",
-        round_half_even("e.cur", 4).alias("value"),
-        growth_pct("e.cur", "e.prev").alias("growth_pct"),
+
+
+def day_over_day(daily: DataFrame, metrics: list[str], keys: list[str]) -> DataFrame:
+    """One row per (keys, metric): date, prev_date, value and growth_pct."""
+    return (
+        newest_first(daily, metrics, keys)
+        .select(*keys, F.explode(growth_entries(metrics)).alias("g"))
+        .select(*keys, "g.*")
     )
 
 

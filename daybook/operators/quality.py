@@ -60,21 +60,46 @@ FEED_EVENT_COLUMNS = ["user_id", "post_id", "action", "time", "os", "source", "c
 MESSAGE_EVENT_COLUMNS = ["user_id", "receiver_id", "time", "os"]
 
 
-def _duplicates(df: DataFrame, event_columns: list[str], log: str) -> DataFrame:
-    copies = (
-        df.withColumn("date", day_of("time"))
-        .groupBy("date", *event_columns, "received_at")
-        .agg(F.count(F.lit(1)).alias("n"))
+def _event_rows(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Both logs in one shape: log, date, the event's columns and received_at.
+
+    Messenger rows have no post, action, source or city; those stay NULL, and
+    ``log`` keeps the two logs' events apart.
+    """
+    f = feed.select(
+        F.lit("feed").alias("log"), day_of("time").alias("date"), "user_id",
+        F.col("post_id").alias("object_id"), "action", "time", "os", "source", "city", "received_at",
     )
-    events = copies.groupBy("date", *event_columns).agg(
+    m = msgs.select(
+        F.lit("messenger").alias("log"), day_of("time").alias("date"), "user_id",
+        F.col("receiver_id").alias("object_id"), F.lit(None).cast("string").alias("action"), "time", "os",
+        F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("city"), "received_at",
+    )
+    return f.unionByName(m)
+
+
+_EVENT_KEY = ["log", "date", "user_id", "object_id", "action", "time", "os", "source", "city"]
+
+
+def duplicate_event_report(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Rows, distinct events, repeated rows and exact copies per log and day.
+
+    Two rows are one event when equal in every column but ``received_at``
+    (grouping treats NULLs as equal); exact copies also share ``received_at``.
+    Both logs go through the same three groupings, each combining before its
+    shuffle: per delivery, per event, per day.
+    """
+    rows = _event_rows(feed, msgs)
+    copies = rows.groupBy(*_EVENT_KEY, "received_at").agg(F.count(F.lit(1)).alias("n"))
+    events = copies.groupBy(*_EVENT_KEY).agg(
         F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("exact_copies")
     )
-    return events.groupBy("date").agg(
+    return events.groupBy("log", "date").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("events"),
         F.sum("exact_copies").alias("exact_copies"),
     ).select(
-        F.lit(log).alias("log"),
+        "log",
         "date",
         "rows",
         "events",
@@ -83,30 +108,17 @@ def _duplicates(df: DataFrame, event_columns: list[str], log: str) -> DataFrame:
     )
 
 
-def duplicate_event_report(feed: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Rows, distinct events, repeated rows and exact copies per log and day.
-
-    Two rows are one event when equal in every column but ``received_at``
-    (grouping treats NULLs as equal); exact copies also share ``received_at``.
-    """
-    return _duplicates(feed, FEED_EVENT_COLUMNS, "feed").unionByName(
-        _duplicates(msgs, MESSAGE_EVENT_COLUMNS, "messenger")
+def late_arrival_profile(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Per log and event day: rows, rows received on a later day, latest arrival."""
+    rows = feed.select(F.lit("feed").alias("log"), "time", "received_at").unionByName(
+        msgs.select(F.lit("messenger").alias("log"), "time", "received_at")
     )
-
-
-def _late(df: DataFrame, log: str) -> DataFrame:
     return (
-        df.withColumn("date", day_of("time"))
-        .groupBy("date")
+        rows.withColumn("date", day_of("time"))
+        .groupBy("log", "date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.to_date("received_at") > F.col("date")).alias("late_rows"),
             F.max("received_at").alias("last_received_at"),
         )
-        .select(F.lit(log).alias("log"), "date", "rows", "late_rows", "last_received_at")
     )
-
-
-def late_arrival_profile(feed: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Per log and event day: rows, rows received on a later day, latest arrival."""
-    return _late(feed, "feed").unionByName(_late(msgs, "messenger"))

@@ -3,95 +3,101 @@
 ``feed_report``: 1 text (morning feed summary), 2 chart (its four panels).
 ``app_report``: 1 text (feed), 2 text (messenger), 3 chart (feed), 4 chart (messenger).
 
-A chart payload is one JSON array of the series rows ordered by panel, series
-and date, dates as ISO strings and NULLs as JSON null.  Each array gathers at
-most (panels x 7 days) rows of one run date, so no group grows with the data.
-A part without rows has a NULL payload.
+A chart payload is one JSON array of the series entries ordered by panel,
+series and date, dates as ISO strings and NULLs as JSON null.  A part without
+rows has a NULL payload.
+
+All parts of a run date come from one row holding each report table's daily
+rows as a newest-first array (at most seven entries per table), so after the
+tables are built the bundle is projections only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.growth import newest_first
 from daybook.plans import series, texts
-from daybook.plans.reports import ReportTables
-from daybook.schemas import SERIES_COLUMNS
+from daybook.plans.reports import FEED_REPORT_COLUMNS, MESSAGE_REPORT_COLUMNS, ReportTables
+from daybook.session import work_dir
 
 FEED_BUNDLE = "feed_report"
 APP_BUNDLE = "app_report"
 BUNDLES = (FEED_BUNDLE, APP_BUNDLE)
 
-# (bundle, seq, kind, part) of every delivered row, in delivery order.
-LAYOUT = [
-    (FEED_BUNDLE, 1, "text", "feed_kpi_text"),
-    (FEED_BUNDLE, 2, "chart", "feed_kpi_series"),
-    (APP_BUNDLE, 1, "text", "feed_text"),
-    (APP_BUNDLE, 2, "text", "message_text"),
-    (APP_BUNDLE, 3, "chart", "feed_series"),
-    (APP_BUNDLE, 4, "chart", "message_series"),
-]
-
-SORT_FIELDS = ["panel", "series", "date"]
-
-
-def chart_payload(rows: DataFrame, part: str) -> DataFrame:
-    """as_of, part, payload: the series rows of each run date as one sorted JSON array."""
-    sortable = F.struct(*SORT_FIELDS, *[c for c in SERIES_COLUMNS if c not in SORT_FIELDS])
-    ordered = F.transform(
-        F.sort_array(F.collect_list(sortable)),
-        lambda r: F.struct(*[r[c].alias(c) for c in SERIES_COLUMNS]),
-    )
-    return rows.groupBy("as_of").agg(
-        F.to_json(ordered, {"ignoreNullFields": "false"}).alias("payload")
-    ).withColumn("part", F.lit(part))
+KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
-def text_payload(rows: DataFrame, part: str) -> DataFrame:
-    return rows.select("as_of", F.lit(part).alias("part"), F.col("text").alias("payload"))
+def _json(entries: Column) -> Column:
+    return F.when(F.size(entries) > 0, F.to_json(entries, {"ignoreNullFields": "false"}))
 
 
-def layout_rows(runs: DataFrame, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
-    """The skeleton: one row per run date and layout entry of the chosen bundles."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(b).alias("bundle"), F.lit(s).cast("int").alias("seq"),
-                F.lit(k).alias("kind"), F.lit(p).alias("part"),
-            )
-            for b, s, k, p in LAYOUT
-            if b in bundles
+def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
+    """One row per run date: the newest-first days of every table the bundles need."""
+    out = tables.runs.select("as_of").distinct()
+    parts = [(tables.kpis, KPI_COLUMNS, "kpi_days")] if FEED_BUNDLE in bundles else []
+    if APP_BUNDLE in bundles:
+        parts += [
+            (tables.feed, FEED_REPORT_COLUMNS[1:], "feed_days"),
+            (tables.messages, MESSAGE_REPORT_COLUMNS[1:], "msg_days"),
+            (tables.cross, ["active_users"], "cross_days"),
         ]
-    )
-    return runs.select("as_of", F.explode(entries).alias("e")).select("as_of", "e.*")
+    for daily, columns, name in parts:
+        out = out.join(
+            newest_first(daily, columns, ["as_of"]).withColumnRenamed("days", name), "as_of", "left"
+        )
+    return out
 
 
-def bundle_rows(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
-    """The delivered rows of ``bundles`` for every run date of ``tables``."""
-    parts = []
+def layout(bundles: tuple[str, ...]) -> list[Column]:
+    """(bundle, seq, kind, payload) of every delivered row, in delivery order."""
+    rows = []
     if FEED_BUNDLE in bundles:
-        parts += [
-            text_payload(texts.feed_kpi_texts(tables.kpis), "feed_kpi_text"),
-            chart_payload(series.feed_kpi_series(tables.kpis), "feed_kpi_series"),
+        rows += [
+            (FEED_BUNDLE, 1, "text", texts.feed_kpi_text("kpi_days")),
+            (FEED_BUNDLE, 2, "chart", _json(series.feed_kpi_entries("kpi_days"))),
         ]
     if APP_BUNDLE in bundles:
-        parts += [
-            text_payload(texts.feed_report_texts(tables.feed), "feed_text"),
-            text_payload(texts.message_report_texts(tables.messages), "message_text"),
-            chart_payload(series.feed_series(tables.feed), "feed_series"),
-            chart_payload(
-                series.message_series(tables.messages, tables.cross), "message_series"
-            ),
+        rows += [
+            (APP_BUNDLE, 1, "text", texts.feed_report_text("feed_days")),
+            (APP_BUNDLE, 2, "text", texts.message_report_text("msg_days")),
+            (APP_BUNDLE, 3, "chart", _json(series.feed_entries("feed_days"))),
+            (APP_BUNDLE, 4, "chart", _json(series.message_entries("msg_days", "cross_days"))),
         ]
-    payloads = parts[0]
-    for p in parts[1:]:
-        payloads = payloads.unionByName(p)
-    return layout_rows(tables.runs, bundles).join(payloads, ["as_of", "part"], "left").select(
-        "as_of", "bundle", "seq", "kind", "payload"
+    return [
+        F.struct(
+            F.lit(b).alias("bundle"), F.lit(s).cast("int").alias("seq"),
+            F.lit(k).alias("kind"), payload.alias("payload"),
+        )
+        for b, s, k, payload in rows
+    ]
+
+
+def gathered_once(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
+    """``gathered`` computed once, in one Spark job, and cut from the scans' lineage.
+
+    One job lets the tables share their scans and user-day aggregations; the
+    reliable checkpoint (in the cluster's shared checkpoint folder) keeps the
+    tiny result for the texts, charts and the publish write, and survives the
+    loss of an executor.
+    """
+    work_dir(tables.runs.sparkSession)
+    return gathered(tables, bundles).checkpoint(eager=True)
+
+
+def bundle_rows_from(gathered_runs: DataFrame, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
+    return gathered_runs.select("as_of", F.explode(F.array(*layout(bundles))).alias("r")).select(
+        "as_of", "r.bundle", "r.seq", "r.kind", "r.payload"
     )
 
 
-def requested_rows(tables: ReportTables, requests: DataFrame) -> DataFrame:
+def bundle_rows(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
+    """The delivered rows of ``bundles`` for every run date of ``tables``."""
+    return bundle_rows_from(gathered(tables, bundles), bundles)
+
+
+def requested_rows(gathered_runs: DataFrame, requests: DataFrame) -> DataFrame:
     """Bundle rows for each requested (report, as_of) pair only."""
     wanted = requests.select(F.col("report").alias("bundle"), "as_of").distinct()
-    return bundle_rows(tables).join(wanted, ["as_of", "bundle"], "left_semi")
+    return bundle_rows_from(gathered_runs).join(wanted, ["as_of", "bundle"], "left_semi")

@@ -302,7 +302,7 @@ def message_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def report_bundle(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return bundle.bundle_rows(_tables(spark, base_dir, as_of).materialized())
+    return bundle.bundle_rows_from(bundle.gathered_once(_tables(spark, base_dir, as_of)))
 
 
 # ------------------------------------------------------------------ publishing
@@ -314,9 +314,10 @@ def report_table_dir(spark: SparkSession, base_dir: str) -> str:
 
 def _publish_date(spark: SparkSession, base_dir: str, as_of, bundles: tuple[str, ...]) -> DataFrame:
     day = as_date(as_of)
-    tables = _tables(spark, base_dir, day, with_messages=bundle.APP_BUNDLE in bundles).materialized()
+    tables = _tables(spark, base_dir, day, with_messages=bundle.APP_BUNDLE in bundles)
+    rows = bundle.bundle_rows_from(bundle.gathered_once(tables, bundles), bundles)
     table_dir = report_table_dir(spark, base_dir)
-    publish.publish(bundle.bundle_rows(tables, bundles), table_dir)
+    publish.publish(rows, table_dir)
     return publish.published_for(spark, table_dir, day, bundles)
 
 
@@ -358,8 +359,8 @@ def _publish_requests(spark: SparkSession, base_dir: str, requests: DataFrame) -
     feed = read_feed(spark, base_dir)
     msgs = read_messages(spark, base_dir)
     requests = requests.select("report", "as_of").distinct()
-    tables = ReportTables.for_runs(feed, msgs, requests).materialized()
-    rows = bundle.requested_rows(tables, requests)
+    tables = ReportTables.for_runs(feed, msgs, requests)
+    rows = bundle.requested_rows(bundle.gathered_once(tables), requests)
     table_dir = report_table_dir(spark, base_dir)
     publish.publish(rows, table_dir)
     keys = requests.select(F.col("report").alias("bundle"), "as_of")

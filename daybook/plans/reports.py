@@ -20,7 +20,6 @@ from daybook.functions.dates import as_date, dated_rows, window_calendar, window
 from daybook.functions.numeric import share_pct
 from daybook.operators import acquisition, audience
 from daybook.operators import feed as feed_ops
-from daybook.session import work_dir
 from daybook.operators import messages as msg_ops
 
 FEED_REPORT_COLUMNS = [
@@ -135,21 +134,3 @@ class ReportTables:
         messages = windowed(message_report_days(msg_rows), MESSAGE_REPORT_COLUMNS)
         cross = windowed(audience.cross_service_daily(feed_rows, msg_rows), ["date", "active_users"])
         return cls(runs, kpis, report, messages, cross)
-
-    def materialized(self) -> "ReportTables":
-        """The same tables computed once and cut from the scans' lineage.
-
-        Texts, charts and bundles read each small table several times; a
-        reliable checkpoint (in the cluster's shared checkpoint folder) keeps
-        them from re-running the log scans for every use and survives the
-        loss of an executor.
-        """
-
-        work_dir(self.kpis.sparkSession)
-
-        def cut(df: DataFrame | None) -> DataFrame | None:
-            return None if df is None else df.checkpoint(eager=True)
-
-        return ReportTables(
-            cut(self.runs), cut(self.kpis), cut(self.feed), cut(self.messages), cut(self.cross)
-        )

@@ -1,15 +1,20 @@
-"""Chart-ready series: the numbers each report panel plots, in long form.
-
-One row per (panel, series, date) with the unrounded value as a double and the
-x-axis range of the report (``x_min``, ``x_max``), the same on every row of a
-run date.  Rendering is left to whoever draws the charts.
+"""Chart-ready series: the numbers each report panel plots.
+
+One entry per (panel, series, date) with the unrounded value as a double and
+the x-axis range of the report (``x_min``, ``x_max``), the same on every entry
+of a run date.  The entries are built as one array per run date from its
+daily rows (at most seven), already in (panel, series, date) order, so the
+long form is an ``explode`` and the JSON payload a ``to_json`` of the same
+array, with no further shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.growth import newest_first
+from daybook.plans.reports import FEED_REPORT_COLUMNS, MESSAGE_REPORT_COLUMNS
 from daybook.schemas import SERIES_COLUMNS
 
 KEYS = ["as_of"]
@@ -37,44 +42,87 @@ MESSAGE_PANELS = [
 CROSS_PANELS = [("both_services", "line", "active_users")]
 
 
-def long_form(daily: DataFrame, report: str, panels: list[tuple[str, str, str]]) -> DataFrame:
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(panel).alias("panel"),
-                F.lit(kind).alias("kind"),
-                F.lit(series).alias("series"),
-                F.col(series).cast("double").alias("value"),
-            )
-            for panel, kind, series in panels
-        ]
-    )
-    return daily.select(*KEYS, "date", F.explode(entries).alias("e")).select(
-        *KEYS, F.lit(report).alias("report"), "e.panel", "e.kind", "e.series", "date", "e.value"
-    )
+def _dates(days: str) -> Column:
+    return F.transform(F.col(days), lambda d: d["date"])
+
+
+def x_min(days: str) -> Column:
+    return F.array_min(_dates(days))
+
+
+def x_max(days: str) -> Column:
+    return F.array_max(_dates(days))
+
+
+def _entry(report: str, panel: str, kind: str, series: str, lo: Column, hi: Column):
+    def build(d: Column) -> Column:
+        return F.struct(
+            F.lit(report).alias("report"),
+            F.lit(panel).alias("panel"),
+            F.lit(kind).alias("kind"),
+            F.lit(series).alias("series"),
+            d["date"].alias("date"),
+            d[series].cast("double").alias("value"),
+            lo.alias("x_min"),
+            hi.alias("x_max"),
+        )
+
+    return build
 
 
-def x_range(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(*KEYS).agg(F.min("date").alias("x_min"), F.max("date").alias("x_max"))
+def series_entries(report: str, panels, days: str, lo: Column, hi: Column) -> Column:
+    """Entries of ``panels`` over the rows in ``days``, ordered by panel, series, date."""
+    oldest_first = F.reverse(F.col(days))
+    parts = [
+        F.transform(oldest_first, _entry(report, panel, kind, series, lo, hi))
+        for panel, kind, series in sorted(panels)
+    ]
+    return F.flatten(F.array(*parts))
 
 
-def with_range(rows: DataFrame, ranged: DataFrame) -> DataFrame:
-    return rows.join(x_range(ranged), KEYS, "left").select(*KEYS, *SERIES_COLUMNS)
+def feed_kpi_entries(days: str = "days") -> Column:
+    return series_entries("feed_kpi", FEED_KPI_PANELS, days, x_min(days), x_max(days))
+
+
+def feed_entries(days: str = "days") -> Column:
+    return series_entries("feed", FEED_PANELS, days, x_min(days), x_max(days))
+
+
+def message_entries(msg_days: str, cross_days: str) -> Column:
+    """Messenger panels plus the both-services line; either side may be missing.
+
+    ``both_services`` sorts before every messenger panel, so the two ordered
+    parts concatenate in order.
+    """
+    assert max(p for p, _, _ in CROSS_PANELS) < min(p for p, _, _ in MESSAGE_PANELS)
+    lo, hi = x_min(msg_days), x_max(msg_days)
+    msg = series_entries("messenger", MESSAGE_PANELS, msg_days, lo, hi)
+    cross = series_entries("messenger", CROSS_PANELS, cross_days, lo, hi)
+    empty = F.filter(F.coalesce(cross, msg), lambda e: F.lit(False))
+    return F.concat(F.coalesce(cross, empty), F.coalesce(msg, empty))
+
+
+def long_form(entries: DataFrame, column: str = "entries") -> DataFrame:
+    return entries.select(*KEYS, F.explode(column).alias("e")).select(
+        *KEYS, *[F.col(f"e.{c}").alias(c) for c in SERIES_COLUMNS]
+    )
 
 
 def feed_kpi_series(kpis: DataFrame) -> DataFrame:
     """Four line panels of the morning feed report."""
-    return with_range(long_form(kpis, "feed_kpi", FEED_KPI_PANELS), kpis)
+    days = newest_first(kpis, ["dau", "views", "likes", "ctr"], KEYS)
+    return long_form(days.select(*KEYS, feed_kpi_entries().alias("entries")))
 
 
 def feed_series(report: DataFrame) -> DataFrame:
     """Eight panels, ten series, of the feed part of the app report."""
-    return with_range(long_form(report, "feed", FEED_PANELS), report)
+    days = newest_first(report, FEED_REPORT_COLUMNS[1:], KEYS)
+    return long_form(days.select(*KEYS, feed_entries().alias("entries")))
 
 
 def message_series(messages: DataFrame, cross: DataFrame) -> DataFrame:
-    """Four panels of the messenger part; the range comes from the messenger table."""
-    rows = long_form(messages, "messenger", MESSAGE_PANELS).unionByName(
-        long_form(cross, "messenger", CROSS_PANELS)
-    )
-    return with_range(rows, messages)
+    """Four panels of the messenger part; the x range comes from the messenger table."""
+    m = newest_first(messages, MESSAGE_REPORT_COLUMNS[1:], KEYS).withColumnRenamed("days", "msg_days")
+    c = newest_first(cross, ["active_users"], KEYS).withColumnRenamed("days", "cross_days")
+    both = m.join(c, KEYS, "full")
+    return long_form(both.select(*KEYS, message_entries("msg_days", "cross_days").alias("entries")))

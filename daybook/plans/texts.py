@@ -1,8 +1,11 @@
-"""The report texts: one row per run date with the English summary of its latest day.
+"""The report texts: the English summary of a run date's latest day.
 
-Numbers are rounded before formatting and printed with fixed formats
-(integers for counts, 4 decimals for CTR, 2 for growth and shares, with a
-percent sign); NULL prints as ``n/a``.
+Each text is an expression over ``days``, the run date's daily rows newest
+first (see :func:`daybook.operators.growth.newest_first`): the latest row gives
+values and shares, the one before it the base of growth.  Numbers are rounded
+before formatting and printed with fixed formats (integers for counts, 4
+decimals for CTR, 2 for growth and shares, with a percent sign); NULL prints
+as ``n/a``.
 """
 
 from __future__ import annotations
@@ -10,88 +13,102 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.numeric import growth_pct, round_half_even
 from daybook.functions.text import fmt_count, fmt_date, fmt_fixed, fmt_pct
-from daybook.operators.growth import (
-    FEED_KPI_METRICS,
-    FEED_REPORT_METRICS,
-    MESSAGE_REPORT_METRICS,
-    day_over_day,
-)
+from daybook.operators.growth import latest, newest_first, previous
+from daybook.plans.reports import FEED_REPORT_COLUMNS, MESSAGE_REPORT_COLUMNS
 
 KEYS = ["as_of"]
+KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
-def _wide(growth: DataFrame, metrics: list[str]) -> DataFrame:
-    """Growth rows turned into one row per run date: ``<m>`` value and ``<m>_g`` growth."""
-    aggs = []
-    for m in metrics:
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m))
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col("growth_pct"))).alias(f"{m}_g"))
-    return growth.groupBy(*KEYS, "date", "prev_date").agg(*aggs)
+def _value(days: str, m: str) -> Column:
+    return round_half_even(latest(days)[m].cast("double"), 4)
 
 
-def _line(label: str, value: Column, growth: Column) -> Column:
-    return F.concat(F.lit(f"{label}: "), value, F.lit(" ("), growth, F.lit(" day over day)"))
+def _growth(days: str, m: str) -> Column:
+    return growth_pct(latest(days)[m].cast("double"), previous(days)[m].cast("double"))
 
 
-def feed_kpi_texts(kpis: DataFrame) -> DataFrame:
-    """as_of, date, prev_date, text of the morning feed report."""
-    w = _wide(day_over_day(kpis, FEED_KPI_METRICS, KEYS), FEED_KPI_METRICS)
-    text = F.concat_ws(
+def _line(days: str, label: str, m: str, digits: int | None = None) -> Column:
+    value = fmt_count(_value(days, m)) if digits is None else fmt_fixed(_value(days, m), digits)
+    return F.concat(F.lit(f"{label}: "), value, F.lit(" ("), fmt_pct(_growth(days, m)), F.lit(" day over day)"))
+
+
+def _share(days: str, label: str, m: str) -> Column:
+    return F.concat(F.lit(label), fmt_pct(latest(days)[m]))
+
+
+def _header(title: str, days: str) -> Column:
+    return F.concat(F.lit(title), fmt_date(latest(days)["date"]))
+
+
+def _footer(days: str) -> Column:
+    return F.concat(F.lit("Growth is measured against "), fmt_date(previous(days)["date"]), F.lit("."))
+
+
+def _when_any(days: str, text: Column) -> Column:
+    return F.when(F.size(F.col(days)) > 0, text)
+
+
+def feed_kpi_text(days: str = "days") -> Column:
+    return _when_any(days, F.concat_ws(
+        "\n",
+        _header("Feed report for ", days),
+        _line(days, "DAU", "dau"),
+        _line(days, "Likes", "likes"),
+        _line(days, "Views", "views"),
+        _line(days, "CTR", "ctr", 4),
+        _footer(days),
+    ))
+
+
+def feed_report_text(days: str = "days") -> Column:
+    return _when_any(days, F.concat_ws(
         "\n",
-        F.concat(F.lit("Feed report for "), fmt_date("date")),
-        _line("DAU", fmt_count("dau"), fmt_pct("dau_g")),
-        _line("Likes", fmt_count("likes"), fmt_pct("likes_g")),
-        _line("Views", fmt_count("views"), fmt_pct("views_g")),
-        _line("CTR", fmt_fixed("ctr", 4), fmt_pct("ctr_g")),
-        F.concat(F.lit("Growth is measured against "), fmt_date("prev_date"), F.lit(".")),
+        _header("App report, news feed, for ", days),
+        F.concat(_line(days, "DAU", "dau"), _share(days, "; iOS ", "ios_users_p"),
+                 _share(days, ", Android ", "android_users_p")),
+        _line(days, "Posts", "posts"),
+        _line(days, "Likes", "likes"),
+        _line(days, "Views", "views"),
+        _line(days, "CTR", "ctr", 4),
+        F.concat(_line(days, "New users", "new_users"), _share(days, "; ads ", "ads_traffic_p"),
+                 _share(days, ", organic ", "organic_traffic_p")),
+        _footer(days),
+    ))
+
+
+def message_report_text(days: str = "days") -> Column:
+    return _when_any(days, F.concat_ws(
+        "\n",
+        _header("App report, messenger, for ", days),
+        F.concat(_line(days, "DAU", "dau"), _share(days, "; iOS ", "ios_users_p"),
+                 _share(days, ", Android ", "android_users_p")),
+        _line(days, "Messages", "messages"),
+        _footer(days),
+    ))
+
+
+def _texts(daily: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    return newest_first(daily, columns, KEYS).select(
+        *KEYS,
+        latest()["date"].alias("date"),
+        previous()["date"].alias("prev_date"),
+        text.alias("text"),
     )
-    return w.select(*KEYS, "date", "prev_date", text.alias("text"))
+
+
+def feed_kpi_texts(kpis: DataFrame) -> DataFrame:
+    """as_of, date, prev_date, text of the morning feed report."""
+    return _texts(kpis, KPI_COLUMNS, feed_kpi_text())
 
 
 def feed_report_texts(report: DataFrame) -> DataFrame:
     """as_of, date, prev_date, text of the feed part of the app report."""
-    w = _wide(day_over_day(report, FEED_REPORT_METRICS, KEYS), FEED_REPORT_METRICS)
-    shares = report.select(
-        *KEYS, "date", "ios_users_p", "android_users_p", "ads_traffic_p", "organic_traffic_p"
-    )
-    w = w.join(shares, [*KEYS, "date"])
-    text = F.concat_ws(
-        "\n",
-        F.concat(F.lit("App report, news feed, for "), fmt_date("date")),
-        F.concat(
-            _line("DAU", fmt_count("dau"), fmt_pct("dau_g")),
-            F.lit("; iOS "), fmt_pct("ios_users_p"),
-            F.lit(", Android "), fmt_pct("android_users_p"),
-        ),
-        _line("Posts", fmt_count("posts"), fmt_pct("posts_g")),
-        _line("Likes", fmt_count("likes"), fmt_pct("likes_g")),
-        _line("Views", fmt_count("views"), fmt_pct("views_g")),
-        _line("CTR", fmt_fixed("ctr", 4), fmt_pct("ctr_g")),
-        F.concat(
-            _line("New users", fmt_count("new_users"), fmt_pct("new_users_g")),
-            F.lit("; ads "), fmt_pct("ads_traffic_p"),
-            F.lit(", organic "), fmt_pct("organic_traffic_p"),
-        ),
-        F.concat(F.lit("Growth is measured against "), fmt_date("prev_date"), F.lit(".")),
-    )
-    return w.select(*KEYS, "date", "prev_date", text.alias("text"))
+    return _texts(report, FEED_REPORT_COLUMNS[1:], feed_report_text())
 
 
 def message_report_texts(report: DataFrame) -> DataFrame:
     """as_of, date, prev_date, text of the messenger part of the app report."""
-    w = _wide(day_over_day(report, MESSAGE_REPORT_METRICS, KEYS), MESSAGE_REPORT_METRICS)
-    shares = report.select(*KEYS, "date", "ios_users_p", "android_users_p")
-    w = w.join(shares, [*KEYS, "date"])
-    text = F.concat_ws(
-        "\n",
-        F.concat(F.lit("App report, messenger, for "), fmt_date("date")),
-        F.concat(
-            _line("DAU", fmt_count("dau"), fmt_pct("dau_g")),
-            F.lit("; iOS "), fmt_pct("ios_users_p"),
-            F.lit(", Android "), fmt_pct("android_users_p"),
-        ),
-        _line("Messages", fmt_count("messages"), fmt_pct("messages_g")),
-        F.concat(F.lit("Growth is measured against "), fmt_date("prev_date"), F.lit(".")),
-    )
-    return w.select(*KEYS, "date", "prev_date", text.alias("text"))
+    return _texts(report, MESSAGE_REPORT_COLUMNS[1:], message_report_text())
