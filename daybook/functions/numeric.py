@@ -33,3 +33,20 @@ def share_pct(part, whole, digits: int = 2) -> Column:
 def growth_pct(current, previous, digits: int = 2) -> Column:
     """``100 * (current / previous - 1)`` from unrounded values, rounded half to even."""
     return round_half_even(F.lit(100.0) * (ratio(current, previous) - F.lit(1.0)), digits)
+
+
+# The same rules as SQL text, for large expressions built in one piece
+# (one call into Spark instead of one per sub-expression).
+
+
+def ratio_sql(numerator: str, denominator: str) -> str:
+    return f"try_divide(CAST(({numerator}) AS DOUBLE), CAST(({denominator}) AS DOUBLE))"
+
+
+def round_half_even_sql(x: str, digits: int) -> str:
+    scale = repr(float(10**digits))
+    return f"(rint(({x}) * {scale}D) / {scale}D + 0.0D)"
+
+
+def growth_pct_sql(current: str, previous: str, digits: int = 2) -> str:
+    return round_half_even_sql(f"100.0D * ({ratio_sql(current, previous)} - 1.0D)", digits)

@@ -74,3 +74,33 @@ def _city_cleaner():
 def clean_city(c) -> Column:
     """Vectorised ``clean_city_text``; the operators apply it to distinct values only."""
     return _city_cleaner()(_col(c))
+
+
+# The same formats as SQL text, for large expressions built in one piece.
+
+
+def fmt_count_sql(x: str) -> str:
+    return f"CASE WHEN ({x}) IS NULL THEN '{NOT_AVAILABLE}' ELSE format_string('%d', CAST(({x}) AS BIGINT)) END"
+
+
+def fmt_fixed_sql(x: str, digits: int) -> str:
+    return (
+        f"CASE WHEN ({x}) IS NULL THEN '{NOT_AVAILABLE}' "
+        f"ELSE format_string('%.{digits}f', CAST(({x}) AS DOUBLE)) END"
+    )
+
+
+def fmt_pct_sql(x: str, digits: int = 2) -> str:
+    return (
+        f"CASE WHEN ({x}) IS NULL THEN '{NOT_AVAILABLE}' "
+        f"ELSE concat(format_string('%.{digits}f', CAST(({x}) AS DOUBLE)), '%') END"
+    )
+
+
+def fmt_date_sql(x: str) -> str:
+    return f"CASE WHEN ({x}) IS NULL THEN '{NOT_AVAILABLE}' ELSE date_format(({x}), 'yyyy-MM-dd') END"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

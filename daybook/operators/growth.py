@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date, dated_rows, time_between_days
-from daybook.functions.numeric import growth_pct, round_half_even
+from daybook.functions.numeric import growth_pct, growth_pct_sql, round_half_even_sql
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
 
@@ -44,19 +44,14 @@ def previous(days: str = "days"):
 
 def growth_entries(metrics: list[str], days: str = "days"):
     """An array of (metric, date, prev_date, value, growth_pct) for the latest day."""
-    cur, prev = latest(days), previous(days)
-    return F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("metric"),
-                cur["date"].alias("date"),
-                prev["date"].alias("prev_date"),
-                round_half_even(cur[m].cast("double"), 4).alias("value"),
-                growth_pct(cur[m].cast("double"), prev[m].cast("double")).alias("growth_pct"),
-            )
-            for m in metrics
-        ]
-    )
+    cur, prev = f"try_element_at({days}, 1)", f"try_element_at({days}, 2)"
+    entries = [
+        f"named_struct('metric', '{m}', 'date', {cur}.date, 'prev_date', {prev}.date, "
+        f"'value', {round_half_even_sql(f'CAST({cur}.{m} AS DOUBLE)', 4)}, "
+        f"'growth_pct', {growth_pct_sql(f'CAST({cur}.{m} AS DOUBLE)', f'CAST({prev}.{m} AS DOUBLE)')})"
+        for m in metrics
+    ]
+    return F.expr(f"array({', '.join(entries)})")
 
 
 def day_over_day(daily: DataFrame, metrics: list[str], keys: list[str]) -> DataFrame:

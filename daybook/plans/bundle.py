@@ -29,8 +29,11 @@ BUNDLES = (FEED_BUNDLE, APP_BUNDLE)
 KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
-def _json(entries: Column) -> Column:
-    return F.when(F.size(entries) > 0, F.to_json(entries, {"ignoreNullFields": "false"}))
+def _json(entries: str) -> Column:
+    """The entries as one JSON array (NULL fields kept), or NULL when there are none."""
+    return F.expr(
+        f"CASE WHEN size({entries}) > 0 THEN to_json({entries}, map('ignoreNullFields', 'false')) END"
+    )
 
 
 def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:

@@ -10,7 +10,7 @@ array, with no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.growth import newest_first
@@ -42,64 +42,48 @@ MESSAGE_PANELS = [
 CROSS_PANELS = [("both_services", "line", "active_users")]
 
 
-def _dates(days: str) -> Column:
-    return F.transform(F.col(days), lambda d: d["date"])
+def x_min(days: str) -> str:
+    return f"array_min(transform({days}, d -> d.date))"
 
 
-def x_min(days: str) -> Column:
-    return F.array_min(_dates(days))
+def x_max(days: str) -> str:
+    return f"array_max(transform({days}, d -> d.date))"
 
 
-def x_max(days: str) -> Column:
-    return F.array_max(_dates(days))
+def series_entries(report: str, panels, days: str, lo: str, hi: str) -> str:
+    """SQL for the entries of ``panels`` over ``days``, ordered by panel, series, date.
 
-
-def _entry(report: str, panel: str, kind: str, series: str, lo: Column, hi: Column):
-    def build(d: Column) -> Column:
-        return F.struct(
-            F.lit(report).alias("report"),
-            F.lit(panel).alias("panel"),
-            F.lit(kind).alias("kind"),
-            F.lit(series).alias("series"),
-            d["date"].alias("date"),
-            d[series].cast("double").alias("value"),
-            lo.alias("x_min"),
-            hi.alias("x_max"),
-        )
-
-    return build
-
-
-def series_entries(report: str, panels, days: str, lo: Column, hi: Column) -> Column:
-    """Entries of ``panels`` over the rows in ``days``, ordered by panel, series, date."""
-    oldest_first = F.reverse(F.col(days))
+    ``days`` is newest first, so each panel walks it reversed (oldest first).
+    """
     parts = [
-        F.transform(oldest_first, _entry(report, panel, kind, series, lo, hi))
+        f"transform(reverse({days}), d -> named_struct("
+        f"'report', '{report}', 'panel', '{panel}', 'kind', '{kind}', 'series', '{series}', "
+        f"'date', d.date, 'value', CAST(d.{series} AS DOUBLE), 'x_min', {lo}, 'x_max', {hi}))"
         for panel, kind, series in sorted(panels)
     ]
-    return F.flatten(F.array(*parts))
+    return f"flatten(array({', '.join(parts)}))"
 
 
-def feed_kpi_entries(days: str = "days") -> Column:
+def feed_kpi_entries(days: str = "days") -> str:
     return series_entries("feed_kpi", FEED_KPI_PANELS, days, x_min(days), x_max(days))
 
 
-def feed_entries(days: str = "days") -> Column:
+def feed_entries(days: str = "days") -> str:
     return series_entries("feed", FEED_PANELS, days, x_min(days), x_max(days))
 
 
-def message_entries(msg_days: str, cross_days: str) -> Column:
+def message_entries(msg_days: str, cross_days: str) -> str:
     """Messenger panels plus the both-services line; either side may be missing.
 
     ``both_services`` sorts before every messenger panel, so the two ordered
-    parts concatenate in order.
+    parts concatenate in order.  The x range comes from the messenger rows.
     """
     assert max(p for p, _, _ in CROSS_PANELS) < min(p for p, _, _ in MESSAGE_PANELS)
     lo, hi = x_min(msg_days), x_max(msg_days)
     msg = series_entries("messenger", MESSAGE_PANELS, msg_days, lo, hi)
     cross = series_entries("messenger", CROSS_PANELS, cross_days, lo, hi)
-    empty = F.filter(F.coalesce(cross, msg), lambda e: F.lit(False))
-    return F.concat(F.coalesce(cross, empty), F.coalesce(msg, empty))
+    empty = f"filter(coalesce({cross}, {msg}), e -> false)"
+    return f"concat(coalesce({cross}, {empty}), coalesce({msg}, {empty}))"
 
 
 def long_form(entries: DataFrame, column: str = "entries") -> DataFrame:
@@ -111,13 +95,13 @@ def long_form(entries: DataFrame, column: str = "entries") -> DataFrame:
 def feed_kpi_series(kpis: DataFrame) -> DataFrame:
     """Four line panels of the morning feed report."""
     days = newest_first(kpis, ["dau", "views", "likes", "ctr"], KEYS)
-    return long_form(days.select(*KEYS, feed_kpi_entries().alias("entries")))
+    return long_form(days.select(*KEYS, F.expr(feed_kpi_entries()).alias("entries")))
 
 
 def feed_series(report: DataFrame) -> DataFrame:
     """Eight panels, ten series, of the feed part of the app report."""
     days = newest_first(report, FEED_REPORT_COLUMNS[1:], KEYS)
-    return long_form(days.select(*KEYS, feed_entries().alias("entries")))
+    return long_form(days.select(*KEYS, F.expr(feed_entries()).alias("entries")))
 
 
 def message_series(messages: DataFrame, cross: DataFrame) -> DataFrame:
@@ -125,4 +109,4 @@ def message_series(messages: DataFrame, cross: DataFrame) -> DataFrame:
     m = newest_first(messages, MESSAGE_REPORT_COLUMNS[1:], KEYS).withColumnRenamed("days", "msg_days")
     c = newest_first(cross, ["active_users"], KEYS).withColumnRenamed("days", "cross_days")
     both = m.join(c, KEYS, "full")
-    return long_form(both.select(*KEYS, message_entries("msg_days", "cross_days").alias("entries")))
+    return long_form(both.select(*KEYS, F.expr(message_entries("msg_days", "cross_days")).alias("entries")))

@@ -13,81 +13,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numeric import growth_pct, round_half_even
-from daybook.functions.text import fmt_count, fmt_date, fmt_fixed, fmt_pct
+from daybook.functions.numeric import growth_pct_sql, round_half_even_sql
+from daybook.functions.text import fmt_count_sql, fmt_date_sql, fmt_fixed_sql, fmt_pct_sql, sql_string
 from daybook.operators.growth import latest, newest_first, previous
 from daybook.plans.reports import FEED_REPORT_COLUMNS, MESSAGE_REPORT_COLUMNS
 
 KEYS = ["as_of"]
 KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
+# A text is one SQL expression over the newest-first array ``days``: element 1 is
+# the latest day, element 2 the day growth is measured against.
 
-def _value(days: str, m: str) -> Column:
-    return round_half_even(latest(days)[m].cast("double"), 4)
 
+def _cur(days: str, field: str) -> str:
+    return f"try_element_at({days}, 1).{field}"
 
-def _growth(days: str, m: str) -> Column:
-    return growth_pct(latest(days)[m].cast("double"), previous(days)[m].cast("double"))
 
+def _prev(days: str, field: str) -> str:
+    return f"try_element_at({days}, 2).{field}"
 
-def _line(days: str, label: str, m: str, digits: int | None = None) -> Column:
-    value = fmt_count(_value(days, m)) if digits is None else fmt_fixed(_value(days, m), digits)
-    return F.concat(F.lit(f"{label}: "), value, F.lit(" ("), fmt_pct(_growth(days, m)), F.lit(" day over day)"))
 
+def _line(days: str, label: str, m: str, digits: int | None = None) -> str:
+    value = round_half_even_sql(f"CAST({_cur(days, m)} AS DOUBLE)", 4)
+    shown = fmt_count_sql(value) if digits is None else fmt_fixed_sql(value, digits)
+    growth = growth_pct_sql(_cur(days, m), _prev(days, m))
+    return f"concat({sql_string(label + ': ')}, {shown}, ' (', {fmt_pct_sql(growth)}, ' day over day)')"
 
-def _share(days: str, label: str, m: str) -> Column:
-    return F.concat(F.lit(label), fmt_pct(latest(days)[m]))
 
+def _share(days: str, label: str, m: str) -> str:
+    return f"concat({sql_string(label)}, {fmt_pct_sql(_cur(days, m))})"
 
-def _header(title: str, days: str) -> Column:
-    return F.concat(F.lit(title), fmt_date(latest(days)["date"]))
 
+def _header(title: str, days: str) -> str:
+    return f"concat({sql_string(title)}, {fmt_date_sql(_cur(days, 'date'))})"
 
-def _footer(days: str) -> Column:
-    return F.concat(F.lit("Growth is measured against "), fmt_date(previous(days)["date"]), F.lit("."))
 
+def _footer(days: str) -> str:
+    return f"concat('Growth is measured against ', {fmt_date_sql(_prev(days, 'date'))}, '.')"
 
-def _when_any(days: str, text: Column) -> Column:
-    return F.when(F.size(F.col(days)) > 0, text)
+
+def _text(days: str, lines: list[str]) -> Column:
+    return F.expr(f"CASE WHEN size({days}) > 0 THEN concat_ws('\\n', {', '.join(lines)}) END")
 
 
 def feed_kpi_text(days: str = "days") -> Column:
-    return _when_any(days, F.concat_ws(
-        "\n",
+    return _text(days, [
         _header("Feed report for ", days),
         _line(days, "DAU", "dau"),
         _line(days, "Likes", "likes"),
         _line(days, "Views", "views"),
         _line(days, "CTR", "ctr", 4),
         _footer(days),
-    ))
+    ])
 
 
 def feed_report_text(days: str = "days") -> Column:
-    return _when_any(days, F.concat_ws(
-        "\n",
+    return _text(days, [
         _header("App report, news feed, for ", days),
-        F.concat(_line(days, "DAU", "dau"), _share(days, "; iOS ", "ios_users_p"),
-                 _share(days, ", Android ", "android_users_p")),
+        f"concat({_line(days, 'DAU', 'dau')}, {_share(days, '; iOS ', 'ios_users_p')}, "
+        f"{_share(days, ', Android ', 'android_users_p')})",
         _line(days, "Posts", "posts"),
         _line(days, "Likes", "likes"),
         _line(days, "Views", "views"),
         _line(days, "CTR", "ctr", 4),
-        F.concat(_line(days, "New users", "new_users"), _share(days, "; ads ", "ads_traffic_p"),
-                 _share(days, ", organic ", "organic_traffic_p")),
+        f"concat({_line(days, 'New users', 'new_users')}, {_share(days, '; ads ', 'ads_traffic_p')}, "
+        f"{_share(days, ', organic ', 'organic_traffic_p')})",
         _footer(days),
-    ))
+    ])
 
 
 def message_report_text(days: str = "days") -> Column:
-    return _when_any(days, F.concat_ws(
-        "\n",
+    return _text(days, [
         _header("App report, messenger, for ", days),
-        F.concat(_line(days, "DAU", "dau"), _share(days, "; iOS ", "ios_users_p"),
-                 _share(days, ", Android ", "android_users_p")),
+        f"concat({_line(days, 'DAU', 'dau')}, {_share(days, '; iOS ', 'ios_users_p')}, "
+        f"{_share(days, ', Android ', 'android_users_p')})",
         _line(days, "Messages", "messages"),
         _footer(days),
-    ))
+    ])
 
 
 def _texts(daily: DataFrame, columns: list[str], text: Column) -> DataFrame:
