@@ -86,13 +86,12 @@ def duplicate_event_report(feed: DataFrame, msgs: DataFrame) -> DataFrame:
 
     Two rows are one event when equal in every column but ``received_at``
     (grouping treats NULLs as equal); exact copies also share ``received_at``.
-    Nearly every row is its own event, so combining before a shuffle saves
-    little; instead the rows are hash-partitioned once by event, and the
-    per-delivery and per-event groupings both run inside that partitioning.
-    Only the per-day totals shuffle again.  The event key includes the
-    microsecond ``time``, so no single key can hold a hot share of the rows.
+    Both logs go through the same three groupings -- per delivery, per event,
+    per day -- and each combines rows inside every task before it shuffles, so
+    even an event repeated millions of times reaches the shuffle as one row per
+    task rather than landing whole in one task.
     """
-    rows = _event_rows(feed, msgs).repartition(*_EVENT_KEY)
+    rows = _event_rows(feed, msgs)
     copies = rows.groupBy(*_EVENT_KEY, "received_at").agg(F.count(F.lit(1)).alias("n"))
     events = copies.groupBy(*_EVENT_KEY).agg(
         F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("exact_copies")
