@@ -39,6 +39,7 @@ def presence(feed_rows: DataFrame, msg_rows: DataFrame) -> DataFrame:
 
 
 def cross_service_daily(feed_rows: DataFrame, msg_rows: DataFrame) -> DataFrame:
+    """Users per day with rows in both inputs (raw rows or user-day rows alike)."""
     return (
         presence(feed_rows, msg_rows)
         .where(F.col("services") == BOTH_BITS)

@@ -59,6 +59,22 @@ def day_totals(base: DataFrame) -> DataFrame:
     ).withColumn("ctr", ratio("likes", "views"))
 
 
+def day_summary(base: DataFrame) -> DataFrame:
+    """dau, views, likes, ctr and the platform split per day, in one aggregation.
+
+    Platform counts take only user-days with a user; ``dau`` is 0 on a day
+    whose rows all lack one.
+    """
+    known = F.col("user_id").isNotNull()
+    return base.groupBy("date").agg(
+        F.count("user_id").alias("dau"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+        F.count_if(known & (F.col("os") == IOS)).alias("ios_users"),
+        F.count_if(known & (F.col("os") == ANDROID)).alias("android_users"),
+    ).withColumn("ctr", ratio("likes", "views"))
+
+
 def day_posts(rows: DataFrame) -> DataFrame:
     """Distinct posts acted on per day, whatever the action or user."""
     return rows.groupBy("date").agg(F.count_distinct("post_id").alias("posts"))

@@ -39,6 +39,16 @@ def day_platforms(base: DataFrame) -> DataFrame:
     )
 
 
+def day_summary(base: DataFrame) -> DataFrame:
+    """dau, messages and the platform split per day, in one aggregation."""
+    return base.groupBy("date").agg(
+        F.count(F.lit(1)).alias("dau"),
+        F.sum("messages").alias("messages"),
+        F.count_if(F.col("os") == IOS).alias("ios_users"),
+        F.count_if(F.col("os") == ANDROID).alias("android_users"),
+    )
+
+
 def message_activity(msgs: DataFrame, as_of) -> DataFrame:
     """Daily senders (dau) and messages for the 7 days before ``as_of``."""
     return day_totals(sender_day_base(window_rows(msgs, as_of)))

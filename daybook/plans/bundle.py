@@ -26,9 +26,6 @@ FEED_BUNDLE = "feed_report"
 APP_BUNDLE = "app_report"
 BUNDLES = (FEED_BUNDLE, APP_BUNDLE)
 
-KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
-
-
 def _json(entries: str) -> Column:
     """The entries as one JSON array (NULL fields kept), or NULL when there are none."""
     return F.expr(
@@ -39,10 +36,9 @@ def _json(entries: str) -> Column:
 def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
     """One row per run date: the newest-first days of every table the bundles need."""
     out = tables.runs.select("as_of").distinct()
-    parts = [(tables.kpis, KPI_COLUMNS, "kpi_days")] if FEED_BUNDLE in bundles else []
+    parts = [(tables.feed_days, [*FEED_REPORT_COLUMNS[1:], "in_report"], "all_feed_days")]
     if APP_BUNDLE in bundles:
         parts += [
-            (tables.feed, FEED_REPORT_COLUMNS[1:], "feed_days"),
             (tables.messages, MESSAGE_REPORT_COLUMNS[1:], "msg_days"),
             (tables.cross, ["active_users"], "cross_days"),
         ]
@@ -50,7 +46,10 @@ def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFr
         out = out.join(
             newest_first(daily, columns, ["as_of"]).withColumnRenamed("days", name), "as_of", "left"
         )
-    return out
+    # The morning KPIs cover every feed day; the feed report only its kept days.
+    return out.withColumn("kpi_days", F.col("all_feed_days")).withColumn(
+        "feed_days", F.filter("all_feed_days", lambda d: d["in_report"])
+    )
 
 
 def layout(bundles: tuple[str, ...]) -> list[Column]:

@@ -32,33 +32,61 @@ MESSAGE_REPORT_COLUMNS = [
 ]
 
 
-def feed_report_days(rows: DataFrame, new_users: DataFrame) -> DataFrame:
-    """Join activity, platform split and new users on date; add percentage shares.
-
-    The joins are inner: a day without new users is dropped with all its metrics.
-    The platform split and the activity share one user-day aggregation.
-    """
-    base = feed_ops.user_day_base(rows)
-    activity = feed_ops.day_totals(base).join(feed_ops.day_posts(rows), "date")
+def with_feed_shares(df: DataFrame) -> DataFrame:
     return (
-        activity.join(feed_ops.day_platforms(base), "date")
-        .join(new_users, "date")
-        .withColumn("android_users_p", share_pct("android_users", "dau"))
+        df.withColumn("android_users_p", share_pct("android_users", "dau"))
         .withColumn("ios_users_p", share_pct("ios_users", "dau"))
         .withColumn("organic_traffic_p", share_pct("organic_traffic", "new_users"))
         .withColumn("ads_traffic_p", share_pct("ads_traffic", "new_users"))
-        .select(*FEED_REPORT_COLUMNS)
     )
 
 
+def with_message_shares(df: DataFrame) -> DataFrame:
+    return df.withColumn("android_users_p", share_pct("android_users", "dau")).withColumn(
+        "ios_users_p", share_pct("ios_users", "dau")
+    )
+
+
+class DailyParts:
+    """The per-day tables of both reports, each log aggregated once per (day, user).
+
+    ``feed_days`` has every day with feed rows: the KPIs, posts, platform split,
+    new users and shares, plus ``in_report``, true on the days the feed report
+    keeps (days with users and new users; its joins are inner).  The morning
+    KPIs and the feed report are both views of it.  The messenger table comes
+    from one aggregation of the (day, sender) rows, and the both-services count
+    from the users of the two logs.
+    """
+
+    def __init__(self, feed_rows: DataFrame, new_users: DataFrame, msg_rows: DataFrame | None):
+        summary = feed_ops.day_summary(feed_ops.user_day_base(feed_rows))
+        joined = summary.join(feed_ops.day_posts(feed_rows), "date", "left").join(new_users, "date", "left")
+        in_report = F.col("new_users").isNotNull() & (F.col("dau") > 0)
+        self.feed_days = with_feed_shares(joined).select(
+            *FEED_REPORT_COLUMNS, in_report.alias("in_report")
+        )
+        self.totals = self.feed_days.select("date", "dau", "views", "likes", "ctr")
+        self.feed_report = self.feed_days.where("in_report").select(*FEED_REPORT_COLUMNS)
+        if msg_rows is None:
+            self.message_report = self.cross = None
+            return
+        self.message_report = with_message_shares(
+            msg_ops.day_summary(msg_ops.sender_day_base(msg_rows))
+        ).select(*MESSAGE_REPORT_COLUMNS)
+        self.cross = audience.cross_service_daily(feed_rows, msg_rows)
+
+
+def feed_report_days(rows: DataFrame, new_users: DataFrame) -> DataFrame:
+    """Join activity, platform split and new users on date; add percentage shares.
+
+    The joins are inner: a day without new users is dropped with all its metrics.
+    """
+    return DailyParts(rows, new_users, None).feed_report
+
+
 def message_report_days(rows: DataFrame) -> DataFrame:
-    base = msg_ops.sender_day_base(rows)
-    return (
-        msg_ops.day_totals(base)
-        .join(msg_ops.day_platforms(base), "date")
-        .withColumn("android_users_p", share_pct("android_users", "dau"))
-        .withColumn("ios_users_p", share_pct("ios_users", "dau"))
-        .select(*MESSAGE_REPORT_COLUMNS)
+    return with_message_shares(msg_ops.day_summary(msg_ops.sender_day_base(rows))).select(
+        *MESSAGE_REPORT_COLUMNS
     )
 
 
@@ -81,11 +109,12 @@ class ReportTables:
     :meth:`for_runs` (any number of run dates from one pass over the logs).
     """
 
-    def __init__(self, runs: DataFrame, kpis: DataFrame, feed: DataFrame, messages: DataFrame,
-                 cross: DataFrame):
+    def __init__(self, runs: DataFrame, feed_days: DataFrame, messages: DataFrame | None,
+                 cross: DataFrame | None):
         self.runs = runs
-        self.kpis = kpis
-        self.feed = feed
+        self.feed_days = feed_days
+        self.kpis = feed_days.select("as_of", "date", "dau", "views", "likes", "ctr")
+        self.feed = feed_days.where("in_report").select("as_of", *FEED_REPORT_COLUMNS)
         self.messages = messages
         self.cross = cross
 
@@ -93,29 +122,24 @@ class ReportTables:
     def for_date(cls, feed: DataFrame, msgs: DataFrame | None, as_of) -> "ReportTables":
         day = as_date(as_of)
         tag = F.lit(day).alias("as_of")
-        spark = feed.sparkSession
-        runs = spark.range(1).select(tag)
-        feed_rows = window_rows(feed, day)
-        base = feed_ops.user_day_base(feed_rows)
-        kpis = feed_ops.day_totals(base).select(tag, "date", "dau", "views", "likes", "ctr")
-        report = feed_report_days(feed_rows, acquisition.new_users_by_source(feed, day)).select(
-            tag, *FEED_REPORT_COLUMNS
+        runs = feed.sparkSession.range(1).select(tag)
+        parts = DailyParts(
+            window_rows(feed, day),
+            acquisition.new_users_by_source(feed, day),
+            None if msgs is None else window_rows(msgs, day),
         )
+        feed_days = parts.feed_days.select(tag, *parts.feed_days.columns)
         if msgs is None:
-            return cls(runs, kpis, report, None, None)
-        msg_rows = window_rows(msgs, day)
-        messages = message_report_days(msg_rows).select(tag, *MESSAGE_REPORT_COLUMNS)
-        cross = audience.cross_service_daily(feed_rows, msg_rows).select(tag, "date", "active_users")
-        return cls(runs, kpis, report, messages, cross)
+            return cls(runs, feed_days, None, None)
+        messages = parts.message_report.select(tag, *MESSAGE_REPORT_COLUMNS)
+        cross = parts.cross.select(tag, "date", "active_users")
+        return cls(runs, feed_days, messages, cross)
 
     @classmethod
     def for_runs(cls, feed: DataFrame, msgs: DataFrame, runs: DataFrame) -> "ReportTables":
         """Tables for every distinct ``as_of`` of ``runs``, from all history at once."""
         runs = runs.select("as_of").distinct()
         calendar = window_calendar(runs)
-        feed_rows = dated_rows(feed)
-        msg_rows = dated_rows(msgs)
-        base = feed_ops.user_day_base(feed_rows)
         new_users = (
             acquisition.first_touch(feed)
             .groupBy(F.col("start_date").alias("date"))
@@ -125,12 +149,12 @@ class ReportTables:
                 F.count_if(F.col("source") == acquisition.ORGANIC).alias("organic_traffic"),
             )
         )
+        parts = DailyParts(dated_rows(feed), new_users, dated_rows(msgs))
 
         def windowed(daily: DataFrame, columns: list[str]) -> DataFrame:
             return daily.join(calendar, "date").select("as_of", *columns)
 
-        kpis = windowed(feed_ops.day_totals(base), ["date", "dau", "views", "likes", "ctr"])
-        report = windowed(feed_report_days(feed_rows, new_users), FEED_REPORT_COLUMNS)
-        messages = windowed(message_report_days(msg_rows), MESSAGE_REPORT_COLUMNS)
-        cross = windowed(audience.cross_service_daily(feed_rows, msg_rows), ["date", "active_users"])
-        return cls(runs, kpis, report, messages, cross)
+        feed_days = windowed(parts.feed_days, parts.feed_days.columns)
+        messages = windowed(parts.message_report, MESSAGE_REPORT_COLUMNS)
+        cross = windowed(parts.cross, ["date", "active_users"])
+        return cls(runs, feed_days, messages, cross)
