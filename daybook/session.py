@@ -46,7 +46,10 @@ def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder under the work folder that belongs to one input folder.
 
     Output of jobs over different inputs never mixes, and a rerun over the same
-    input finds its earlier output in the same place.
+    input finds its earlier output in the same place.  The package version is
+    part of the path, so a release that changes a stored layout starts afresh.
     """
+    from daybook import __version__
+
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return "/".join([work_dir(spark), "daybook", tag, *parts])
+    return "/".join([work_dir(spark), "daybook", f"v{__version__}", tag, *parts])
