@@ -26,20 +26,22 @@ def local_session(cores: str = "*", app_name: str = "daybook") -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Tables written by the jobs (ingested logs, the report table, stream state)
-    live below it, so they survive the loss of any executor.
+    Tables written by the jobs (loaded logs, the report table, stream state)
+    live below it, so they survive the loss of any executor and are found
+    again by later sessions.  The configured folder itself is used, not the
+    per-session sub-folder Spark creates inside it for ``DataFrame.checkpoint``.
     If the setting is unset, a folder under the session's warehouse folder
-    (``spark.sql.warehouse.dir``, shared storage on a cluster) is taken and
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and also
     set as the checkpoint folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{warehouse}/_daybook_work")
-        path = spark.sparkContext.getCheckpointDir()
-    return path.rstrip("/")
+        root = f"{warehouse}/_daybook_work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
