@@ -28,12 +28,17 @@ def with_reason(schema: T.StructType) -> T.StructType:
 
 
 def load(raw: DataFrame, kind: str, valid_dir: str, quarantine_dir: str) -> None:
-    """Check ``raw`` and write its valid and rejected rows."""
+    """Check ``raw`` and write its valid and rejected rows.
+
+    Rows are rebalanced by ``date`` before the write, so each date's folder gets
+    a few well-sized files instead of one small file from every input task that
+    held a late row of it; adaptive execution splits a date too big for one task.
+    """
     split = quality.split_feed if kind == "feed" else quality.split_messages
     valid, rejected = split(raw)
-    write_partitions(valid, valid_dir, ["date"])
+    write_partitions(valid.hint("rebalance", "date"), valid_dir, ["date"])
     cols = [c for c in rejected.columns if c != "date"] + ["date"]
-    write_partitions(rejected.select(*cols), quarantine_dir, ["date"])
+    write_partitions(rejected.select(*cols).hint("rebalance", "date"), quarantine_dir, ["date"])
 
 
 def read_loaded(spark: SparkSession, kind: str, valid_dir: str) -> DataFrame:
