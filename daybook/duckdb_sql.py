@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, for checking them against another engine.
+"""DuckDB SQL of the queries, for checking them against a second engine.
 
 Each ``<query>.sql`` file lies in a ``sql`` folder beside the module that
 implements the query and is written for DuckDB over views named after the

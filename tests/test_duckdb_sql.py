@@ -1,10 +1,10 @@
-"""Every query with reference SQL returns the same rows as DuckDB does for that SQL."""
+"""Every query with DuckDB SQL returns the same rows as DuckDB does for that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from daybook import reference_sql
+from daybook import duckdb_sql
 from daybook.plans import jobs
 from tests.conftest import assert_same, data_dir, duck
 
@@ -17,11 +17,11 @@ PARAMS = {
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_query_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", duckdb_sql.names())
+def test_query_matches_duckdb_sql(spark, name, folder):
     base = data_dir(folder)
     job = getattr(jobs, name)
-    assert_same(job(spark, base), duck(base), reference_sql.render(name, **PARAMS))
+    assert_same(job(spark, base), duck(base), duckdb_sql.render(name, **PARAMS))
 
 
 @pytest.mark.parametrize("as_of", ["2024-02-01", "2024-02-02", "2024-02-09", "2024-04-01", "2024-05-01"])
@@ -31,8 +31,8 @@ def test_query_matches_reference_sql(spark, name, folder):
      "message_report_growth", "cross_service_users", "weekly_active_users", "monthly_active_users",
      "new_users_by_source", "feed_series", "message_series"],
 )
-def test_window_edges_match_reference_sql(spark, name, as_of):
+def test_window_edges_match_duckdb_sql(spark, name, as_of):
     base = data_dir("sf0.01")
     job = getattr(jobs, name)
     params = dict(PARAMS, as_of=as_of)
-    assert_same(job(spark, base, as_of=as_of), duck(base), reference_sql.render(name, **params))
+    assert_same(job(spark, base, as_of=as_of), duck(base), duckdb_sql.render(name, **params))
