@@ -359,7 +359,10 @@ def _publish_requests(spark: SparkSession, base_dir: str, requests: DataFrame) -
     feed = read_feed(spark, base_dir)
     msgs = read_messages(spark, base_dir)
     requests = requests.select("report", "as_of").distinct()
-    tables = ReportTables.for_runs(feed, msgs, requests)
+    # Two dates from the (small) run list bound the scans to the covered days.
+    bounds = requests.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
+    span = None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
+    tables = ReportTables.for_runs(feed, msgs, requests, span)
     rows = bundle.requested_rows(bundle.gathered_once(tables), requests)
     table_dir = report_table_dir(spark, base_dir)
     publish.publish(rows, table_dir)

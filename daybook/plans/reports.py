@@ -16,7 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, dated_rows, window_calendar, window_rows
+from daybook.functions.dates import (
+    as_date,
+    dated_rows,
+    ntz,
+    time_between_days,
+    window_bounds,
+    window_calendar,
+    window_rows,
+)
 from daybook.functions.numeric import share_pct
 from daybook.operators import acquisition, audience
 from daybook.operators import feed as feed_ops
@@ -136,12 +144,25 @@ class ReportTables:
         return cls(runs, feed_days, messages, cross)
 
     @classmethod
-    def for_runs(cls, feed: DataFrame, msgs: DataFrame, runs: DataFrame) -> "ReportTables":
-        """Tables for every distinct ``as_of`` of ``runs``, from all history at once."""
+    def for_runs(cls, feed: DataFrame, msgs: DataFrame, runs: DataFrame, span=None) -> "ReportTables":
+        """Tables for every distinct ``as_of`` of ``runs``, from one pass over the logs.
+
+        ``span`` -- the earliest and latest run date, if known -- limits the
+        scans to the days the windows cover (first touch still reads all days
+        before the latest run date); without it the whole log is read.
+        """
         runs = runs.select("as_of").distinct()
         calendar = window_calendar(runs)
+        if span is not None:
+            first, _ = window_bounds(span[0])
+            _, last = window_bounds(span[1])
+            covered = time_between_days(first, last)
+            feed_window, msgs_window = feed.where(covered), msgs.where(covered)
+            history = feed.where(F.col("time") < ntz(as_date(span[1])))
+        else:
+            feed_window, msgs_window, history = feed, msgs, feed
         new_users = (
-            acquisition.first_touch(feed)
+            acquisition.first_touch(history)
             .groupBy(F.col("start_date").alias("date"))
             .agg(
                 F.count_distinct("user_id").alias("new_users"),
@@ -149,7 +170,7 @@ class ReportTables:
                 F.count_if(F.col("source") == acquisition.ORGANIC).alias("organic_traffic"),
             )
         )
-        parts = DailyParts(dated_rows(feed), new_users, dated_rows(msgs))
+        parts = DailyParts(dated_rows(feed_window), new_users, dated_rows(msgs_window))
 
         def windowed(daily: DataFrame, columns: list[str]) -> DataFrame:
             return daily.join(calendar, "date").select("as_of", *columns)

@@ -75,10 +75,11 @@ def test_bundle_for_dates_without_data_has_null_payloads(spark, base):
     assert len(got) == 6 and all(r["payload"] is None for r in got)
 
 
-def test_backfill_equals_single_runs(spark, base):
+@pytest.mark.parametrize("span", [None, (dt.date(2024, 1, 15), dt.date(2024, 4, 20))])
+def test_backfill_equals_single_runs(spark, base, span):
     feed, msgs = read_feed(spark, base), read_messages(spark, base)
     runs = read_report_runs(spark, base)
-    many = bundle.bundle_rows(ReportTables.for_runs(feed, msgs, runs))
+    many = bundle.bundle_rows(ReportTables.for_runs(feed, msgs, runs, span))
     dates = [dt.date(2024, 2, 2), dt.date(2024, 2, 29), dt.date(2024, 3, 4), dt.date(2024, 4, 1), dt.date(2024, 4, 20)]
     many = {(r["as_of"], r["bundle"], r["seq"]): r["payload"] for r in many.where(F.col("as_of").isin(dates)).collect()}
     for d in dates:
