@@ -3,6 +3,7 @@
     python -m daybook list
     python -m daybook report --data DIR --as-of 2024-03-04 [--reports feed_report app_report]
     python -m daybook run feed_kpis --data DIR [--as-of 2024-03-04] [--show 20] [--out PATH]
+    python -m daybook stream feed_daily --landing DIR --out DIR --checkpoint DIR [--once]
 
 ``report`` is what a scheduler calls each morning: it builds and publishes the
 named daily reports for the given run date (never the machine clock) and exits
@@ -27,6 +28,37 @@ def catalogue() -> dict:
     }
 
 
+STREAM_JOBS = {
+    "feed_ingest", "message_ingest", "feed_daily", "message_daily",
+    "cross_service", "first_touch", "dedup", "hourly_views",
+}
+
+
+def start_stream(spark, args):
+    """Start one stream job; returns the query to wait on."""
+    from daybook.streaming import audience, daily, dedup, first_touch, hourly, ingest
+
+    once = args.once
+    if args.job in ("feed_ingest", "message_ingest"):
+        kind = "feed" if args.job == "feed_ingest" else "messenger"
+        queries = ingest.start_ingest(spark, kind, args.landing, f"{args.out}/valid",
+                                      f"{args.out}/quarantine", args.checkpoint, once)
+        if once:
+            queries[1].awaitTermination()
+        return queries[0]
+    if args.job in ("feed_daily", "message_daily"):
+        kind = "feed" if args.job == "feed_daily" else "messenger"
+        return daily.start_daily_metrics(spark, kind, args.landing, args.out, args.checkpoint, once)
+    if args.job == "cross_service":
+        return audience.start_cross_service(spark, args.landing, args.messages_landing, args.out,
+                                            args.checkpoint, once)
+    if args.job == "first_touch":
+        return first_touch.start_first_touch(spark, args.landing, args.out, args.checkpoint, once)
+    if args.job == "dedup":
+        return dedup.start_dedup(spark, args.landing, args.out, args.checkpoint, available_now=once)
+    return hourly.start_hourly_views(spark, args.landing, args.out, args.checkpoint, available_now=once)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="daybook")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--as-of")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    st = sub.add_parser("stream", help="run a stream job over a folder of arriving log files")
+    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("--landing", required=True, help="folder the log files land in (feed for two-log jobs)")
+    st.add_argument("--messages-landing", help="messenger landing folder, for cross_service")
+    st.add_argument("--out", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -52,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = local_session()
     try:
+        if args.command == "stream":
+            query = start_stream(spark, args)
+            query.awaitTermination()
+            return 0
         if args.command == "report":
             out = jobs.daily_report_entry(spark, args.data, as_of=args.as_of, reports_wanted=args.reports)
             out.select("as_of", "bundle", "seq", "kind").orderBy("bundle", "seq").show(truncate=False)
