@@ -21,17 +21,18 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed snapshot numbers of a table stored as ``<table_dir>/v=<n>``."""
+def versions(spark: SparkSession, table_dir: str, key: str = "v") -> list[int]:
+    """Committed snapshot numbers of a table stored as ``<table_dir>/<key>=<n>``."""
     if not exists(spark, table_dir):
         return []
     fs, p = _fs(spark, table_dir)
     found = []
+    prefix = f"{key}="
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             if committed(spark, f"{table_dir}/{name}"):
-                found.append(int(name[2:]))
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 

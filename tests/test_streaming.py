@@ -80,6 +80,8 @@ def test_stream_cross_service_first_touch_and_dedup(spark, logs):
     assert rows(s_audience.read_cross_service(spark, f"{root}/co")) == rows(want_cross)
     want_first = acquisition.first_touch_merge(archive, feed)
     assert rows(s_first.read_first_touch(spark, archive, f"{root}/to")) == rows(want_first)
+    s_first.compact(spark, archive, f"{root}/to")
+    assert rows(s_first.read_first_touch(spark, archive, f"{root}/to")) == rows(want_first)
     events = s_dedup.read_events(spark, f"{root}/do")
     want_events = feed.groupBy(*s_dedup.FEED_EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
     assert rows(events) == rows(want_events)
