@@ -109,6 +109,27 @@ def messages_per_sender_daily(msgs: DataFrame, as_of) -> DataFrame:
     )
 
 
+def message_pairs_daily(msgs: DataFrame, as_of) -> DataFrame:
+    """Daily reach of the messenger: senders, distinct receivers and sender-receiver pairs.
+
+    Rows without a sender are ignored; a missing receiver counts in messages but
+    in neither receivers nor pairs.  Pairs are directed (a to b differs from b
+    to a).  Built from distinct (day, sender, receiver) rows, combined before
+    the shuffle, so a sender with many messages to one receiver is one row.
+    """
+    pairs = (
+        senders(window_rows(msgs, as_of))
+        .groupBy("date", "user_id", "receiver_id")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    return pairs.groupBy("date").agg(
+        F.count_distinct("user_id").alias("senders"),
+        F.count_distinct("receiver_id").alias("receivers"),
+        F.count("receiver_id").alias("pairs"),
+        F.sum("messages").alias("messages"),
+    )
+
+
 def new_messenger_users(msgs: DataFrame, feed: DataFrame, as_of) -> DataFrame:
     """Users sending their first message ever on each window day.
 

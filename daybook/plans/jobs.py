@@ -154,6 +154,10 @@ def messages_per_sender_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     return msg_ops.messages_per_sender_daily(read_messages(spark, base_dir), as_of)
 
 
+def message_pairs_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return msg_ops.message_pairs_daily(read_messages(spark, base_dir), as_of)
+
+
 def new_messenger_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return msg_ops.new_messenger_users(read_messages(spark, base_dir), read_feed(spark, base_dir), as_of)
 
