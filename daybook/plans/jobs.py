@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date
+from daybook.functions.dates import as_date, dated_rows
 from daybook.operators import acquisition, approx, audience, growth, quality, runs
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
@@ -292,6 +292,18 @@ def message_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     return _drop_key(texts.message_report_texts(msgs))
 
 
+def feed_kpi_summary_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The morning feed text for every run date of the log, from one pass over it.
+
+    The run dates are the mornings after each day with feed rows (broken-clock
+    days included); each text covers the 7 days before its run date.
+    """
+    feed = read_feed(spark, base_dir)
+    run_dates = dated_rows(feed).select(F.date_add("date", 1).alias("as_of")).distinct()
+    tables = ReportTables.for_runs(feed, None, run_dates)
+    return texts.feed_kpi_texts(tables.kpis)
+
+
 def feed_kpi_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _drop_key(series.feed_kpi_series(_tables(spark, base_dir, as_of, False).kpis))
 

@@ -144,7 +144,7 @@ class ReportTables:
         return cls(runs, feed_days, messages, cross)
 
     @classmethod
-    def for_runs(cls, feed: DataFrame, msgs: DataFrame, runs: DataFrame, span=None) -> "ReportTables":
+    def for_runs(cls, feed: DataFrame, msgs: DataFrame | None, runs: DataFrame, span=None) -> "ReportTables":
         """Tables for every distinct ``as_of`` of ``runs``, from one pass over the logs.
 
         ``span`` -- the earliest and latest run date, if known -- limits the
@@ -157,7 +157,8 @@ class ReportTables:
             first, _ = window_bounds(span[0])
             _, last = window_bounds(span[1])
             covered = time_between_days(first, last)
-            feed_window, msgs_window = feed.where(covered), msgs.where(covered)
+            feed_window = feed.where(covered)
+            msgs_window = None if msgs is None else msgs.where(covered)
             history = feed.where(F.col("time") < ntz(as_date(span[1])))
         else:
             feed_window, msgs_window, history = feed, msgs, feed
@@ -170,12 +171,16 @@ class ReportTables:
                 F.count_if(F.col("source") == acquisition.ORGANIC).alias("organic_traffic"),
             )
         )
-        parts = DailyParts(dated_rows(feed_window), new_users, dated_rows(msgs_window))
+        parts = DailyParts(
+            dated_rows(feed_window), new_users, None if msgs_window is None else dated_rows(msgs_window)
+        )
 
         def windowed(daily: DataFrame, columns: list[str]) -> DataFrame:
             return daily.join(calendar, "date").select("as_of", *columns)
 
         feed_days = windowed(parts.feed_days, parts.feed_days.columns)
+        if msgs is None:
+            return cls(runs, feed_days, None, None)
         messages = windowed(parts.message_report, MESSAGE_REPORT_COLUMNS)
         cross = windowed(parts.cross, ["date", "active_users"])
         return cls(runs, feed_days, messages, cross)

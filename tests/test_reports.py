@@ -123,3 +123,11 @@ def test_series_panels(spark, base):
     days = {r["date"] for r in rows}
     assert len(rows) == 10 * len(days)
     assert {(r["panel"], r["series"], r["kind"]) for r in rows} == {(p, s, k) for p, k, s in series.FEED_PANELS}
+
+
+def test_summary_history_equals_single_runs(spark, base):
+    history = {r["as_of"]: r for r in jobs.feed_kpi_summary_history(spark, base).collect()}
+    for day in [dt.date(2024, 2, 2), dt.date(2024, 3, 4), dt.date(2024, 4, 1)]:
+        (one,) = jobs.feed_kpi_summary(spark, base, as_of=day).collect()
+        assert history[day]["text"] == one["text"] and history[day]["date"] == one["date"]
+    assert dt.date(1970, 1, 2) in history
