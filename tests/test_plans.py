@@ -29,3 +29,29 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_posts_limit_runs_before_shuffle(spark):
     text = plan(jobs.top_posts_daily(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def _partial_before_exchange(text: str, function: str) -> bool:
+    """The plan has ``partial_<function>`` in an aggregate below a hash exchange."""
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if f"partial_{function}" in line:
+            return any("Exchange hashpartitioning" in above for above in lines[:i])
+    return False
+
+
+@pytest.mark.parametrize(
+    "name, function",
+    [
+        ("feed_kpis", "count"),
+        ("feed_report", "max"),
+        ("cross_service_users", "bit_or"),
+        ("weekly_active_users", "bit_or"),
+        ("first_touch", "min"),
+        ("duplicate_event_report", "count"),
+        ("post_daily_stats", "count"),
+    ],
+)
+def test_hot_keys_combine_before_the_shuffle(spark, name, function):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert _partial_before_exchange(text, function), text
