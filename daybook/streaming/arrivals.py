@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.plans import storage
 from daybook.plans.publish import write_partitions
 
 
@@ -43,3 +44,53 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partitions: list[s
 def touched_days(df: DataFrame) -> list:
     """The days present in a micro-batch (one value per calendar day)."""
     return [r["date"] for r in df.select("date").distinct().collect()]
+
+
+def _snapshot_root(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_snapshots"
+
+
+def latest_state_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    found = storage.versions(spark, _snapshot_root(table_dir), key="upto")
+    return found[-1] if found else None
+
+
+def state_rows(spark: SparkSession, table_dir: str, days: list, batch_id: int) -> DataFrame:
+    """Stored state of ``days`` up to ``batch_id``: the latest snapshot plus later batches.
+
+    A snapshot folds every batch up to its number, so it and the later batches
+    never hold the same batch twice.
+    """
+    upto = latest_state_snapshot(spark, table_dir)
+    rows = spark.read.parquet(table_dir).where(F.col("date").isin(days) & (F.col("batch") <= F.lit(batch_id)))
+    if upto is None:
+        return rows.drop("batch")
+    snap = spark.read.parquet(f"{_snapshot_root(table_dir)}/upto={upto}").where(F.col("date").isin(days))
+    return snap.unionByName(rows.where(F.col("batch") > F.lit(upto)).drop("batch"))
+
+
+def compact_state(spark: SparkSession, table_dir: str, keys: list[str], sums: list[str]) -> None:
+    """Fold all committed batches of a state table into a snapshot partitioned by date.
+
+    Rows are combined per ``keys`` (summing ``sums``); later batches stay on top
+    of the snapshot.  Readers keep using the previous snapshot until the new one
+    is committed.
+    """
+    if not storage.exists(spark, table_dir):
+        return
+    last = spark.read.parquet(table_dir).agg(F.max("batch")).first()[0]
+    if last is None or last == latest_state_snapshot(spark, table_dir):
+        return
+    upto = int(last)
+    stored = spark.read.parquet(table_dir).where(F.col("batch") <= F.lit(upto)).drop("batch")
+    previous = latest_state_snapshot(spark, table_dir)
+    if previous is not None:
+        stored = spark.read.parquet(f"{_snapshot_root(table_dir)}/upto={previous}").unionByName(
+            spark.read.parquet(table_dir)
+            .where((F.col("batch") > F.lit(previous)) & (F.col("batch") <= F.lit(upto)))
+            .drop("batch")
+        )
+    folded = stored.groupBy("date", *keys).agg(*[F.sum(c).alias(c) for c in sums]) if sums else (
+        stored.select("date", *keys).distinct()
+    )
+    folded.write.mode("overwrite").partitionBy("date").parquet(f"{_snapshot_root(table_dir)}/upto={upto}")

@@ -16,7 +16,14 @@ from daybook.functions.dates import day_of
 from daybook.operators.audience import BOTH_BITS, FEED_BIT, MESSENGER_BIT
 from daybook.plans import storage
 from daybook.plans.publish import write_partitions
-from daybook.streaming.arrivals import read_arrivals, run_available, touched_days, write_batch
+from daybook.streaming.arrivals import (
+    compact_state,
+    read_arrivals,
+    run_available,
+    state_rows,
+    touched_days,
+    write_batch,
+)
 
 
 def cross_service_batch(out_dir: str):
@@ -33,9 +40,7 @@ def cross_service_batch(out_dir: str):
         days = touched_days(keys)
         if not days:
             return
-        state = spark.read.parquet(keys_dir).where(
-            F.col("date").isin(days) & (F.col("batch") <= F.lit(batch_id))
-        )
+        state = state_rows(spark, keys_dir, days, batch_id)
         daily = (
             state.groupBy("date", "user_id")
             .agg(F.bit_or("bit").alias("services"))
@@ -70,6 +75,11 @@ def cross_service_available(spark, feed_landing, msg_landing, out_dir, checkpoin
     run_available([start_cross_service(spark, feed_landing, msg_landing, out_dir, checkpoint_dir)])
 
 
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Fold the per-batch (day, user, service) keys into a snapshot."""
+    compact_state(spark, f"{out_dir}/_state/keys", ["user_id", "bit"], [])
+
+
 def read_cross_service(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "active_users bigint, date date"
     days_dir = f"{out_dir}/days"

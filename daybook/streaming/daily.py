@@ -19,14 +19,27 @@ from daybook.functions.numeric import ratio
 from daybook.operators.feed import is_like, is_view
 from daybook.plans import storage
 from daybook.plans.publish import write_partitions
-from daybook.streaming.arrivals import read_arrivals, run_available, touched_days, write_batch
+from daybook.streaming.arrivals import (
+    compact_state,
+    read_arrivals,
+    run_available,
+    state_rows,
+    touched_days,
+    write_batch,
+)
 
 
 def _state(spark: SparkSession, table_dir: str, days: list, batch_id: int) -> DataFrame:
-    return (
-        spark.read.parquet(table_dir)
-        .where(F.col("date").isin(days) & (F.col("batch") <= F.lit(batch_id)))
-    )
+    return state_rows(spark, table_dir, days, batch_id)
+
+
+def compact(spark: SparkSession, kind: str, out_dir: str) -> None:
+    """Fold the per-batch state of a daily-metrics stream into snapshots."""
+    if kind == "feed":
+        compact_state(spark, f"{out_dir}/_state/users", ["user_id"], ["views", "likes"])
+        compact_state(spark, f"{out_dir}/_state/posts", ["post_id"], [])
+    else:
+        compact_state(spark, f"{out_dir}/_state/senders", ["user_id"], ["messages"])
 
 
 def feed_batch(out_dir: str):

@@ -39,11 +39,13 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def run_in_parts(logs_and_landings, run):
+def run_in_parts(logs_and_landings, run, compact=None):
     for part in range(PARTS):
         for log, landing in logs_and_landings:
             land(log, landing, part)
         run()
+        if compact is not None and part == 1:
+            compact()
 
 
 def test_stream_ingest(spark, logs):
@@ -59,10 +61,12 @@ def test_stream_daily_metrics(spark, logs):
     feed, msgs, _ = logs
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_in_parts([(feed, f"{root}/f")], lambda: s_daily.daily_metrics_available(
-        spark, "feed", f"{root}/f", f"{root}/fo", f"{root}/fc"))
+        spark, "feed", f"{root}/f", f"{root}/fo", f"{root}/fc"),
+        compact=lambda: s_daily.compact(spark, "feed", f"{root}/fo"))
     assert rows(s_daily.read_daily(spark, "feed", f"{root}/fo")) == rows(feed_ops.feed_daily_history(feed))
     run_in_parts([(msgs, f"{root}/m")], lambda: s_daily.daily_metrics_available(
-        spark, "messenger", f"{root}/m", f"{root}/mo", f"{root}/mc"))
+        spark, "messenger", f"{root}/m", f"{root}/mo", f"{root}/mc"),
+        compact=lambda: s_daily.compact(spark, "messenger", f"{root}/mo"))
     assert rows(s_daily.read_daily(spark, "messenger", f"{root}/mo")) == rows(msg_ops.message_daily_history(msgs))
 
 
@@ -73,7 +77,7 @@ def test_stream_cross_service_first_touch_and_dedup(spark, logs):
         s_audience.cross_service_available(spark, f"{root}/f", f"{root}/m", f"{root}/co", f"{root}/cc"),
         s_first.first_touch_available(spark, f"{root}/f", f"{root}/to", f"{root}/tc"),
         s_dedup.dedup_available(spark, f"{root}/f", f"{root}/do", f"{root}/dc"),
-    ))
+    ), compact=lambda: s_audience.compact(spark, f"{root}/co"))
     from daybook.functions.dates import dated_rows
 
     want_cross = audience.cross_service_daily(dated_rows(feed), dated_rows(msgs))
