@@ -21,8 +21,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def versions(spark: SparkSession, table_dir: str, key: str = "v") -> list[int]:
-    """Committed snapshot numbers of a table stored as ``<table_dir>/<key>=<n>``."""
+def versions(spark: SparkSession, table_dir: str, key: str = "v", only_committed: bool = True) -> list[int]:
+    """Snapshot numbers of a table stored as ``<table_dir>/<key>=<n>``.
+
+    By default only committed snapshots count; a folder left by a write that
+    died is ignored by readers (and never reused by writers).
+    """
     if not exists(spark, table_dir):
         return []
     fs, p = _fs(spark, table_dir)
@@ -31,7 +35,7 @@ def versions(spark: SparkSession, table_dir: str, key: str = "v") -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if committed(spark, f"{table_dir}/{name}"):
+            if not only_committed or committed(spark, f"{table_dir}/{name}"):
                 found.append(int(name[len(prefix):]))
     return sorted(found)
 
@@ -42,5 +46,6 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def next_snapshot(spark: SparkSession, table_dir: str) -> str:
-    v = versions(spark, table_dir)
+    """A fresh snapshot folder, numbered past every existing one, committed or not."""
+    v = versions(spark, table_dir, only_committed=False)
     return f"{table_dir}/v={(v[-1] + 1) if v else 1}"

@@ -3,7 +3,7 @@
 Each run is given a ``cutoff``: rows received at or before it are known.  The
 run finds the days that received rows between the previous cutoff and this one,
 recomputes only those days from their known rows, replaces their partitions and
-records the cutoff.  Other days are not touched.  If a run dies before recording
+records the cutoff as a new entry of an append-only log.  Other days are not touched.  If a run dies before recording
 its cutoff, the next run recomputes a superset of the days, so the table stays
 right.
 """
@@ -37,10 +37,18 @@ def _ts(value) -> F.Column:
 
 
 def previous_cutoff(spark: SparkSession, state_dir: str):
-    if not storage.committed(spark, state_dir):
+    """The cutoff of the latest recorded run, or None before the first run."""
+    runs = storage.versions(spark, state_dir, key="run")
+    if not runs:
         return None
-    rows = spark.read.schema(STATE).parquet(state_dir).collect()
-    return rows[0]["cutoff"] if rows else None
+    row = spark.read.schema(STATE).parquet(f"{state_dir}/run={runs[-1]}").first()
+    return row["cutoff"] if row else None
+
+
+def record_cutoff(spark: SparkSession, state_dir: str, cutoff) -> None:
+    n = storage.versions(spark, state_dir, key="run", only_committed=False)
+    target = f"{state_dir}/run={(n[-1] + 1) if n else 1}"
+    spark.range(1).select(_ts(cutoff).alias("cutoff")).write.mode("errorifexists").parquet(target)
 
 
 def changed_days(feed: DataFrame, previous, cutoff) -> DataFrame:
@@ -62,7 +70,7 @@ def upsert_daily_metrics(spark: SparkSession, feed: DataFrame, table_dir: str, c
     known = dated_rows(feed.where(F.col("received_at") <= _ts(cutoff)))
     recomputed = activity_of(known.join(days, "date", "left_semi"))
     write_partitions(recomputed.select(*DAILY.fieldNames()), data_dir, ["date"])
-    spark.range(1).select(_ts(cutoff).alias("cutoff")).write.mode("overwrite").parquet(state_dir)
+    record_cutoff(spark, state_dir, cutoff)
     return read_daily_metrics(spark, table_dir)
 
 

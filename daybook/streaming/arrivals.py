@@ -93,4 +93,7 @@ def compact_state(spark: SparkSession, table_dir: str, keys: list[str], sums: li
     folded = stored.groupBy("date", *keys).agg(*[F.sum(c).alias(c) for c in sums]) if sums else (
         stored.select("date", *keys).distinct()
     )
-    folded.write.mode("overwrite").partitionBy("date").parquet(f"{_snapshot_root(table_dir)}/upto={upto}")
+    target = f"{_snapshot_root(table_dir)}/upto={upto}"
+    if storage.exists(spark, target):
+        return  # an earlier attempt left it unfinished; a later batch gets a new name
+    folded.write.mode("errorifexists").partitionBy("date").parquet(target)

@@ -88,5 +88,7 @@ def compact(spark: SparkSession, archive: DataFrame, out_dir: str) -> None:
     last = spark.read.schema(CHANGES).parquet(changes_dir).agg(F.max("batch")).first()[0]
     if last is None or last == _latest_snapshot(spark, out_dir):
         return
-    current = read_first_touch(spark, archive, out_dir)
-    current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(last)}")
+    target = f"{out_dir}/snapshots/upto={int(last)}"
+    if storage.exists(spark, target):
+        return  # an earlier attempt left it unfinished; a later batch gets a new name
+    read_first_touch(spark, archive, out_dir).write.mode("errorifexists").parquet(target)
