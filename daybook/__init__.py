@@ -12,4 +12,4 @@ columns and plan the shuffles.  Sub-packages:
 """
 
 __all__ = ["__version__"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
