@@ -43,46 +43,57 @@ def _drop_key(df: DataFrame) -> DataFrame:
 
 
 def feed_kpis(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily feed DAU, views, likes and CTR for the 7 days before ``as_of``."""
     return feed_ops.feed_kpis(read_feed(spark, base_dir), as_of)
 
 
 def feed_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``feed_kpis`` plus the distinct posts acted on each day."""
     return feed_ops.feed_activity(read_feed(spark, base_dir), as_of)
 
 
 def feed_platform_split(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily feed users per platform, each user-day under one platform."""
     return feed_ops.feed_platform_split(read_feed(spark, base_dir), as_of)
 
 
 def feed_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily feed activity (DAU, posts, views, likes, CTR) for every day of the log."""
     return feed_ops.feed_daily_history(read_feed(spark, base_dir))
 
 
 def feed_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per (day, user) of feed activity: platform, events, views, likes, posts."""
     return feed_ops.feed_user_days(read_feed(spark, base_dir))
 
 
 def ctr_by_platform(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily users, views, likes and CTR per stored platform value."""
     return feed_ops.ctr_by_platform(read_feed(spark, base_dir), as_of)
 
 
 def ctr_by_source(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily users, views, likes and CTR per stored acquisition channel value."""
     return feed_ops.ctr_by_source(read_feed(spark, base_dir), as_of)
 
 
 def post_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, likes, reach and CTR of every post on every day it was acted on."""
     return feed_ops.post_daily_stats(read_feed(spark, base_dir))
 
 
 def top_posts_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed posts of each window day, with their likes."""
     return feed_ops.top_posts_daily(read_feed(spark, base_dir), as_of, k)
 
 
 def hourly_feed_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Feed users, views and likes per (day, hour of day) in the window."""
     return feed_ops.hourly_feed_activity(read_feed(spark, base_dir), as_of)
 
 
 def dau_by_city(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily feed users per cleaned city name."""
     return feed_ops.dau_by_city(read_feed(spark, base_dir), as_of)
 
 
@@ -90,20 +101,24 @@ def dau_by_city(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def first_touch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First feed day of each (user, channel) over the whole log."""
     return acquisition.first_touch(read_feed(spark, base_dir))
 
 
 def new_users_by_source(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily users first seen in the window, in total and per channel."""
     return acquisition.new_users_by_source(read_feed(spark, base_dir), as_of)
 
 
 def new_users_by_source_merged(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """New users per channel with first dates from the archive plus the log."""
     return acquisition.new_users_by_source_merged(
         read_first_touch_archive(spark, base_dir), read_feed(spark, base_dir), as_of
     )
 
 
 def new_user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-1 and day-7 retention of each (cohort day, channel)."""
     return acquisition.new_user_retention(read_feed(spark, base_dir))
 
 
@@ -131,34 +146,42 @@ def first_touch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily senders and messages for the 7 days before ``as_of``."""
     return msg_ops.message_activity(read_messages(spark, base_dir), as_of)
 
 
 def message_platform_split(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily senders per platform, each sender-day under one platform."""
     return msg_ops.message_platform_split(read_messages(spark, base_dir), as_of)
 
 
 def message_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily senders and messages for every day of the log."""
     return msg_ops.message_daily_history(read_messages(spark, base_dir))
 
 
 def message_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per (day, sender): platform, messages, distinct receivers."""
     return msg_ops.message_user_days(read_messages(spark, base_dir))
 
 
 def hourly_message_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Senders and messages per (day, hour of day) in the window."""
     return msg_ops.hourly_message_activity(read_messages(spark, base_dir), as_of)
 
 
 def messages_per_sender_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily senders, messages, average and maximum per sender, and the top sender."""
     return msg_ops.messages_per_sender_daily(read_messages(spark, base_dir), as_of)
 
 
 def message_pairs_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily senders, distinct receivers, sender-receiver pairs and messages."""
     return msg_ops.message_pairs_daily(read_messages(spark, base_dir), as_of)
 
 
 def new_messenger_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Users sending their first message ever on each window day, and those already in the feed."""
     return msg_ops.new_messenger_users(read_messages(spark, base_dir), read_feed(spark, base_dir), as_of)
 
 
@@ -166,28 +189,34 @@ def new_messenger_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def cross_service_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily users active in both the feed and the messenger."""
     return audience.cross_service_users(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
 def app_audience_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily app DAU split into feed-only, messenger-only and both."""
     return audience.app_audience_daily(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
 def user_engagement_daily(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per (day, user): feed views and likes and messages sent."""
     return audience.user_engagement_daily(
         read_feed(spark, base_dir), read_messages(spark, base_dir), as_of
     )
 
 
 def multi_platform_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily user-days seen on two or more platform values, per service."""
     return audience.multi_platform_users(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
 def weekly_active_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rolling 7-day active users of the feed, the messenger and the app."""
     return audience.weekly_active_users(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
 def monthly_active_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rolling 30-day active users and the feed's stickiness (DAU / MAU)."""
     return audience.monthly_active_users(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
@@ -195,24 +224,29 @@ def monthly_active_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
 
 
 def approx_feed_dau(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily feed DAU estimated with a HyperLogLog++ sketch (about 1% error)."""
     return approx.approx_feed_dau(read_feed(spark, base_dir), as_of)
 
 
 def approx_message_dau(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily messenger senders estimated with a HyperLogLog++ sketch."""
     return approx.approx_message_dau(read_messages(spark, base_dir), as_of)
 
 
 def approx_distinct_posts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily distinct posts acted on, estimated with a HyperLogLog++ sketch."""
     return approx.approx_distinct_posts(read_feed(spark, base_dir), as_of)
 
 
 def approx_weekly_active_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rolling 7-day active users estimated by merging daily HLL sketches."""
     return approx.approx_weekly_active_users(
         read_feed(spark, base_dir), read_messages(spark, base_dir), as_of
     )
 
 
 def approx_views_per_user_quantiles(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily median, 90th and 99th percentile of views per active user."""
     return approx.approx_views_per_user_quantiles(read_feed(spark, base_dir), as_of)
 
 
@@ -220,10 +254,12 @@ def approx_views_per_user_quantiles(spark: SparkSession, base_dir: str, as_of=DE
 
 
 def feed_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The app report's daily feed table: activity, platforms, new users and shares."""
     return reports.feed_report(read_feed(spark, base_dir), as_of)
 
 
 def message_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The app report's daily messenger table: senders, messages, platforms and shares."""
     return reports.message_report(read_messages(spark, base_dir), as_of)
 
 
@@ -233,16 +269,19 @@ def _tables(spark: SparkSession, base_dir: str, as_of, with_messages: bool = Tru
 
 
 def feed_kpi_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest value and day-over-day growth of each morning-report KPI."""
     t = _tables(spark, base_dir, as_of, with_messages=False)
     return _drop_key(growth.day_over_day(t.kpis, growth.FEED_KPI_METRICS, ["as_of"]))
 
 
 def feed_report_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest value and day-over-day growth of the six feed metrics of the app report."""
     t = _tables(spark, base_dir, as_of, with_messages=False)
     return _drop_key(growth.day_over_day(t.feed, growth.FEED_REPORT_METRICS, ["as_of"]))
 
 
 def message_report_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest value and day-over-day growth of messenger senders and messages."""
     msgs = reports.message_report(read_messages(spark, base_dir), as_of).withColumn(
         "as_of", F.lit(as_date(as_of))
     )
@@ -250,6 +289,7 @@ def message_report_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
 
 
 def week_over_week_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each daily metric on the last complete day against the same weekday a week before."""
     return growth.week_over_week_growth(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
@@ -278,14 +318,17 @@ def growth_alerts(
 
 
 def feed_kpi_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Text of the morning feed report for ``as_of``."""
     return _drop_key(texts.feed_kpi_texts(_tables(spark, base_dir, as_of, False).kpis))
 
 
 def feed_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Feed text of the app report for ``as_of``."""
     return _drop_key(texts.feed_report_texts(_tables(spark, base_dir, as_of, False).feed))
 
 
 def message_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Messenger text of the app report for ``as_of``."""
     msgs = reports.message_report(read_messages(spark, base_dir), as_of).withColumn(
         "as_of", F.lit(as_date(as_of))
     )
@@ -305,19 +348,23 @@ def feed_kpi_summary_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_kpi_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Chart data of the morning feed report: four line panels."""
     return _drop_key(series.feed_kpi_series(_tables(spark, base_dir, as_of, False).kpis))
 
 
 def feed_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Chart data of the feed part of the app report: eight panels, ten series."""
     return _drop_key(series.feed_series(_tables(spark, base_dir, as_of, False).feed))
 
 
 def message_series(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Chart data of the messenger part of the app report: four panels."""
     t = _tables(spark, base_dir, as_of)
     return _drop_key(series.message_series(t.messages, t.cross))
 
 
 def report_bundle(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Everything one run date delivers: texts and chart payloads of both reports."""
     return bundle.bundle_rows_from(bundle.gathered_once(_tables(spark, base_dir, as_of)))
 
 
@@ -413,6 +460,7 @@ def report_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts, latest outcome and whether each requested report still needs a run."""
     return runs.run_status_board(read_report_runs(spark, base_dir))
 
 
@@ -438,10 +486,12 @@ def message_actions_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct events, repeats and exact copies per log and day."""
     return quality.duplicate_event_report(read_feed(spark, base_dir), read_messages(spark, base_dir))
 
 
 def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per log and event day, rows received on a later day, latest arrival."""
     return quality.late_arrival_profile(read_feed(spark, base_dir), read_messages(spark, base_dir))
 
 
