@@ -64,9 +64,3 @@ def window_calendar(runs: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
         "as_of",
         F.explode(F.sequence(F.date_sub("as_of", days), F.date_sub("as_of", 1))).alias("date"),
     )
-
-
-def date_spine(as_of, days: int = REPORT_DAYS) -> Column:
-    """An array of every date in the report window, for reports with one row per day."""
-    first, last = window_bounds(as_of, days)
-    return F.sequence(F.lit(first), F.lit(last))

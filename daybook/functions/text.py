@@ -17,33 +17,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fmt_count(c) -> Column:
-    """An integer count, or ``n/a``."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.format_string("%d", c.cast("bigint")))
-
-
-def fmt_fixed(c, digits: int) -> Column:
-    """A number with a fixed number of decimals (never scientific notation), or ``n/a``."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(
-        F.format_string(f"%.{digits}f", c.cast("double"))
-    )
-
-
-def fmt_pct(c, digits: int = 2) -> Column:
-    """A percentage with a percent sign, or ``n/a``."""
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(
-        F.concat(F.format_string(f"%.{digits}f", c.cast("double")), F.lit("%"))
-    )
-
-
-def fmt_date(c) -> Column:
-    c = _col(c)
-    return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.date_format(c, "yyyy-MM-dd"))
-
-
 UNKNOWN_CITY = "unknown"
 
 

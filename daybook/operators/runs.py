@@ -36,8 +36,3 @@ def run_status_board(runs: DataFrame) -> DataFrame:
         "first_requested_at",
         "last_requested_at",
     )
-
-
-def pending_runs(runs: DataFrame) -> DataFrame:
-    """(report, as_of) pairs whose latest attempt is not exactly ``done``."""
-    return run_status_board(runs).where("needs_run").select("report", "as_of")
