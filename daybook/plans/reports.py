@@ -127,13 +127,28 @@ class ReportTables:
         self.cross = cross
 
     @classmethod
-    def for_date(cls, feed: DataFrame, msgs: DataFrame | None, as_of) -> "ReportTables":
+    def for_date(cls, feed: DataFrame, msgs: DataFrame | None, as_of,
+                 first_touch: DataFrame | None = None) -> "ReportTables":
+        """Tables for one run date, reading only its window of each log.
+
+        New users need each (user, channel)'s first day over all history.  By
+        default that is computed from the feed log before ``as_of``; a deployment
+        that keeps the first-touch table current (the ``first_touch`` stream, or
+        ``first_touch`` written daily) passes it as ``first_touch`` so the morning
+        job reads that table instead of the whole history.  It must be built from
+        the same log (not merged with an archive) to give the same answer.
+        """
         day = as_date(as_of)
         tag = F.lit(day).alias("as_of")
         runs = feed.sparkSession.range(1).select(tag)
+        new_users = (
+            acquisition.new_users_by_source(feed, day)
+            if first_touch is None
+            else acquisition.new_users_from_pairs(first_touch, day)
+        )
         parts = DailyParts(
             window_rows(feed, day),
-            acquisition.new_users_by_source(feed, day),
+            new_users,
             None if msgs is None else window_rows(msgs, day),
         )
         feed_days = parts.feed_days.select(tag, *parts.feed_days.columns)

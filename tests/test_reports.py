@@ -131,3 +131,13 @@ def test_summary_history_equals_single_runs(spark, base):
         (one,) = jobs.feed_kpi_summary(spark, base, as_of=day).collect()
         assert history[day]["text"] == one["text"] and history[day]["date"] == one["date"]
     assert dt.date(1970, 1, 2) in history
+
+
+def test_stored_first_touch_gives_the_same_report(spark, base):
+    from daybook.operators import acquisition
+
+    feed, msgs = read_feed(spark, base), read_messages(spark, base)
+    stored = acquisition.first_touch(feed).checkpoint(eager=True)
+    a = bundle.bundle_rows(ReportTables.for_date(feed, msgs, "2024-03-04")).collect()
+    b = bundle.bundle_rows(ReportTables.for_date(feed, msgs, "2024-03-04", first_touch=stored)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
