@@ -62,9 +62,20 @@ def feed_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_ops.feed_daily_history(read_feed(spark, base_dir))
 
 
+def _store_by_date(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``df`` partitioned by date, replacing only its dates; return the stored rows."""
+    columns = df.columns
+    publish.write_partitions(df.select(*[c for c in columns if c != "date"], "date"), table_dir, ["date"])
+    return spark.read.schema(df.schema).parquet(table_dir).select(*columns)
+
+
 def feed_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (day, user) of feed activity: platform, events, views, likes, posts."""
-    return feed_ops.feed_user_days(read_feed(spark, base_dir))
+    """One stored row per (day, user) of feed activity: platform, events, views, likes, posts.
+
+    The table is partitioned by date, the reusable base of daily feed metrics.
+    """
+    rows = feed_ops.feed_user_days(read_feed(spark, base_dir))
+    return _store_by_date(spark, rows, dataset_dir(spark, base_dir, "feed_user_days"))
 
 
 def ctr_by_platform(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -161,8 +172,12 @@ def message_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per (day, sender): platform, messages, distinct receivers."""
-    return msg_ops.message_user_days(read_messages(spark, base_dir))
+    """One stored row per (day, sender): platform, messages, distinct receivers.
+
+    The table is partitioned by date, the reusable base of daily messenger metrics.
+    """
+    rows = msg_ops.message_user_days(read_messages(spark, base_dir))
+    return _store_by_date(spark, rows, dataset_dir(spark, base_dir, "message_user_days"))
 
 
 def hourly_message_activity(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
