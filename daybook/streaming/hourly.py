@@ -10,7 +10,7 @@ for a closed hour are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
@@ -22,17 +22,37 @@ from daybook.streaming.arrivals import read_arrivals, run_available
 DEFAULT_DELAY = "30 minutes"
 
 
+def wall_clock_as_utc(column: str) -> Column:
+    """A zoned timestamp that reads the wall-clock ``column`` as UTC.
+
+    Watermarks need a zoned timestamp; reading the wall clock as UTC (rather
+    than casting in the session's time zone) keeps hour windows on wall-clock
+    hours whatever the session zone is.
+    """
+    c = F.col(column)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
+    )
+
+
+def wall_clock_hour(column: str) -> Column:
+    """The start of the wall-clock hour of ``column``, still without a zone."""
+    c = F.col(column)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def start_hourly_views(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        delay: str = DEFAULT_DELAY, available_now: bool = True):
     valid, _ = quality.split_feed(read_arrivals(spark, landing_dir, schemas.FEED_ACTIONS))
     hourly = (
-        valid.withColumn("event_time", F.col("time").cast("timestamp"))
+        valid.withColumn("event_time", wall_clock_as_utc("time"))
+        .withColumn("hour_start", wall_clock_hour("time"))
         .withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(F.window("event_time", "1 hour"), "hour_start")
         .agg(F.count_if(is_view()).alias("views"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            "hour_start",
+            (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
             "views",
         )
     )

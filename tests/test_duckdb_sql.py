@@ -36,3 +36,19 @@ def test_window_edges_match_duckdb_sql(spark, name, as_of):
     job = getattr(jobs, name)
     params = dict(PARAMS, as_of=as_of)
     assert_same(job(spark, base, as_of=as_of), duck(base), duckdb_sql.render(name, **params))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["feed_kpis", "feed_report", "hourly_feed_activity", "late_arrival_profile", "week_over_week_growth",
+     "weekly_active_users", "feed_actions_ingest", "daily_metrics_upsert", "feed_series"],
+)
+def test_session_time_zone_changes_nothing(spark, name):
+    base = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, base)
+        assert_same(df, duck(base), duckdb_sql.render(name, **PARAMS))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from daybook import schemas
 from daybook.streaming import hourly
 
@@ -18,7 +20,18 @@ def rows(spec):
     return [(u, 1, a, t(ev), "iOS", "ads", None, t(rc)) for u, a, ev, rc in spec]
 
 
-def test_closed_hours_are_final_and_late_rows_dropped(spark):
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_closed_hours_are_final_and_late_rows_dropped(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _run_and_check(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _run_and_check(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     first = rows([
