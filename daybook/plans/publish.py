@@ -28,8 +28,13 @@ def write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 
 def publish(rows: DataFrame, table_dir: str) -> None:
-    """Write bundle rows, replacing their (as_of, bundle) partitions."""
-    write_partitions(rows.select(*[f.name for f in REPORT_BUNDLE.fields]), table_dir, PARTITIONS)
+    """Write bundle rows, replacing their (as_of, bundle) partitions.
+
+    A bundle is a handful of rows, so the rows are first grouped by partition
+    key: each partition folder then gets one file, written by one task.
+    """
+    columns = [f.name for f in REPORT_BUNDLE.fields]
+    write_partitions(rows.select(*columns).repartition(*PARTITIONS), table_dir, PARTITIONS)
 
 
 def read_report_table(spark: SparkSession, table_dir: str) -> DataFrame:
