@@ -26,6 +26,7 @@ FEED_BUNDLE = "feed_report"
 APP_BUNDLE = "app_report"
 BUNDLES = (FEED_BUNDLE, APP_BUNDLE)
 
+
 def _json(entries: str) -> Column:
     """The entries as one JSON array (NULL fields kept), or NULL when there are none."""
     return F.expr(
