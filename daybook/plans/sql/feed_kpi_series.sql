@@ -8,11 +8,12 @@ WITH kpis AS (
            / NULLIF(CAST(COUNT(*) FILTER (WHERE action = 'view') AS DOUBLE), 0) AS ctr
   FROM feed_actions WHERE CAST(time AS DATE) BETWEEN DATE '{as_of}' - 7 AND DATE '{as_of}' - 1 GROUP BY 1
 ),
-x AS (SELECT MIN(date) AS x_min, MAX(date) AS x_max FROM kpis),
 p AS (
   SELECT 'feed_kpi' AS report, 'dau' AS panel, 'line' AS kind, 'dau' AS series, date, CAST(dau AS DOUBLE) AS value FROM kpis
   UNION ALL SELECT 'feed_kpi' AS report, 'likes' AS panel, 'line' AS kind, 'likes' AS series, date, CAST(likes AS DOUBLE) AS value FROM kpis
   UNION ALL SELECT 'feed_kpi' AS report, 'views' AS panel, 'line' AS kind, 'views' AS series, date, CAST(views AS DOUBLE) AS value FROM kpis
   UNION ALL SELECT 'feed_kpi' AS report, 'ctr' AS panel, 'line' AS kind, 'ctr' AS series, date, CAST(ctr AS DOUBLE) AS value FROM kpis
 )
-SELECT report, panel, kind, series, date, value, x_min, x_max FROM p CROSS JOIN x
+SELECT report, panel, kind, series, date, value,
+       (SELECT MIN(date) FROM kpis) AS x_min, (SELECT MAX(date) FROM kpis) AS x_max
+FROM p

@@ -24,7 +24,6 @@ JOIN (SELECT CAST(time AS DATE) AS date, user_id FROM message_actions WHERE CAST
   USING (date, user_id)
 GROUP BY 1
 ),
-x AS (SELECT MIN(date) AS x_min, MAX(date) AS x_max FROM mreport),
 p AS (
   SELECT 'messenger' AS report, 'dau' AS panel, 'line' AS kind, 'dau' AS series, date, CAST(dau AS DOUBLE) AS value FROM mreport
   UNION ALL SELECT 'messenger' AS report, 'platform' AS panel, 'bar' AS kind, 'android_users' AS series, date, CAST(android_users AS DOUBLE) AS value FROM mreport
@@ -32,4 +31,6 @@ p AS (
   UNION ALL SELECT 'messenger' AS report, 'messages' AS panel, 'bar' AS kind, 'messages' AS series, date, CAST(messages AS DOUBLE) AS value FROM mreport
   UNION ALL SELECT 'messenger', 'both_services', 'line', 'active_users', date, CAST(active_users AS DOUBLE) FROM cross_users
 )
-SELECT report, panel, kind, series, date, value, x_min, x_max FROM p CROSS JOIN x
+SELECT report, panel, kind, series, date, value,
+       (SELECT MIN(date) FROM mreport) AS x_min, (SELECT MAX(date) FROM mreport) AS x_max
+FROM p
