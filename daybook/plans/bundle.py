@@ -48,9 +48,13 @@ def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFr
             newest_first(daily, columns, ["as_of"]).withColumnRenamed("days", name), "as_of", "left"
         )
     # The morning KPIs cover every feed day; the feed report only its kept days.
-    return out.withColumn("kpi_days", F.col("all_feed_days")).withColumn(
+    out = out.withColumn("kpi_days", F.col("all_feed_days")).withColumn(
         "feed_days", F.filter("all_feed_days", lambda d: d["in_report"])
     )
+    for days in ("kpi_days", "feed_days", "msg_days"):
+        if days in out.columns:
+            out = texts.with_ends(out, days)
+    return out
 
 
 def layout(bundles: tuple[str, ...]) -> list[Column]:

@@ -21,16 +21,24 @@ from daybook.plans.reports import FEED_REPORT_COLUMNS, MESSAGE_REPORT_COLUMNS
 KEYS = ["as_of"]
 KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
-# A text is one SQL expression over the newest-first array ``days``: element 1 is
-# the latest day, element 2 the day growth is measured against.
+# A text is one SQL expression over the newest-first array ``days`` and its two
+# ends, ``<days>_cur`` (the latest day) and ``<days>_prev`` (the day growth is
+# measured against), which ``with_ends`` adds as columns first.
+
+
+def with_ends(df: DataFrame, days: str = "days") -> DataFrame:
+    """Add ``<days>_cur`` and ``<days>_prev``: the latest and the previous row of ``days``."""
+    return df.withColumn(f"{days}_cur", F.try_element_at(F.col(days), F.lit(1))).withColumn(
+        f"{days}_prev", F.try_element_at(F.col(days), F.lit(2))
+    )
 
 
 def _cur(days: str, field: str) -> str:
-    return f"try_element_at({days}, 1).{field}"
+    return f"{days}_cur.{field}"
 
 
 def _prev(days: str, field: str) -> str:
-    return f"try_element_at({days}, 2).{field}"
+    return f"{days}_prev.{field}"
 
 
 def _line(days: str, label: str, m: str, digits: int | None = None) -> str:
@@ -93,7 +101,7 @@ def message_report_text(days: str = "days") -> Column:
 
 
 def _texts(daily: DataFrame, columns: list[str], text: Column) -> DataFrame:
-    return newest_first(daily, columns, KEYS).select(
+    return with_ends(newest_first(daily, columns, KEYS)).select(
         *KEYS,
         latest()["date"].alias("date"),
         previous()["date"].alias("prev_date"),
