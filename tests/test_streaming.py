@@ -89,3 +89,34 @@ def test_stream_cross_service_first_touch_and_dedup(spark, logs):
     events = s_dedup.read_events(spark, f"{root}/do")
     want_events = feed.groupBy(*s_dedup.FEED_EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
     assert rows(events) == rows(want_events)
+
+
+class Crash(RuntimeError):
+    """A failure injected by the test in the middle of a micro-batch."""
+
+
+def test_crash_mid_batch_is_replayed_without_loss_or_double_count(spark, logs, monkeypatch):
+    feed, _, _ = logs
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    real_write = s_daily.write_partitions
+    calls = {"n": 0}
+
+    def failing_write(df, path, partitions):
+        # The per-batch state is written first; fail the day-table write of the second batch once.
+        if path.endswith("/days"):
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise Crash("injected")
+        return real_write(df, path, partitions)
+
+    monkeypatch.setattr(s_daily, "write_partitions", failing_write)
+    for part in range(PARTS):
+        land(feed, f"{root}/f", part)
+        try:
+            s_daily.daily_metrics_available(spark, "feed", f"{root}/f", f"{root}/fo", f"{root}/fc")
+        except Exception as exc:
+            assert "injected" in str(exc)
+            # Restart from the checkpoint: the failed batch runs again.
+            s_daily.daily_metrics_available(spark, "feed", f"{root}/f", f"{root}/fo", f"{root}/fc")
+    assert calls["n"] > 2
+    assert rows(s_daily.read_daily(spark, "feed", f"{root}/fo")) == rows(feed_ops.feed_daily_history(feed))
