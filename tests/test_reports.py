@@ -141,3 +141,11 @@ def test_stored_first_touch_gives_the_same_report(spark, base):
     a = bundle.bundle_rows(ReportTables.for_date(feed, msgs, "2024-03-04")).collect()
     b = bundle.bundle_rows(ReportTables.for_date(feed, msgs, "2024-03-04", first_touch=stored)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_entry_with_one_report_publishes_only_it(spark, base):
+    first = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports_wanted=["feed_report"]).collect()
+    again = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports_wanted=["feed_report"]).collect()
+    assert sorted((r["bundle"], r["seq"]) for r in first) == [("feed_report", 1), ("feed_report", 2)]
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert all(r["payload"] is not None for r in first)
