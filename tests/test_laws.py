@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,27 @@ def test_post_days_match_history(spark, logs):
     hist = by(feed_ops.feed_daily_history(feed), "date")
     assert posts == {d: r["posts"] for d, r in hist.items()}
     assert min(posts) < dt.date(2000, 1, 1)
+
+
+def test_long_look_back_uses_several_mask_words(spark):
+    base = data_dir("sf0.01")
+    feed, msgs = read_feed(spark, base), read_messages(spark, base)
+    got = {r["date"]: (r["feed"], r["message"], r["app"]) for r in
+           audience.rolling_active_users(feed, msgs, "2024-04-01", span=90).collect()}
+    con = duckdb.connect()
+    want = {}
+    for d, f, m, a in con.execute(f"""
+        WITH f AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id
+                   FROM read_parquet('{base}/feed_actions.parquet') WHERE user_id IS NOT NULL),
+             m AS (SELECT DISTINCT CAST(time AS DATE) AS date, user_id
+                   FROM read_parquet('{base}/message_actions.parquet') WHERE user_id IS NOT NULL),
+             d AS (SELECT CAST(g AS DATE) AS date FROM generate_series(DATE '2024-03-25', DATE '2024-03-31',
+                   INTERVAL 1 DAY) t(g))
+        SELECT d.date,
+          (SELECT COUNT(DISTINCT user_id) FROM f WHERE f.date BETWEEN d.date - 89 AND d.date),
+          (SELECT COUNT(DISTINCT user_id) FROM m WHERE m.date BETWEEN d.date - 89 AND d.date),
+          (SELECT COUNT(DISTINCT user_id) FROM (SELECT * FROM f UNION ALL SELECT * FROM m) a
+            WHERE a.date BETWEEN d.date - 89 AND d.date)
+        FROM d""").fetchall():
+        want[d] = (f, m, a)
+    assert got == want
