@@ -149,3 +149,16 @@ def test_entry_with_one_report_publishes_only_it(spark, base):
     assert sorted((r["bundle"], r["seq"]) for r in first) == [("feed_report", 1), ("feed_report", 2)]
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert all(r["payload"] is not None for r in first)
+
+
+def test_restart_records_one_new_attempt_per_pair(spark, base):
+    from daybook.session import dataset_dir
+
+    jobs.report_restart(spark, base).collect()
+    jobs.report_restart(spark, base).collect()
+    attempts = spark.read.parquet(dataset_dir(spark, base, "restart_attempts")).collect()
+    board = {(r["report"], r["as_of"]): r for r in jobs.run_status_board(spark, base).where("needs_run").collect()}
+    assert len(attempts) == len(board)
+    for r in attempts:
+        latest = board[(r["report"], r["as_of"])]
+        assert r["attempt"] == latest["latest_attempt"] + 1 and r["status"] == "done"
