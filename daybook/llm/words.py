@@ -37,11 +37,11 @@ _powers: dict[str, np.ndarray] = {}
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 .. n-1 of the hash base and of its inverse modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, BLOCK_BYTES * 2)
+    if len(_powers.get("up", ())) <= n:
+        size = max(n + 1, BLOCK_BYTES * 2)
         for name, factor in (("up", _BASE), ("down", _INVERSE)):
             steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
+            steps[0] = 1  # the power 0
             _powers[name] = np.cumprod(steps)
     return _powers["up"][:n], _powers["down"]
 
@@ -60,26 +60,41 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = end
 
 
+class RunHashes:
+    """Hashes of any runs of a sequence of 64-bit values, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        up, self._down = _powers_to(len(values))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up, out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if not len(starts):
+            return np.zeros(0, np.uint64)
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of runs of bytes; A-Z count as a-z."""
-    up, down = _powers_to(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return RunHashes(_BYTE[data])(starts, ends)
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words in order, bounds of each row's words among them)."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words of a block of texts, in bytes."""
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     solid = ~_SPACE[data]
-    edge = np.zeros(n + 1, bool)
+    edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     first, last = solid.copy(), solid.copy()
-    first[1:] &= ~solid[:-1] | edge[1:n]
-    last[:-1] &= ~solid[1:] | edge[1:n]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    first[1:] &= ~solid[:-1] | edge[1:-1]
+    last[:-1] &= ~solid[1:] | edge[1:-1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words in order, bounds of each row's words among them)."""
+    starts, ends = word_spans(data, bounds)
     return hash_runs(data, starts, ends), np.searchsorted(starts, bounds)
 
 
