@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,6 @@ def _describe(width: int):
 
 
 def _digest(s: np.ndarray) -> bytes:
-    from hashlib import blake2b
-
     return blake2b(s.tobytes(), digest_size=8).digest()
 
 
@@ -238,6 +237,15 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
     return found if links is None else links.union(found)
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their near-duplicate group, one row per id.
+
+    All columns stay.  Rows with a null id are left out.
+    """
+    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read_documents(spark, base_dir))

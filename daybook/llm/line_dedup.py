@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,37 +221,38 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     return marked.where("late OR struct(doc_id, place) > first").select("doc_id", "place")
 
 
-def _drop(copies: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            for text, places in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lines, gone = text.split("\n"), set(places or ())
-                if sum(len(lines[k]) for k in gone) > copies * len(text):
-                    gone = set()
-                texts.append("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text)
-                removed.append(sorted(gone))
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "text", "removed"])
-
-    return run
+def without_lines(text: str, places: list[int] | None, copies: float) -> tuple[str, list[int]]:
+    """A text without the lines at some places, and the places removed; see ``copies`` below."""
+    lines, gone = text.split("\n"), sorted(places if places is not None else ())
+    if not gone or sum(len(lines[k]) for k in gone) > copies * len(text):
+        return text, []
+    kept = set(gone)
+    return "\n".join(x for k, x in enumerate(lines) if k not in kept), gone
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, copies: float = 1.0) -> DataFrame:
-    """One row per document: doc_id, text without repeated lines, and the places of the removed lines.
+    """``docs`` with the repeated lines taken out of ``text``, plus ``removed``, their places from 0.
 
     Lines of fewer than ``LINE_CHARACTERS`` characters stay.  A document with more
     than the share ``copies`` of its characters in repeated lines is left whole, for
     a later step that compares documents; by default there is none.  A null text
-    counts as empty.  Of rows that share an id, each loses the places that any of
-    them repeats.  Other columns are ignored.
+    stays null.  Rows with a null id keep their text, and of rows that share an id,
+    each loses the places that any of them repeats.  Other columns stay as they are,
+    but for one named ``removed``, which is replaced.
     """
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    gone = repeated_lines(texts, edits).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
-        _drop(copies), "doc_id long, text string, removed array<int>"
-    )
+    gone = repeated_lines(texts_of(docs).where("doc_id IS NOT NULL"), edits).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+
+    @F.pandas_udf("text string, removed array<int>")
+    def drop(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        rows = [(t, []) if t is None else without_lines(t, p, copies) for t, p in zip(texts, places)]
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    joined = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left")
+    names = [c for c in docs.columns if c != "removed"]
+    cut = joined.select(F.struct(*(docs[f"`{c}`"] for c in names)).alias("row"), drop(docs["text"], gone["places"]).alias("cut"))
+    return cut.select(*(F.col("cut.text") if c == "text" else F.col(f"row.`{c}`") for c in names), "cut.removed")
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ``documents`` table without repeated lines."""
-    return remove_repeated_lines(read_documents(spark, base_dir))
+    return remove_repeated_lines(read_documents(spark, base_dir).select("doc_id", "text"))

@@ -74,38 +74,39 @@ def _repeated_words(words: Column) -> Column:
     return _let(words, of)
 
 
-def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its measurements and ``failures``, a bit per failed rule.
-
-    Words are runs of characters other than white space.  A null text counts as
-    empty; repeated rows give repeated results; other columns are ignored.
-    """
+def _assess(rows: DataFrame, *keep: str) -> DataFrame:
+    """The kept columns of ``rows`` with the measurements of ``text`` and the failure bits."""
     text = F.col("text")
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    measured = (
-        texts_of(docs, id_col, text_col)
-        .select(
-            "doc_id",
-            _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("again"))).alias("words"),
-            _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("own"))).alias("lines"),
-            F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).alias("word_chars"),
-            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
-        )
-        .select(
-            "doc_id",
-            F.col("words.n").cast("long").alias("n_words"),
-            F.col("word_chars").cast("long"),
-            F.col("n_symbols").cast("long"),
-            F.col("lines.n").cast("long").alias("n_lines"),
-            (F.col("lines.n") - F.col("lines.own")).cast("long").alias("n_dup_lines"),
-            F.col("words.again").cast("long").alias("n_repeat_words"),
-        )
+    measured = rows.select(
+        *keep,
+        _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("again"))).alias("words"),
+        _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("own"))).alias("lines"),
+        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).alias("word_chars"),
+        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
+    ).select(
+        *keep,
+        F.col("words.n").cast("long").alias("n_words"),
+        F.col("word_chars").cast("long"),
+        F.col("n_symbols").cast("long"),
+        F.col("lines.n").cast("long").alias("n_lines"),
+        (F.col("lines.n") - F.col("lines.own")).cast("long").alias("n_dup_lines"),
+        F.col("words.again").cast("long").alias("n_repeat_words"),
     )
     bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, rule in enumerate(RULES.values())]
     return measured.withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
+def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its measurements and ``failures``, a bit per failed rule.
+
+    Words are runs of characters other than white space.  A null text counts as
+    empty; repeated rows give repeated results; other columns are ignored.
+    """
+    return _assess(texts_of(docs, id_col, text_col), "doc_id")
+
+
 def kept_by(policy: str) -> Column:
     """Whether a ledger row passes a policy."""
     return F.col("failures").bitwiseAND(F.lit(mask_of(policy)).cast("long")) == 0
@@ -133,9 +134,12 @@ def ablation(rows: DataFrame, policy: str = CURRENT) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
-    """The rows of ``docs`` that pass a policy, with all their columns; rows keep their order of columns."""
-    marked = ledger(docs.select("doc_id", "text").where("doc_id IS NOT NULL")).where(kept_by(policy))
-    return docs.join(marked.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that pass a policy and the base rules, with all their columns.
+
+    A null text counts as empty, so its row goes.
+    """
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), F.coalesce(docs["text"], F.lit("")).alias("text"))
+    return _assess(rows, "row").where(kept_by("base") & kept_by(policy)).select("row.*")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
