@@ -38,6 +38,7 @@ MOST_MATCHES = 8  # longest prefix extension that is considered
 VERIFY_COST = 20.0  # one verification costs about as much as this many index entries
 BROADCAST_IDS = 1_000_000  # up to here the ids of candidates are broadcast (16 MB)
 PIVOT_ROUNDS = 6
+FEW_LINKS = 0.001  # links per index entry at which pivots no longer pay
 
 
 def _as_long(x: np.ndarray) -> pa.Array:
@@ -91,7 +92,7 @@ def _prefixes(width: int, percent: int, sketch):
         counts = sketch.value
         usual = np.median(counts)  # what unrelated shingles add to a counter
         for batch in batches:
-            shingles, classes, matches, lengths = [], [], [], []
+            shingles, classes, matches, lengths, sizes, inner = [], [], [], [], [], []
             for s in shingle_sets(batch.column(0), width):
                 if not len(s):
                     continue
@@ -101,15 +102,19 @@ def _prefixes(width: int, percent: int, sketch):
                 classes.append(int.from_bytes(_digest(s), "little", signed=True))
                 matches.append(best)
                 lengths.append(len(prefix))
+                sizes.append(len(s))
+                # Towards sets as large or larger, a shorter prefix does.
+                inner.append(np.arange(len(prefix)) < len(s) - -(-2 * percent * len(s) // (100 + percent)) + best)
             if shingles:
                 yield pa.record_batch(
                     [
                         _as_long(np.concatenate(shingles)),
                         pa.array(np.repeat(np.array(classes, np.int64), lengths)),
                         pa.array(np.repeat(np.array(matches, np.int32), lengths)),
-                        pa.array(np.repeat(np.array(lengths, np.int32), lengths)),
+                        pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                        pa.array(np.concatenate(inner)),
                     ],
-                    ["shingle", "class", "matches", "length"],
+                    ["shingle", "class", "matches", "size", "inner"],
                 )
 
     return run
@@ -154,7 +159,7 @@ def near_duplicates(
     sketch = spark.sparkContext.broadcast(counts.treeReduce(np.add) if not counts.isEmpty() else np.zeros(SLOTS, np.int64))
 
     entries = texts.select("text").mapInArrow(
-        _prefixes(width, percent, sketch), "shingle long, class long, matches int, length int"
+        _prefixes(width, percent, sketch), "shingle long, class long, matches int, size int, inner boolean"
     )
     shared = entries.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     index = settled(entries.join(shared.select("shingle"), "shingle", "left_semi").distinct())
@@ -185,56 +190,66 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         rows = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
         return settled(rows.mapInArrow(_compare(width, percent), "a long, b long"))
 
+    overlap = F.ceil(F.col("size") * percent / 100)
+    rest = overlap - F.col("matches")  # shingles behind the prefix
     # A class with few prefix shingles of its own is close to many others.
-    own = index.groupBy("class").agg((F.max("length") - F.count("*")).alias("own"))
-    index = settled(index.join(own, "class"))
-    links, done = None, None
-    groups = index.select("class", F.col("class").alias("group")).distinct()
-    for _ in range(PIVOT_ROUNDS):
+    own = index.groupBy("class").agg(F.max(F.col("size") - rest).alias("length"), F.count("*").alias("shared"))
+    own = own.select("class", (F.col("length") - F.col("shared")).alias("own"))
+    index = settled(index.join(own, "class").withColumn("rest", rest))
+
+    held = settled(index.groupBy("class", "size", "rest").agg(F.collect_list("shingle").alias("held")))
+
+    def candidates(pairs: DataFrame) -> DataFrame:
+        """Pairs that share as many prefix shingles as both sizes ask for.
+
+        Besides the shared ones, only shingles behind the shorter reaching prefix can be common.
+        """
+        pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.least("matches_a", "matches_b")).alias("need"))
+        pairs = pairs.where("n >= need").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        a, b = (held.select(*(F.col(c).alias(f"{c}_{x}") for c in held.columns)).withColumnRenamed(f"class_{x}", x) for x in "ab")
+        common = F.size(F.array_intersect("held_a", "held_b"))
+        need = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+        return pairs.join(a, "a").join(b, "b").where(common + F.greatest("rest_a", "rest_b") >= need).select("a", "b")
+
+    def side(name: str, *more: str) -> list:
+        return [F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("matches", "size")), *more]
+
+    similar_size = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    not_larger = f"size_b <= size_a AND 100 * size_b >= {percent} * size_a"
+
+    def undecided(groups: DataFrame) -> DataFrame:
+        """Index entries of shingles that classes of several groups hold."""
         placed = index.join(groups, "class")
         mixed = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        open_ = settled(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-        size = open_.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-        cross = size.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n"))
-        if (cross.agg(F.sum("n")).first()[0] or 0) <= 4 * open_.count():
-            break
+        return settled(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+
+    links, done = None, None
+    open_ = undecided(index.select("class", F.col("class").alias("group")).distinct())
+    for _ in range(PIVOT_ROUNDS):
         fresh = open_ if done is None else open_.join(done, "class", "left_anti")
-        pivot = fresh.groupBy("shingle").agg(F.min(F.struct("own", "class", "group", "matches")).alias("p"))
-        pairs = (
-            open_.join(pivot, "shingle")
-            .where("group <> p.group")
-            .groupBy(F.col("class").alias("a"), F.col("p.class").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("matches", "p.matches")).alias("need"))
-            .where("n >= need")
+        pivot = fresh.groupBy("shingle").agg(F.min(F.struct("own", "class", "group", "matches", "size")).alias("p"))
+        pivot = settled(pivot.select("shingle", *(F.col(f"p.{c}") for c in ("class", "group", "matches", "size"))))
+        met = open_.select("shingle", *side("a", F.col("group").alias("group_a"))).join(
+            pivot.select("shingle", *side("b", F.col("group").alias("group_b"))), "shingle"
         )
-        found = verified(pairs)
+        found = verified(candidates(met.where("group_a <> group_b").where(similar_size)))
         links = found if links is None else links.union(found)
-        used = pivot.select(F.col("p.class").alias("class")).distinct()
+        used = pivot.select("class").distinct()
         done = settled(used if done is None else done.union(used).distinct())
         nodes = connected_components(links).select(F.col("node").alias("class"), "component")
-        groups = settled(
+        open_ = undecided(
             index.select("class").distinct().join(nodes, "class", "left").select("class", F.coalesce("component", "class").alias("group"))
         )
-    else:
-        placed = index.join(groups, "class")
-        mixed = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        open_ = settled(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+        if found.count() <= FEW_LINKS * open_.count():
+            break
 
     # Every pair of classes in two components: via the components of each shingle, so that
     # members of one component never meet.
-    there = open_.select("shingle", F.col("group").alias("other")).distinct()
-    left = open_.join(there, "shingle").where("group < other")
-    right = open_.select(
-        "shingle", F.col("group").alias("other"), F.col("class").alias("b"), F.col("matches").alias("matches_b")
-    )
-    pairs = (
-        left.join(right, ["shingle", "other"])
-        .groupBy(F.col("class").alias("a"), "b")
-        .agg(F.count("*").alias("n"), F.min(F.least("matches", "matches_b")).alias("need"))
-        .where("n >= need")
-    )
-    found = verified(pairs)
-    return found if links is None else links.union(found)
+    right = open_.where("inner").select("shingle", F.col("group").alias("other"), *side("b"))
+    there = right.select("shingle", "other").distinct()
+    left = open_.join(there, "shingle").where("group <> other").select("shingle", "other", *side("a"))
+    found = verified(candidates(left.join(right, ["shingle", "other"]).where(not_larger)))
+    return links.union(found)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
