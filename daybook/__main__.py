@@ -1,7 +1,7 @@
 """Command line: run a job over a data folder.
 
     python -m daybook list
-    python -m daybook report --data DIR --as-of 2024-03-04 [--reports feed_report app_report]
+    python -m daybook [--local [CORES]] report --data DIR --as-of 2024-03-04 [--reports feed_report app_report]
     python -m daybook run feed_kpis --data DIR [--as-of 2024-03-04] [--show 20] [--out PATH]
     python -m daybook stream feed_daily --landing DIR --out DIR --checkpoint DIR [--once]
 
@@ -44,9 +44,7 @@ def start_stream(spark, args):
         kind = "feed" if args.job == "feed_ingest" else "messenger"
         queries = ingest.start_ingest(spark, kind, args.landing, f"{args.out}/valid",
                                       f"{args.out}/quarantine", args.checkpoint, once)
-        if once:
-            queries[1].awaitTermination()
-        return queries[0]
+        return queries
     if args.job in ("feed_daily", "message_daily"):
         kind = "feed" if args.job == "feed_daily" else "messenger"
         return daily.start_daily_metrics(spark, kind, args.landing, args.out, args.checkpoint, once)
@@ -60,8 +58,22 @@ def start_stream(spark, args):
     return hourly.start_hourly_views(spark, args.landing, args.out, args.checkpoint, available_now=once)
 
 
+def watch(spark, queries: list) -> None:
+    """Wait until all queries have ended; if one fails, stop the others and raise its error."""
+    while running := [q for q in queries if q.isActive]:
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
+        if any(q.exception() for q in queries):
+            for q in running:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="daybook")
+    parser.add_argument("--local", nargs="?", const="*", metavar="CORES", help="run on this machine instead of the submitted master")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     rep = sub.add_parser("report", help="build and publish the daily reports for a run date")
@@ -88,16 +100,16 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
 
-    from daybook.session import local_session
+    from daybook.session import command_session
 
-    spark = local_session()
+    spark = command_session(args.local)
     try:
         if args.command == "stream":
-            query = start_stream(spark, args)
-            query.awaitTermination()
+            started = start_stream(spark, args)
+            watch(spark, list(started) if isinstance(started, (list, tuple)) else [started])
             return 0
         if args.command == "report":
-            out = jobs.daily_report_entry(spark, args.data, as_of=args.as_of, reports_wanted=args.reports)
+            out = jobs.daily_report_entry(spark, args.data, as_of=args.as_of, reports=args.reports)
             out.select("as_of", "bundle", "seq", "kind").orderBy("bundle", "seq").show(truncate=False)
             return 0
         fn = catalogue()[args.job]

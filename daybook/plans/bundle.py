@@ -25,6 +25,7 @@ from daybook.session import work_dir
 FEED_BUNDLE = "feed_report"
 APP_BUNDLE = "app_report"
 BUNDLES = (FEED_BUNDLE, APP_BUNDLE)
+FEED_KPI_COLUMNS = ["dau", "views", "likes", "ctr"]
 
 
 def _json(entries: str) -> Column:
@@ -37,9 +38,11 @@ def _json(entries: str) -> Column:
 def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFrame:
     """One row per run date: the newest-first days of every table the bundles need."""
     out = tables.runs.select("as_of").distinct()
-    parts = [(tables.feed_days, [*FEED_REPORT_COLUMNS[1:], "in_report"], "all_feed_days")]
+    # The feed bundle alone needs the KPIs of the window, not the feed's whole history.
+    parts = [(tables.kpis, FEED_KPI_COLUMNS, "kpi_days")]
     if APP_BUNDLE in bundles:
-        parts += [
+        parts = [
+            (tables.feed_days, [*FEED_REPORT_COLUMNS[1:], "in_report"], "kpi_days"),
             (tables.messages, MESSAGE_REPORT_COLUMNS[1:], "msg_days"),
             (tables.cross, ["active_users"], "cross_days"),
         ]
@@ -47,10 +50,9 @@ def gathered(tables: ReportTables, bundles: tuple[str, ...] = BUNDLES) -> DataFr
         out = out.join(
             newest_first(daily, columns, ["as_of"]).withColumnRenamed("days", name), "as_of", "left"
         )
-    # The morning KPIs cover every feed day; the feed report only its kept days.
-    out = out.withColumn("kpi_days", F.col("all_feed_days")).withColumn(
-        "feed_days", F.filter("all_feed_days", lambda d: d["in_report"])
-    )
+    if APP_BUNDLE in bundles:
+        # The morning KPIs cover every feed day; the feed report only its kept days.
+        out = out.withColumn("feed_days", F.filter("kpi_days", lambda d: d["in_report"]))
     for days in ("kpi_days", "feed_days", "msg_days"):
         if days in out.columns:
             out = texts.with_ends(out, days)

@@ -63,10 +63,13 @@ def feed_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _store_by_date(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` partitioned by date, replacing only its dates; return the stored rows."""
-    columns = df.columns
-    publish.write_partitions(df.select(*[c for c in columns if c != "date"], "date"), table_dir, ["date"])
-    return spark.read.schema(df.schema).parquet(table_dir).select(*columns)
+    """Write ``df`` by date as the table's next snapshot, so nothing of an earlier log stays; return it.
+
+    Rows are rebalanced by date first, so each date gets a few files, not one per task.
+    """
+    target = storage.next_snapshot(spark, table_dir)
+    df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(target)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def feed_user_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,7 +418,7 @@ def app_report_run(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def daily_report_entry(
-    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, reports_wanted=bundle.BUNDLES
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, reports=bundle.BUNDLES
 ) -> DataFrame:
     """What the scheduler calls each morning: build and publish the named reports.
 
@@ -425,7 +428,7 @@ def daily_report_entry(
     if as_of is None:
         raise ValueError("as_of is required")
     day = as_date(as_of)
-    names = tuple(reports_wanted)
+    names = tuple(reports)
     unknown = sorted(set(names) - set(bundle.BUNDLES))
     if unknown or not names:
         raise ValueError(f"unknown report names: {unknown or names}")
@@ -484,8 +487,9 @@ def run_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     raw = read_feed(spark, base_dir) if kind == "feed" else read_messages(spark, base_dir)
-    valid_dir = dataset_dir(spark, base_dir, f"{kind}_loaded")
-    quarantine_dir = dataset_dir(spark, base_dir, f"{kind}_quarantine")
+    # Each load is a snapshot of its own: rows that left the log, or failed since, don't linger.
+    valid_dir = storage.next_snapshot(spark, dataset_dir(spark, base_dir, f"{kind}_loaded"))
+    quarantine_dir = storage.next_snapshot(spark, dataset_dir(spark, base_dir, f"{kind}_quarantine"))
     ingest.load(raw, kind, valid_dir, quarantine_dir)
     return ingest.read_loaded(spark, kind, valid_dir)
 

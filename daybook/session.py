@@ -1,4 +1,4 @@
-"""Session helpers: a local session for the command line and the shared work folder."""
+"""Session helpers: the session of the command line and the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,20 +7,24 @@ import os
 
 from pyspark.sql import SparkSession
 
+LAYOUT = 1  # of the stored tables; raise it when a stored table changes its columns or folders
 
-def local_session(cores: str = "*", app_name: str = "daybook") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, adaptive execution)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.shuffle.partitions", "8")
-        .getOrCreate()
-    )
+
+def command_session(local: str | None = None, app_name: str = "daybook") -> SparkSession:
+    """The session of the command line, as submitted: its master and settings are kept.
+
+    ``local`` asks for a session on this machine with that many cores ("*": all).
+    On a cluster, jobs store tables for later sessions, so a missing
+    ``spark.checkpoint.dir`` is an error there.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    if local is not None:
+        builder = builder.master(f"local[{local}]").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    conf = spark.sparkContext.getConf()
+    if not spark.sparkContext.master.startswith("local") and not conf.get("spark.checkpoint.dir", None):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return spark
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -48,10 +52,10 @@ def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder under the work folder that belongs to one input folder.
 
     Output of jobs over different inputs never mixes, and a rerun over the same
-    input finds its earlier output in the same place.  The package version is
-    part of the path, so a release that changes a stored layout starts afresh.
+    input finds its earlier output in the same place.  ``LAYOUT`` is part of
+    the path, so stored tables are found again until their layout changes.  A local
+    folder may be given relative to the working directory; a URI counts as it is.
     """
-    from daybook import __version__
-
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return "/".join([work_dir(spark), "daybook", f"v{__version__}", tag, *parts])
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
+    return "/".join([work_dir(spark), "daybook", f"layout{LAYOUT}", tag, *parts])

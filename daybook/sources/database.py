@@ -35,6 +35,7 @@ def read_jdbc_log(
         .option("upperBound", upper_bound)
         .option("numPartitions", str(num_partitions))
         .option("fetchsize", "10000")
+        .option("preferTimestampNTZ", "true")
     )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -12,20 +12,18 @@ from daybook.plans.publish import write_partitions
 
 
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files landing in ``landing_dir`` (Parquet, any sub-folders) as a stream.
 
-    Files are taken oldest first, ``files_per_batch`` at a time, so each
-    micro-batch holds what arrived next.  Only the declared columns are kept.
+    A micro-batch takes all files that have landed, oldest first, so a job never
+    falls behind; ``files_per_batch`` sets a limit, for instance to spread a long
+    backlog over several batches.  Only the declared columns are kept.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-        .select(*schema.fieldNames())
-    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(landing_dir).select(*schema.fieldNames())
 
 
 def run_available(queries: list[StreamingQuery]) -> None:

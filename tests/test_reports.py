@@ -102,7 +102,7 @@ def test_publish_replaces_and_keeps_other_dates(spark, base):
 
 def test_entry_checks_names_before_reading(spark):
     with pytest.raises(ValueError):
-        jobs.daily_report_entry(spark, "/nonexistent/folder", as_of="2024-03-04", reports_wanted=["weekly"])
+        jobs.daily_report_entry(spark, "/nonexistent/folder", as_of="2024-03-04", reports=["weekly"])
     with pytest.raises(ValueError):
         jobs.daily_report_entry(spark, "/nonexistent/folder", as_of=None)
 
@@ -144,8 +144,8 @@ def test_stored_first_touch_gives_the_same_report(spark, base):
 
 
 def test_entry_with_one_report_publishes_only_it(spark, base):
-    first = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports_wanted=["feed_report"]).collect()
-    again = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports_wanted=["feed_report"]).collect()
+    first = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports=["feed_report"]).collect()
+    again = jobs.daily_report_entry(spark, base, as_of="2024-03-05", reports=["feed_report"]).collect()
     assert sorted((r["bundle"], r["seq"]) for r in first) == [("feed_report", 1), ("feed_report", 2)]
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert all(r["payload"] is not None for r in first)
