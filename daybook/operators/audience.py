@@ -235,3 +235,45 @@ def monthly_active_users(feed: DataFrame, msgs: DataFrame, as_of) -> DataFrame:
         F.col("app").alias("app_mau"),
         ratio("feed_day", "feed").alias("feed_stickiness"),
     )
+
+
+def weekly_audience_flow(feed: DataFrame, msgs: DataFrame) -> DataFrame:
+    """Per week from Monday: active, new, retained, returned and lost users of the app.
+
+    One grouping per user gathers the weeks with activity, at most one entry per
+    calendar week however many events there are.  A user who is missing in the week
+    after an active one counts as lost in that next week.
+    """
+    monday = F.date_sub(F.next_day(day_of("time"), "Mon"), 7)
+    both = feed.select("user_id", monday.alias("week")).unionByName(msgs.select("user_id", monday.alias("week")))
+    per_user = both.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
+    active = per_user.select("weeks", F.posexplode("weeks").alias("n", "week")).select(
+        "week", F.get("weeks", F.col("n") - 1).alias("before"), F.get("weeks", F.col("n") + 1).alias("after")
+    )
+    following = F.date_add("week", 7)
+    entries = active.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("week").alias("week_start"),
+                    F.when(F.col("before").isNull(), "new")
+                    .when(F.col("before") == F.date_sub("week", 7), "retained")
+                    .otherwise("returned")
+                    .alias("kind"),
+                ),
+                F.struct(
+                    following.alias("week_start"),
+                    F.when(F.col("after") == following, "stays").otherwise("lost").alias("kind"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    kinds = ("new", "retained", "returned", "lost")
+    return (
+        entries.groupBy("week_start")
+        .agg(
+            F.count_if(F.col("kind").isin(*kinds[:3])).alias("active_users"),
+            *(F.count_if(F.col("kind") == k).alias(f"{k}_users") for k in kinds),
+        )
+        .where("active_users > 0")
+    )

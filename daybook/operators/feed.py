@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import dated_rows, window_rows
+from daybook.functions.dates import REPORT_DAYS, dated_rows, window_rows
 from daybook.functions.numeric import ratio
 from daybook.functions.text import clean_city
 
@@ -203,10 +203,10 @@ def top_posts_daily(feed: DataFrame, as_of, k: int = 10) -> DataFrame:
     )
 
 
-def hourly_feed_activity(feed: DataFrame, as_of) -> DataFrame:
+def hourly_feed_activity(feed: DataFrame, as_of, days: int = REPORT_DAYS) -> DataFrame:
     """Users, views and likes per (date, hour of day) in the window."""
     per_user = (
-        window_rows(feed, as_of)
+        window_rows(feed, as_of, days)
         .withColumn("hour", F.hour("time"))
         .groupBy("date", "hour", "user_id")
         .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, dated_rows, ntz, window_bounds, window_rows
+from daybook.functions.dates import REPORT_DAYS, as_date, dated_rows, ntz, window_bounds, window_rows
 from daybook.functions.numeric import ratio
 from daybook.operators.feed import ANDROID, IOS
 
@@ -77,10 +77,10 @@ def message_user_days(msgs: DataFrame) -> DataFrame:
     )
 
 
-def hourly_message_activity(msgs: DataFrame, as_of) -> DataFrame:
+def hourly_message_activity(msgs: DataFrame, as_of, days: int = REPORT_DAYS) -> DataFrame:
     """Senders and messages per (date, hour of day) in the window."""
     per_sender = (
-        senders(window_rows(msgs, as_of))
+        senders(window_rows(msgs, as_of, days))
         .withColumn("hour", F.hour("time"))
         .groupBy("date", "hour", "user_id")
         .agg(F.count(F.lit(1)).alias("messages"))

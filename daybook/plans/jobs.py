@@ -2,7 +2,7 @@
 
 Every function takes the session and the folder holding the input tables
 (``feed_actions.parquet``, ``message_actions.parquet``,
-``first_touch_archive.parquet``, ``report_runs.parquet``) plus its own
+``first_touch_archive.parquet``, ``report_runs.parquet``, ``report_deliveries.parquet``) plus its own
 parameters.  Jobs that keep state or publish write below the session's shared
 work folder (``spark.checkpoint.dir``), in a sub-folder that belongs to the
 input folder.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date, dated_rows
-from daybook.operators import acquisition, approx, audience, growth, quality, runs
+from daybook.operators import acquisition, anomalies, approx, audience, corrections, deliveries, growth, quality, runs, sessions
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
 from daybook.plans import bundle, ingest, publish, reports, series, storage, texts, upsert
@@ -24,6 +24,7 @@ from daybook.sources import (
     read_feed,
     read_first_touch_archive,
     read_messages,
+    read_report_deliveries,
     read_report_runs,
 )
 
@@ -238,6 +239,23 @@ def monthly_active_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     return audience.monthly_active_users(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
 
 
+def weekly_audience_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each week's app users split into new, retained and returned, and those lost since the week before."""
+    return audience.weekly_audience_flow(read_feed(spark, base_dir), read_messages(spark, base_dir))
+
+
+def app_sessions_daily(spark: SparkSession, base_dir: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
+    """Visits to the app per day: number, users, events, use of both services and mean length."""
+    return sessions.app_sessions_daily(read_feed(spark, base_dir), read_messages(spark, base_dir), gap_minutes)
+
+
+def hourly_anomalies(
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, width: float = anomalies.WIDTH
+) -> DataFrame:
+    """Hours of the last complete day whose activity left its usual range for that hour."""
+    return anomalies.hourly_anomalies(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of, width)
+
+
 # ---------------------------------------------------------------------- approx
 
 
@@ -436,15 +454,20 @@ def daily_report_entry(
     return _publish_date(spark, base_dir, day, wanted)
 
 
-def _publish_requests(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+def _requested_parts(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """The bundle rows of distinct (report, as_of) pairs, built in one pass over the logs."""
     feed = read_feed(spark, base_dir)
     msgs = read_messages(spark, base_dir)
-    requests = requests.select("report", "as_of").distinct()
     # Two dates from the (small) run list bound the scans to the covered days.
     bounds = requests.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
     span = None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
     tables = ReportTables.for_runs(feed, msgs, requests, span)
-    rows = bundle.requested_rows(bundle.gathered_once(tables), requests)
+    return bundle.requested_rows(bundle.gathered_once(tables), requests)
+
+
+def _publish_requests(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    requests = requests.select("report", "as_of").distinct()
+    rows = _requested_parts(spark, base_dir, requests)
     table_dir = report_table_dir(spark, base_dir)
     publish.publish(rows, table_dir)
     keys = requests.select(F.col("report").alias("bundle"), "as_of")
@@ -482,6 +505,39 @@ def run_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.run_status_board(read_report_runs(spark, base_dir))
 
 
+def report_delivery_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report parts the chat has received: when first, and how many times."""
+    return deliveries.delivered_parts(read_report_deliveries(spark, base_dir))
+
+
+def _sent_parts_dir(spark: SparkSession, base_dir: str) -> str:
+    return dataset_dir(spark, base_dir, "sent_parts")
+
+
+def mark_sent(spark: SparkSession, base_dir: str, parts: DataFrame) -> None:
+    """Record report parts (as_of, bundle, seq) as sent, so that ``report_resend`` leaves them out."""
+    parts.select(*deliveries.PART).write.mode("append").parquet(_sent_parts_dir(spark, base_dir))
+
+
+def report_resend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parts of the requested reports that the chat has not received yet.
+
+    A part counts as received when the delivery table has it as sent or the sender
+    marked it with ``mark_sent``.  Published reports are not touched.
+    """
+    requests = read_report_runs(spark, base_dir).select("report", "as_of").distinct()
+    delivered = report_delivery_log(spark, base_dir).select(*deliveries.PART)
+    marked = _sent_parts_dir(spark, base_dir)
+    if storage.committed(spark, marked):
+        delivered = delivered.union(spark.read.parquet(marked).select(*deliveries.PART))
+    return deliveries.undelivered_parts(_requested_parts(spark, base_dir, requests), delivered)
+
+
+def report_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures of past morning reports that late rows have changed: the value then and now."""
+    return corrections.report_corrections(read_feed(spark, base_dir), read_messages(spark, base_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 

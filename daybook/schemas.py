@@ -44,6 +44,16 @@ REPORT_RUNS = T.StructType(
     ]
 )
 
+REPORT_DELIVERIES = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("bundle", T.StringType()),
+        T.StructField("seq", T.IntegerType()),
+        T.StructField("attempted_at", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 REPORT_BUNDLE = T.StructType(
     [
         T.StructField("as_of", T.DateType()),
@@ -61,3 +71,4 @@ FEED_TABLE = "feed_actions"
 MESSAGE_TABLE = "message_actions"
 FIRST_TOUCH_TABLE = "first_touch_archive"
 REPORT_RUNS_TABLE = "report_runs"
+REPORT_DELIVERIES_TABLE = "report_deliveries"

@@ -5,6 +5,7 @@ from daybook.sources.logs import (
     read_feed,
     read_first_touch_archive,
     read_messages,
+    read_report_deliveries,
     read_report_runs,
     read_table,
     table_path,
@@ -15,6 +16,7 @@ __all__ = [
     "read_feed",
     "read_first_touch_archive",
     "read_messages",
+    "read_report_deliveries",
     "read_report_runs",
     "read_table",
     "table_path",

@@ -57,3 +57,7 @@ def read_first_touch_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, schemas.REPORT_RUNS_TABLE), schemas.REPORT_RUNS)
+
+
+def read_report_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, table_path(base_dir, schemas.REPORT_DELIVERIES_TABLE), schemas.REPORT_DELIVERIES)
