@@ -13,7 +13,9 @@ distinct word shingles.  The join finds every component of linked documents:
    per shingle (a pivot), a number of pairs that grows with the rows, not with
    their square.  What is linked so far forms components.
 4. Then every candidate pair that lies in two components is compared, so no
-   component is missed, whatever the pivots found.
+   component is missed, whatever the pivots found.  Such pairs meet in their rarest
+   shingles only (the prefix for ``m = 1``), which a passage common to many
+   documents seldom reaches; the shared ones of the whole prefixes are counted after.
 """
 
 from __future__ import annotations
@@ -92,7 +94,7 @@ def _prefixes(width: int, percent: int, sketch):
         counts = sketch.value
         usual = np.median(counts)  # what unrelated shingles add to a counter
         for batch in batches:
-            shingles, classes, matches, lengths, sizes, inner = [], [], [], [], [], []
+            shingles, classes, matches, lengths, sizes, lead, inner = [], [], [], [], [], [], []
             for s in shingle_sets(batch.column(0), width):
                 if not len(s):
                     continue
@@ -103,8 +105,11 @@ def _prefixes(width: int, percent: int, sketch):
                 matches.append(best)
                 lengths.append(len(prefix))
                 sizes.append(len(s))
-                # Towards sets as large or larger, a shorter prefix does.
-                inner.append(np.arange(len(prefix)) < len(s) - -(-2 * percent * len(s) // (100 + percent)) + best)
+                # The rarest shingle that two linked sets share is among these of both; towards
+                # sets as large or larger, fewer do.
+                place = np.arange(len(prefix))
+                lead.append(place <= len(s) - -(-percent * len(s) // 100))
+                inner.append(place <= len(s) - -(-2 * percent * len(s) // (100 + percent)))
             if shingles:
                 yield pa.record_batch(
                     [
@@ -112,9 +117,10 @@ def _prefixes(width: int, percent: int, sketch):
                         pa.array(np.repeat(np.array(classes, np.int64), lengths)),
                         pa.array(np.repeat(np.array(matches, np.int32), lengths)),
                         pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                        pa.array(np.concatenate(lead)),
                         pa.array(np.concatenate(inner)),
                     ],
-                    ["shingle", "class", "matches", "size", "inner"],
+                    ["shingle", "class", "matches", "size", "lead", "inner"],
                 )
 
     return run
@@ -159,7 +165,7 @@ def near_duplicates(
     sketch = spark.sparkContext.broadcast(counts.treeReduce(np.add) if not counts.isEmpty() else np.zeros(SLOTS, np.int64))
 
     entries = texts.select("text").mapInArrow(
-        _prefixes(width, percent, sketch), "shingle long, class long, matches int, size int, inner boolean"
+        _prefixes(width, percent, sketch), "shingle long, class long, matches int, size int, lead boolean, inner boolean"
     )
     shared = entries.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     index = settled(entries.join(shared.select("shingle"), "shingle", "left_semi").distinct())
@@ -197,19 +203,19 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
     own = own.select("class", (F.col("length") - F.col("shared")).alias("own"))
     index = settled(index.join(own, "class").withColumn("rest", rest))
 
-    held = settled(index.groupBy("class", "size", "rest").agg(F.collect_list("shingle").alias("held")))
+    held = settled(index.groupBy("class", "size", "matches", "rest").agg(F.collect_list("shingle").alias("held")))
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs that share as many prefix shingles as both sizes ask for.
 
         Besides the shared ones, only shingles behind the shorter reaching prefix can be common.
         """
-        pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.least("matches_a", "matches_b")).alias("need"))
-        pairs = pairs.where("n >= need").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         a, b = (held.select(*(F.col(c).alias(f"{c}_{x}") for c in held.columns)).withColumnRenamed(f"class_{x}", x) for x in "ab")
         common = F.size(F.array_intersect("held_a", "held_b"))
         need = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
-        return pairs.join(a, "a").join(b, "b").where(common + F.greatest("rest_a", "rest_b") >= need).select("a", "b")
+        enough = (common >= F.least("matches_a", "matches_b")) & (common + F.greatest("rest_a", "rest_b") >= need)
+        return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
 
     def side(name: str, *more: str) -> list:
         return [F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("matches", "size")), *more]
@@ -232,7 +238,9 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         met = open_.select("shingle", *side("a", F.col("group").alias("group_a"))).join(
             pivot.select("shingle", *side("b", F.col("group").alias("group_b"))), "shingle"
         )
-        found = verified(candidates(met.where("group_a <> group_b").where(similar_size)))
+        met = met.where("group_a <> group_b").where(similar_size)
+        often = met.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.least("matches_a", "matches_b")).alias("need"))
+        found = verified(candidates(often.where("n >= need")))
         links = found if links is None else links.union(found)
         used = pivot.select("class").distinct()
         done = settled(used if done is None else done.union(used).distinct())
@@ -247,7 +255,7 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
     # members of one component never meet.
     right = open_.where("inner").select("shingle", F.col("group").alias("other"), *side("b"))
     there = right.select("shingle", "other").distinct()
-    left = open_.join(there, "shingle").where("group <> other").select("shingle", "other", *side("a"))
+    left = open_.where("lead").join(there, "shingle").where("group <> other").select("shingle", "other", *side("a"))
     found = verified(candidates(left.join(right, ["shingle", "other"]).where(not_larger)))
     return links.union(found)
 
