@@ -251,11 +251,35 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         if found.count() <= FEW_LINKS * open_.count():
             break
 
+    def too_far(met: DataFrame) -> DataFrame:
+        """Classes ``a`` and components of several classes that can't hold a link.
+
+        What a class shares with all members together bounds what it shares with one.
+        """
+        crowds = open_.groupBy(F.col("group").alias("other")).agg(
+            F.min("size").alias("least_size"), F.max("rest").alias("most_rest"), F.min("matches").alias("least_matches"),
+            (F.min("class") < F.max("class")).alias("several"),
+        )
+        held_by = open_.select("shingle", F.col("group").alias("other")).distinct()
+        own = open_.select(F.col("class").alias("a"), "shingle", "size", "rest", "matches")
+        shared = (
+            met.join(crowds.where("several"), "other")
+            .join(own, "a")
+            .join(held_by, ["shingle", "other"], "left_semi")
+            .groupBy("a", "other", "size", "rest", "matches", "least_size", "most_rest", "least_matches")
+            .agg(F.count("*").alias("n"))
+        )
+        smallest = F.greatest("least_size", F.ceil(F.col("size") * percent / 100))
+        need = F.ceil((F.col("size") + smallest) * percent / (100 + percent))
+        possible = (F.col("n") >= F.least("matches", "least_matches")) & (F.col("n") + F.greatest("rest", "most_rest") >= need)
+        return shared.where(~possible).select("a", "other")
+
     # Every pair of classes in two components: via the components of each shingle, so that
     # members of one component never meet.
     right = open_.where("inner").select("shingle", F.col("group").alias("other"), *side("b"))
     there = right.select("shingle", "other").distinct()
     left = open_.where("lead").join(there, "shingle").where("group <> other").select("shingle", "other", *side("a"))
+    left = left.join(too_far(left.select("a", "other").distinct()), ["a", "other"], "left_anti")
     found = verified(candidates(left.join(right, ["shingle", "other"]).where(not_larger)))
     return links.union(found)
 
