@@ -24,7 +24,7 @@ def catalogue() -> dict:
         name: fn
         for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and name != "report_table_dir"
+        and name not in ("report_table_dir", "mark_sent")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
     }
 
