@@ -41,6 +41,7 @@ VERIFY_COST = 20.0  # one verification costs about as much as this many index en
 BROADCAST_IDS = 1_000_000  # up to here the ids of candidates are broadcast (16 MB)
 PIVOT_ROUNDS = 6
 FEW_LINKS = 0.001  # links per index entry at which pivots no longer pay
+FEW_PAIRS = 1.0  # pairs left per index entry that are cheaper to compare than another round of pivots
 
 
 def _as_long(x: np.ndarray) -> pa.Array:
@@ -160,9 +161,9 @@ def near_duplicates(
     counts = (
         described.where("counts IS NOT NULL")
         .select("counts")
-        .rdd.map(lambda r: np.frombuffer(zlib.decompress(r[0]), np.uint32).astype(np.int64))
+        .rdd.map(lambda r: np.frombuffer(zlib.decompress(r[0]), np.uint32).astype(np.float32))
     )
-    sketch = spark.sparkContext.broadcast(counts.treeReduce(np.add) if not counts.isEmpty() else np.zeros(SLOTS, np.int64))
+    sketch = spark.sparkContext.broadcast(counts.treeReduce(np.add) if not counts.isEmpty() else np.zeros(SLOTS, np.float32))
 
     entries = texts.select("text").mapInArrow(
         _prefixes(width, percent, sketch), "shingle long, class long, matches int, size int, lead boolean, inner boolean"
@@ -229,6 +230,14 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         mixed = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
         return settled(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
 
+    def pairs_left(open_: DataFrame) -> float:
+        """How many pairs of index entries of different groups the last join would meet."""
+        sides = [F.sum(F.col(c).cast("double")).alias(c) for c in ("lead", "inner")]
+        by_group = open_.groupBy("shingle", "group").agg(*sides).withColumn("within", F.col("lead") * F.col("inner"))
+        by_shingle = by_group.groupBy("shingle").agg((F.sum("lead") * F.sum("inner") - F.sum("within")).alias("n"))
+        return by_shingle.agg(F.sum("n")).first()[0] or 0.0
+
+    entries = index.count()
     links, done = None, None
     open_ = undecided(index.select("class", F.col("class").alias("group")).distinct())
     for _ in range(PIVOT_ROUNDS):
@@ -248,7 +257,7 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         open_ = undecided(
             index.select("class").distinct().join(nodes, "class", "left").select("class", F.coalesce("component", "class").alias("group"))
         )
-        if found.count() <= FEW_LINKS * open_.count():
+        if pairs_left(open_) <= FEW_PAIRS * entries or found.count() <= FEW_LINKS * open_.count():
             break
 
     def too_far(met: DataFrame) -> DataFrame:
