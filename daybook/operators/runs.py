@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DONE = "done"
+FAILED = "failed"
 
 
 def latest_attempts(runs: DataFrame) -> DataFrame:

@@ -461,6 +461,8 @@ def _requested_parts(spark: SparkSession, base_dir: str, requests: DataFrame) ->
     # Two dates from the (small) run list bound the scans to the covered days.
     bounds = requests.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
     span = None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
+    if span is None:  # nothing requested: read no log
+        feed, msgs = feed.where(F.lit(False)), msgs.where(F.lit(False))
     tables = ReportTables.for_runs(feed, msgs, requests, span)
     return bundle.requested_rows(bundle.gathered_once(tables), requests)
 
@@ -482,21 +484,29 @@ def report_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and publish only the pairs whose latest attempt did not finish.
 
-    Each restarted pair gets a new attempt recorded in the job's attempt log,
-    partitioned by (report, as_of), so a second restart replaces the record
-    instead of adding another.
+    Each restarted pair gets a new attempt recorded in the job's attempt log, as
+    done or, when publishing raised an error, as failed.  The log is partitioned by
+    (report, as_of), so a second restart replaces the record instead of adding another.
     """
     run_list = read_report_runs(spark, base_dir)
     board = runs.run_status_board(run_list).where("needs_run")
-    out = _publish_requests(spark, base_dir, board.select("report", "as_of"))
-    attempts = board.select(
-        "report",
-        "as_of",
-        (F.col("latest_attempt") + 1).alias("attempt"),
-        F.col("latest_run_id").alias("restarts_run_id"),
-        F.lit(runs.DONE).alias("status"),
-    )
-    publish.write_partitions(attempts, dataset_dir(spark, base_dir, "restart_attempts"), ["report", "as_of"])
+
+    def record(status: str) -> None:
+        attempts = board.select(
+            "report",
+            "as_of",
+            (F.col("latest_attempt") + 1).alias("attempt"),
+            F.col("latest_run_id").alias("restarts_run_id"),
+            F.lit(status).alias("status"),
+        )
+        publish.write_partitions(attempts, dataset_dir(spark, base_dir, "restart_attempts"), ["report", "as_of"])
+
+    try:
+        out = _publish_requests(spark, base_dir, board.select("report", "as_of"))
+    except Exception:
+        record(runs.FAILED)
+        raise
+    record(runs.DONE)
     return out
 
 

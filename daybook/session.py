@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-LAYOUT = 1  # of the stored tables; raise it when a stored table changes its columns or folders
+LAYOUT = 2  # of the stored tables; raise it when a stored table changes its columns or folders
 
 
 def command_session(local: str | None = None, app_name: str = "daybook") -> SparkSession:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -63,3 +64,22 @@ def test_upsert_after_every_arrival_equals_history(spark):
     got = sorted(map(tuple, upsert.upsert_daily_metrics(spark, feed, out, "2100-01-01 00:00:00").collect()))
     want = sorted(map(tuple, feed_ops.feed_daily_history(feed).collect()))
     assert got == want
+
+
+def test_upsert_to_an_earlier_cutoff_equals_a_fresh_run(spark):
+    feed = read_feed(spark, data_dir("sf0.001"))
+    moved = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for cutoff in ["2024-03-20 00:00:00", "2024-02-20 00:00:00", "2024-03-05 00:00:00"]:
+        fresh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        got = sorted(map(tuple, upsert.upsert_daily_metrics(spark, feed, moved, cutoff).collect()))
+        want = sorted(map(tuple, upsert.upsert_daily_metrics(spark, feed, fresh, cutoff).collect()))
+        assert got == want and got
+
+
+def test_upsert_reads_changed_days_only(spark):
+    days = [dt.date(2024, 2, 3), dt.date(2024, 2, 1), dt.date(2024, 2, 2), dt.date(2024, 3, 1)]
+    rows = read_feed(spark, data_dir("sf0.001")).where(upsert.on_days(days))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(time,2024-02-01T00:00),LessThan(time,2024-02-04T00:00))" in plan
+    assert {r["d"] for r in rows.selectExpr("to_date(time) AS d").distinct().collect()} == set(days)
+    assert not read_feed(spark, data_dir("sf0.001")).where(upsert.on_days([])).count()

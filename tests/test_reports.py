@@ -162,3 +162,17 @@ def test_restart_records_one_new_attempt_per_pair(spark, base):
     for r in attempts:
         latest = board[(r["report"], r["as_of"])]
         assert r["attempt"] == latest["latest_attempt"] + 1 and r["status"] == "done"
+
+
+def test_a_failed_restart_is_recorded_as_failed(spark, base, monkeypatch):
+    from daybook.session import dataset_dir
+
+    def broken(*args):
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs.publish, "publish", broken)
+        with pytest.raises(RuntimeError, match="disk full"):
+            jobs.report_restart(spark, base)
+    attempts = spark.read.parquet(dataset_dir(spark, base, "restart_attempts"))
+    assert {r["status"] for r in attempts.select("status").distinct().collect()} == {"failed"}
