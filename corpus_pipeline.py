@@ -5,8 +5,8 @@ result in the shared work folder and reads it again, so a lost executor never co
 more than the stage at hand.
 
     quality     documents that fail the quality rules go
-    lines       lines that repeat an earlier line go; a document made mostly of such
-                lines is a copy, which the next stage judges as a whole
+    lines       lines that repeat an earlier line go; a near duplicate of one earlier
+                document stays whole, as the next stage removes it
     duplicates  one document of each group of near duplicates stays
     secrets     credentials are masked
     packing     documents are cut into sequences of 4096 tokens, next to similar ones
@@ -27,7 +27,7 @@ from daybook.llm.secret_scan import mask_secrets
 from daybook.llm.tables import read_documents
 from daybook.session import work_dir
 
-COPY_SHARE = 0.5  # share of repeated lines from which a document counts as a copy
+COPY_SHARE = 0.5  # share of lines from one earlier document from which the two are compared
 
 
 def _measured(docs: DataFrame) -> DataFrame:

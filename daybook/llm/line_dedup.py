@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.jaccard_join import PERCENT, WIDTH
 from daybook.llm.tables import read_documents, settled, texts_of
-from daybook.llm.words import BLOCK_BYTES, RunHashes, blocks, mix
+from daybook.llm.words import BLOCK_BYTES, RunHashes, blocks, mix, shingle_sets
 
 EDITS = 2
 LINE_CHARACTERS = 30  # shorter lines recur by nature and stay
@@ -174,7 +175,7 @@ def _check(edits: int):
 
 
 def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
-    """(doc_id, place) of every line that repeats an earlier one."""
+    """(doc_id, place, source) of every line that repeats an earlier one, which ``source`` holds."""
     lines = texts.mapInArrow(_list_lines, "line long, doc_id long, place int")
     first = settled(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")))
 
@@ -187,7 +188,7 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     shared = settled(entries.join(two_sided.select("key"), "key", "left_semi").groupBy("key", "line", "own").agg(F.min("doc_id").alias("doc_id")))
 
     def near(pairs: DataFrame) -> DataFrame:
-        """Of pairs of lines, the later one of each pair that is near enough."""
+        """Of pairs of lines, the later one of each pair that is near enough, and the document of the earlier one."""
         pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
         wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
         small = wanted.count() <= BROADCAST_LINES
@@ -203,7 +204,8 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
         checked = pairs.join(a, "a").join(b, "b").select("a", "b", "body_a", "body_b").mapInArrow(_check(edits), "a long, b long")
         at = first.select("line", "first")
         placed = checked.join(at.toDF("a", "first_a"), "a").join(at.toDF("b", "first_b"), "b")
-        return settled(placed.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct())
+        later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
+        return settled(placed.groupBy(later.alias("line")).agg(F.min(F.least("first_a.doc_id", "first_b.doc_id")).alias("source")))
 
     # Each key's earliest line on either side meets all others: pairs grow with the lines,
     # also where many lines are alike.  Lines found to repeat need no further look-up.
@@ -215,36 +217,87 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     late = near(shared.join(heads, "key").select(F.col("line").alias("a"), head.alias("b")))
     rest = shared.join(late, "line", "left_anti").select("key", F.col("line").alias("a"), F.col("own").alias("own_a"))
     others = shared.select("key", F.col("line").alias("b"), F.col("own").alias("own_b"))
-    late = late.union(near(rest.join(others, "key").where("own_a <> own_b").select("a", "b"))).distinct()
+    late = late.union(near(rest.join(others, "key").where("own_a <> own_b").select("a", "b"))).groupBy("line").agg(F.min("source").alias("source"))
 
-    marked = lines.join(first, "line").join(late.withColumn("late", F.lit(True)), "line", "left")
-    return marked.where("late OR struct(doc_id, place) > first").select("doc_id", "place")
+    marked = lines.join(first, "line").join(late, "line", "left")
+    return marked.where("source IS NOT NULL OR struct(doc_id, place) > first").select("doc_id", "place", F.coalesce("source", "first.doc_id").alias("source"))
 
 
-def without_lines(text: str, places: list[int] | None, copies: float) -> tuple[str, list[int]]:
-    """A text without the lines at some places, and the places removed; see ``copies`` below."""
-    lines, gone = text.split("\n"), sorted(places if places is not None else ())
-    if not gone or sum(len(lines[k]) for k in gone) > copies * len(text):
+def without_lines(text: str, places: list[int] | None) -> tuple[str, list[int]]:
+    """A text without the lines at some places, and the places removed."""
+    gone = sorted(places if places is not None else ())
+    if not gone:
         return text, []
-    kept = set(gone)
-    return "\n".join(x for k, x in enumerate(lines) if k not in kept), gone
+    left = set(gone)
+    return "\n".join(x for k, x in enumerate(text.split("\n")) if k not in left), gone
+
+
+def main_source(text: str, places: list[int], sources: list[int], share: float) -> int | None:
+    """The document that holds more than a share of a text's characters in repeated lines."""
+    lines, held = text.split("\n"), {}
+    for place, source in zip(places, sources):
+        held[source] = held.get(source, 0) + len(lines[place])
+    best = min(held, key=lambda s: (-held[s], s))
+    return best if held[best] > share * len(text) else None
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents whose text is a near duplicate of the other one."""
+    for batch in batches:
+        near = []
+        for a, b in zip(shingle_sets(batch.column(2), WIDTH), shingle_sets(batch.column(3), WIDTH)):
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            near.append(both > 0 and 100 * both >= PERCENT * (len(a) + len(b) - both))
+        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+
+def near_copies(texts: DataFrame, marks: DataFrame, share: float) -> DataFrame:
+    """Ids of the documents that are near duplicates of what stays of one earlier document.
+
+    ``marks`` lists place and source of the repeated lines of each document.
+    """
+
+    @F.pandas_udf("long")
+    def source(texts: pd.Series, places: pd.Series, sources: pd.Series) -> pd.Series:
+        return pd.Series([main_source(*x, share) for x in zip(texts, places, sources)], dtype="Int64")
+
+    @F.pandas_udf("string")
+    def rest(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([without_lines(*x)[0] for x in zip(texts, places)], dtype=object)
+
+    marked = texts.join(marks, "doc_id").select("doc_id", source("text", "marks.place", "marks.source").alias("source"))
+    pairs = settled(marked.where("source < doc_id").distinct())
+    held = texts.join(pairs.select(F.col("source").alias("doc_id")).distinct(), "doc_id", "left_semi").join(marks, "doc_id", "left")
+    held = held.select(F.col("doc_id").alias("source"), rest("text", "marks.place").alias("rest"))
+    both = texts.join(pairs, "doc_id").join(held, "source").select("doc_id", "source", "text", "rest")
+    alike = settled(both.mapInArrow(_alike, "doc_id long, source long").distinct())
+    # A source that stays whole itself differs from what was compared here.
+    return alike.join(alike.select(F.col("doc_id").alias("source")), "source", "left_anti").select("doc_id")
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, copies: float = 1.0) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, plus ``removed``, their places from 0.
 
     Lines of fewer than ``LINE_CHARACTERS`` characters stay.  A document with more
-    than the share ``copies`` of its characters in repeated lines is left whole, for
-    a later step that compares documents; by default there is none.  A null text
+    than the share ``copies`` of its characters in lines of one earlier document is
+    left whole if it is a near duplicate of what stays of that one, so that a later
+    step that compares documents finds it; by default there is none.  A null text
     stays null.  Rows with a null id keep their text, and of rows that share an id,
     each loses the places that any of them repeats.  Other columns stay as they are,
     but for one named ``removed``, which is replaced.
     """
-    gone = repeated_lines(texts_of(docs).where("doc_id IS NOT NULL"), edits).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    found = repeated_lines(texts, edits)
+    if copies < 1:
+        found = settled(found)
+        marks = found.groupBy("doc_id", "place").agg(F.min("source").alias("source")).groupBy("doc_id")
+        marks = marks.agg(F.collect_list(F.struct("place", "source")).alias("marks"))
+        found = found.join(near_copies(texts, marks, copies), "doc_id", "left_anti")
+    gone = found.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     @F.pandas_udf("text string, removed array<int>")
     def drop(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [(t, []) if t is None else without_lines(t, p, copies) for t, p in zip(texts, places)]
+        rows = [(t, []) if t is None else without_lines(t, p) for t, p in zip(texts, places)]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     joined = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left")
