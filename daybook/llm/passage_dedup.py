@@ -1,10 +1,14 @@
 """Removing passages that earlier documents hold already.
 
-Texts are cut into units: sentences, ended by a line break or by a word that
-closes with ".", "!" or "?".  A unit's digest ignores case and the kind of white
-space.  Over all documents the earliest occurrence of each digest is kept.  Later
-occurrences go when they form a run of at least ``RUN_WORDS`` words, so that a
-passage is recognised while a short sentence that happens to recur stays.
+A passage is a run of at least ``RUN_WORDS`` words, wherever it begins and ends.
+Words are compared without regard to case and the kind of white space.  Over all
+documents the earliest occurrence of each run is kept, and every word that lies in
+a later one goes.
+
+Not every run has to be compared with all others.  Each is represented by an anchor,
+the smallest hash among its short runs of ``ANCHOR_WORDS`` words (winnowing, after
+Schleimer et al., 2003).  Equal runs have equal anchors, and neighbouring runs mostly
+share theirs, so there are few.  Only runs whose anchor recurs are listed and compared.
 """
 
 from __future__ import annotations
@@ -16,78 +20,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.tables import read_documents, texts_of
+from daybook.llm.tables import read_documents, settled, texts_of
 from daybook.llm.words import RunHashes, blocks, hash_runs, word_spans
 
-UNIT_WORDS = 5  # a shorter unit recurs by chance; it follows the units around it
 RUN_WORDS = 30
+ANCHOR_WORDS = 8
+ANCHOR_RUNS = RUN_WORDS - ANCHOR_WORDS + 1  # most neighbouring runs that one place can be the anchor of
 
-_CLOSING = np.isin(np.arange(256), list(b".!?"))
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
 
-def units(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text its units: digest, words, and start and end in characters."""
-    for _, data, bounds in blocks(texts):
+
+def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of texts: first row, and row, first word, anchor and digest of each run of ``RUN_WORDS`` words."""
+    for row, data, bounds in blocks(texts):
         starts, ends = word_spans(data, bounds)
-        rows = np.searchsorted(starts, bounds)
-        breaks = np.concatenate([[0], np.cumsum(data == 10)])
-        closed = _CLOSING[data[ends - 1]] if len(ends) else np.zeros(0, bool)
-        closed[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
-        closed[rows[1:][rows[1:] > 0] - 1] = True
-        last = np.flatnonzero(closed) + 1
-        first = np.concatenate([[0], last[:-1]]) if len(last) else last
-        digests = RunHashes(hash_runs(data, starts, ends))(first, last)
-        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        begin, end = characters[starts[first]] if len(first) else first, characters[ends[last - 1]] if len(last) else last
-        cuts = np.searchsorted(first, rows)
-        for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-            base = characters[bounds[k]]
-            yield digests[a:b], (last - first)[a:b], begin[a:b] - base, end[a:b] - base
-
-
-def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, digests, places = [], [], []
-        for doc, (digest, words, _, _) in zip(batch.column(0).to_pylist(), units(batch.column(1))):
-            telling = np.flatnonzero(words >= UNIT_WORDS)
-            ids.append(np.full(len(telling), doc, np.int64))
-            digests.append(digest[telling].view(np.int64))
-            places.append(telling.astype(np.int32))
-        if ids:
-            yield pa.record_batch([pa.array(np.concatenate(x)) for x in (digests, ids, places)], ["digest", "doc_id", "unit"])
-
-
-def repeated_spans(words: np.ndarray, start: np.ndarray, end: np.ndarray, again: np.ndarray) -> list[tuple[int, int]]:
-    """Spans of the runs of repeated units that are long enough to go."""
-    state = np.where(words < UNIT_WORDS, 0, -1)
-    state[again] = 1
-    spans, k = [], 0
-    marked = np.flatnonzero(state)
-    while k < len(marked):
-        if state[marked[k]] < 0:
-            k += 1
+        cuts = np.searchsorted(starts, bounds)
+        sizes = np.maximum(np.diff(cuts) - RUN_WORDS + 1, 0)
+        if not sizes.any():
             continue
-        first = k
-        while k + 1 < len(marked) and state[marked[k + 1]] > 0:
-            k += 1
-        a, b = marked[first], marked[k]
-        if words[a : b + 1].sum() >= RUN_WORDS:
-            spans.append((int(start[a]), int(end[b])))
-        k += 1
-    return spans
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = place + cuts[rows]
+        hashes = RunHashes(hash_runs(data, starts, ends))
+        short = np.arange(len(starts) - ANCHOR_WORDS + 1)
+        anchors = _smallest(hashes(short, short + ANCHOR_WORDS), ANCHOR_RUNS)[first]
+        yield row, rows, place, anchors, hashes(first, first + RUN_WORDS)
+
+
+def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each document, once for each place."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for row, rows, _, anchors, _ in runs(batch.column(1)):
+            first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
+            places = -(-np.diff(np.append(first, len(rows))) // ANCHOR_RUNS)
+            first = np.repeat(first, places)
+            yield pa.record_batch([pa.array(anchors[first].view(np.int64)), pa.array(ids[row + rows[first]])], ["anchor", "doc_id"])
+
+
+def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs whose anchors recur."""
+    for batch in batches:
+        ids, again = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
+        for row, rows, place, anchors, digests in runs(batch.column(1)):
+            wanted = again.slice(row, rows[-1] + 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            keep = np.isin(anchors, wanted)
+            yield pa.record_batch(
+                [pa.array(digests[keep].view(np.int64)), pa.array(ids[row + rows[keep]]), pa.array(place[keep].astype(np.int32))],
+                ["digest", "doc_id", "word"],
+            )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        texts, removed = [], []
-        for text, again, (_, words, start, end) in zip(
-            batch.column(1).to_pylist(), batch.column(2).to_pylist(), units(batch.column(1))
-        ):
-            spans = repeated_spans(words, start, end, np.array(again, np.int64)) if again else []
-            edges = [0, *(x for span in spans for x in span), len(text)]
-            texts.append("".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append([{"start": a, "end": b} for a, b in spans])
+        texts, removed = batch.column(1).to_pylist(), [[] for _ in range(len(batch))]
+        for row, data, bounds in blocks(batch.column(1)):
+            starts, ends = word_spans(data, bounds)
+            cuts = np.searchsorted(starts, bounds)
+            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            for k, again in enumerate(batch.column(2).slice(row, len(bounds) - 1)):
+                if not again.is_valid:
+                    continue
+                words = np.sort(again.values.to_numpy()).astype(np.int64)
+                apart = np.flatnonzero(np.diff(words) > RUN_WORDS)
+                first, last = words[np.append(0, apart + 1)], words[np.append(apart, len(words) - 1)] + RUN_WORDS - 1
+                base, text = characters[bounds[k]], texts[row + k]
+                spans = list(zip((characters[starts[cuts[k] + first]] - base).tolist(), (characters[ends[cuts[k] + last]] - base).tolist()))
+                edges = [0, *(x for span in spans for x in span), len(text)]
+                texts[row + k] = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                removed[row + k] = [{"start": a, "end": b} for a, b in spans]
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, kind)], ["doc_id", "text", "removed"])
 
 
@@ -95,23 +105,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """One row per document: doc_id, text without repeated passages, and ``removed``.
 
     ``removed`` lists start and end (exclusive) in characters of the original text.
-    Documents rank by id, units by place; a passage that recurs within one document
-    goes there too.  A null text counts as empty and loses nothing.  Of rows that
-    share an id, each loses what any of them repeats.  Other columns are ignored.
+    Documents rank by id, runs by place; a passage that recurs within one document
+    goes there too, unless it overlaps the first occurrence.  A null text counts as
+    empty and loses nothing.  Of rows that share an id, all count as one occurrence.
+    Other columns are ignored.
     """
     texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    found = texts.mapInArrow(_list_units, "digest long, doc_id long, unit int")
+    anchors = texts.mapInArrow(_list_anchors, "anchor long, doc_id long")
+    several = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    recurring = anchors.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    found = settled(texts.join(recurring, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_list_runs, "digest long, doc_id long, word int"))
     first = (
         found.groupBy("digest")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "unit")).alias("first"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
         .where("n > 1")
         .select("digest", "first")
     )
     again = (
         found.join(first, "digest")
-        .where("struct(doc_id, unit) > first")
+        .where((F.col("doc_id") > F.col("first.doc_id")) | (F.col("word") >= F.col("first.word") + RUN_WORDS))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("unit")).alias("again"))
+        .agg(F.collect_set("word").alias("again"))
     )
     return texts.join(again, "doc_id", "left").select("doc_id", "text", "again").mapInArrow(
         _cut, "doc_id long, text string, removed array<struct<start: long, end: long>>"
