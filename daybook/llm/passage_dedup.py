@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.tables import read_documents, settled, texts_of
+from daybook.llm.tables import read_documents, texts_of
 from daybook.llm.words import RunHashes, blocks, hash_runs, word_spans
 
 RUN_WORDS = 30
@@ -114,7 +114,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchors = texts.mapInArrow(_list_anchors, "anchor long, doc_id long")
     several = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     recurring = anchors.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    found = settled(texts.join(recurring, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_list_runs, "digest long, doc_id long, word int"))
+    found = texts.join(recurring, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_list_runs, "digest long, doc_id long, word int")
     first = (
         found.groupBy("digest")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
