@@ -34,17 +34,23 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Per character class: candidate strings, window length, and bits per character that look random.
 CLASSES = (
     (re.compile(r"[0-9A-F]{32,}"), 32, 3.2),
+    (re.compile(r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])[a-z0-9]{24,}(?![A-Za-z0-9])"), 24, 3.65),
+    (re.compile(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])[A-Z0-9]{24,}(?![A-Za-z0-9])"), 24, 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 4.0),
 )
 
-#: Strings that look random but are no secrets: UUIDs, alphabets, placeholders, dated or worded slugs.
+#: Strings that look random but are no secrets: UUIDs, worded slugs, words, and words with numbers.
 ALLOWED = (
     re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    re.compile(r"(?i).*(abcdefghij|0123456789|qwertyuiop|example|placeholder|changeme).*"),
     re.compile(r"[A-Za-z]+([-_/][A-Za-z]+)+"),
     re.compile(r"[A-Za-z]?[a-z]+"),
+    re.compile(r"[0-9]*([a-z]{5,}[0-9]+)*([a-z]{5,})?"),
 )
 
+#: Alphabets and placeholders: the part of a string that holds one is no secret, what stands beside it can be.
+_PLACEHOLDER = re.compile(r"(?i)abcdefghij|0123456789|qwertyuiop|example|placeholder|changeme")
+_PART = re.compile(r"[^=/_-]+")
+
 _SHARE = [0.0] + [c * log2(c) for c in range(1, 65)]
 
 
@@ -74,6 +80,17 @@ def random_spans(text: str, window: int, bits: float) -> Iterator[tuple[int, int
         yield start, end
 
 
+def without_placeholders(text: str) -> Iterator[tuple[int, str]]:
+    """Start and text of what lies between the parts of a string that hold a placeholder."""
+    done = 0
+    if _PLACEHOLDER.search(text):
+        for part in _PART.finditer(text):
+            if _PLACEHOLDER.search(part[0]):
+                yield done, text[done : part.start()]
+                done = part.end()
+    yield done, text[done:]
+
+
 def spans_in(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of every secret in a text, in order."""
     found = []
@@ -83,16 +100,22 @@ def spans_in(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    random: list[tuple[int, int]] = []
     for pattern, window, bits in CLASSES:
         for m in pattern.finditer(text):
-            if any(a.fullmatch(m[0]) for a in allowed):
-                continue
-            for a, b in random_spans(m[0], window, bits):
-                a, b = a + m.start(), b + m.start()
-                if not any(s < b and a < e for s, _, e in known):
-                    found.append((a, 3, b))
-                    known.append((a, 3, b))
+            for start, piece in without_placeholders(m[0]):
+                if any(a.fullmatch(piece) for a in allowed):
+                    continue
+                for a, b in random_spans(piece, window, bits):
+                    a, b = a + start + m.start(), b + start + m.start()
+                    if not any(s < b and a < e for s, _, e in found):
+                        random.append((a, b))
+    done = -1
+    for a, b in sorted(random):  # a string can look random in two classes
+        if a < done:
+            a = found.pop()[0]
+        done = max(done, b)
+        found.append((a, 3, done))
     return sorted(found)
 
 
