@@ -11,6 +11,7 @@ mixes letters with other characters, these are parted too.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import math
 import os
 import re
@@ -18,11 +19,11 @@ import struct
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.llm.tables import read_documents, texts_of
 
@@ -220,6 +221,7 @@ class Encoder:
         self._surface[self._unknown] = settings.get(44, " ⁇ ".encode())
         self._prefix = bool(dict(_fields(spec)).get(3, 1))
         self._trim = bool(dict(_fields(spec)).get(4, 1))
+        self.size = len(self._surface)
         self.normalise = Normaliser(spec)
         self._known = _Remembered(self.spell)
 
@@ -346,11 +348,37 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
-def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document of the ``documents`` table its number of pieces and digests of ids and decoded text."""
-    return decode(encode(read_documents(spark, base_dir))).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Per document its number of pieces and digests of its ids, of the decoded text and of the pieces' source bytes.
+
+    For comparing two encodings of a corpus without moving the ids.  Null texts count as
+    empty; repeated rows give repeated results.
+    """
+    given = _broadcast_model(docs.sparkSession, model)
+
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _worker_encoder(given)
+        decimal = [str(k) for k in range(encoder.size)]
+        for batch in batches:
+            rows = []
+            for text in batch.column(1):
+                ids, starts, ends = encoder.encode(text.as_py())
+                ids = ids.tolist()
+                spans = crc32(np.concatenate([starts, ends]).astype("<i8"))
+                rows.append((len(ids), sha256(",".join([decimal[k] for k in ids])), sha256(encoder.decode(ids)), spans))
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.int64()))]
+            if rows:
+                yield pa.record_batch([batch.column(0), *columns], names)
+
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_crc32"]
+    return texts_of(docs).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_crc32 long"
     )
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece digests of the whole ``documents`` table."""
+    return piece_digests(read_documents(spark, base_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
 import sentencepiece
-from daybook.llm.pieces import MODEL, Encoder, Normaliser, _fields, decode, encode
+from daybook.llm.pieces import MODEL, Encoder, Normaliser, _fields, decode, encode, piece_digests
 
 r = random.Random(5)
 TEXTS = [
@@ -37,6 +38,10 @@ def test_ids_spans_and_round_trip(spark):
                 assert source[start:end].replace("▁".encode(), b" ") in (shown, shown[1:])
     for row in decode(encoded).collect():
         assert row.decoded == library.decode(library.encode(TEXTS[row.doc_id] or ""))
+    for row in piece_digests(docs).collect():
+        ids = library.encode(TEXTS[row.doc_id] or "")
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), library.decode(ids))]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
     nothing = spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")
     assert [x.decoded for x in decode(nothing).collect()] == [""]
     assert encode(docs.where("false")).collect() == []
