@@ -26,14 +26,14 @@ def first_touch(feed: DataFrame) -> DataFrame:
     )
 
 
+def earliest_touch(pairs: DataFrame) -> DataFrame:
+    """One row per (user, channel) with its earliest date."""
+    return pairs.groupBy("user_id", "source").agg(F.min("start_date").alias("start_date"))
+
+
 def merge_first_touch(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored pairs merged with the feed's pairs; a date only ever moves earlier."""
-    return (
-        stored.select("user_id", "source", "start_date")
-        .unionByName(first_touch(feed))
-        .groupBy("user_id", "source")
-        .agg(F.min("start_date").alias("start_date"))
-    )
+    return earliest_touch(stored.select("user_id", "source", "start_date").unionByName(first_touch(feed)))
 
 
 def new_users_from_pairs(pairs: DataFrame, as_of) -> DataFrame:

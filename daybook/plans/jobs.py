@@ -13,12 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, dated_rows
-from daybook.operators import acquisition, anomalies, approx, audience, corrections, deliveries, growth, quality, runs, sessions
+from daybook.functions.dates import as_date, dated_rows, window_bounds
+from daybook.operators import (
+    acquisition,
+    anomalies,
+    approx,
+    audience,
+    corrections,
+    deliveries,
+    drivers,
+    funnel,
+    growth,
+    quality,
+    runs,
+    sessions,
+    user_sets,
+)
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
 from daybook.plans import bundle, ingest, publish, reports, series, storage, texts, upsert
+from daybook.plans.followed import followed
 from daybook.plans.reports import ReportTables
+from daybook.schemas import FEED_TABLE, MESSAGE_TABLE
 from daybook.session import dataset_dir
 from daybook.sources import (
     read_feed,
@@ -249,6 +265,38 @@ def app_sessions_daily(spark: SparkSession, base_dir: str, gap_minutes: int = se
     return sessions.app_sessions_daily(read_feed(spark, base_dir), read_messages(spark, base_dir), gap_minutes)
 
 
+def usual_ranges(as_of) -> list[tuple]:
+    """The last day, week and month before ``as_of``, the whole log, and a range that ends before it starts."""
+    (last, _), (week, _), (month, _) = (window_bounds(as_of, days) for days in (1, 7, 30))
+    return [(last, last), (week, last), (month, last), (as_date("1970-01-01"), as_date("2999-12-31")), (last, week)]
+
+
+def active_users_any_range(spark: SparkSession, base_dir: str, ranges=None) -> DataFrame:
+    """Exact active users per service and of the app for any (first_day, last_day), from stored daily sets.
+
+    Files that have landed in the logs since the last call are added to the stored sets
+    first; the ranges are answered from these alone.  By default: ``usual_ranges``.
+    """
+    sets = followed(
+        spark, base_dir, dataset_dir(spark, base_dir, "daily_user_sets"), [FEED_TABLE, MESSAGE_TABLE],
+        user_sets.daily_user_sets, user_sets.merged_user_sets, by_date=True,
+    )
+    pairs = [(as_date(a), as_date(b)) for a, b in (usual_ranges(DEFAULT_AS_OF) if ranges is None else ranges)]
+    return user_sets.active_users(sets, spark.createDataFrame(pairs, "first_day date, last_day date"))
+
+
+def user_funnel(spark: SparkSession, base_dir: str, limit_hours: int = funnel.LIMIT_HOURS) -> DataFrame:
+    """Feed users per day who have never written: those who view, then like, then send their first message."""
+    return funnel.user_funnel(read_feed(spark, base_dir), read_messages(spark, base_dir), limit_hours)
+
+
+def kpi_change_drivers(
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, min_percent: float = drivers.MIN_PERCENT
+) -> DataFrame:
+    """Platforms, channels and cities, alone or combined, that drove the last day's change in feed DAU and CTR."""
+    return drivers.kpi_change_drivers(read_feed(spark, base_dir), as_of, min_percent)
+
+
 def hourly_anomalies(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, width: float = anomalies.WIDTH
 ) -> DataFrame:
@@ -299,9 +347,20 @@ def message_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
     return reports.message_report(read_messages(spark, base_dir), as_of)
 
 
-def _tables(spark: SparkSession, base_dir: str, as_of, with_messages: bool = True) -> ReportTables:
+def _tables(
+    spark: SparkSession, base_dir: str, as_of, with_messages: bool = True, first_touch: DataFrame | None = None
+) -> ReportTables:
     msgs = read_messages(spark, base_dir) if with_messages else None
-    return ReportTables.for_date(read_feed(spark, base_dir), msgs, as_of)
+    return ReportTables.for_date(read_feed(spark, base_dir), msgs, as_of, first_touch)
+
+
+def _kept_first_touch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First feed day of each (user, channel), kept by the daily jobs: only files that have landed since are read."""
+    pairs = followed(
+        spark, base_dir, dataset_dir(spark, base_dir, "kept_first_touch"), [FEED_TABLE],
+        acquisition.first_touch, acquisition.earliest_touch,
+    )
+    return acquisition.earliest_touch(pairs)
 
 
 def feed_kpi_growth(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -413,7 +472,9 @@ def report_table_dir(spark: SparkSession, base_dir: str) -> str:
 
 def _publish_date(spark: SparkSession, base_dir: str, as_of, bundles: tuple[str, ...]) -> DataFrame:
     day = as_date(as_of)
-    tables = _tables(spark, base_dir, day, with_messages=bundle.APP_BUNDLE in bundles)
+    app = bundle.APP_BUNDLE in bundles  # the only report with new users and messages
+    kept = _kept_first_touch(spark, base_dir) if app else None
+    tables = _tables(spark, base_dir, day, with_messages=app, first_touch=kept)
     rows = bundle.bundle_rows_from(bundle.gathered_once(tables, bundles), bundles)
     table_dir = report_table_dir(spark, base_dir)
     publish.publish(rows, table_dir)

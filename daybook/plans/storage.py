@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of each data file below ``path`` (or of that file)."""
+    fs, p = _fs(spark, path)
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        f = listing.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

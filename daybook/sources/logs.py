@@ -36,10 +36,10 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path``, check it against ``declared``, keep the declared columns."""
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, path)
+def read_table(spark: SparkSession, path: str | list[str], declared: T.StructType) -> DataFrame:
+    """Read Parquet at ``path`` (or several), check it against ``declared``, keep the declared columns."""
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
+    check_schema(df.schema, declared, str(path))
     return df.select(*[f.name for f in declared.fields])
 
 
