@@ -31,13 +31,13 @@ def catalogue() -> dict:
 
 STREAM_JOBS = {
     "feed_ingest", "message_ingest", "feed_daily", "message_daily",
-    "cross_service", "first_touch", "dedup", "hourly_views",
+    "cross_service", "first_touch", "dedup", "hourly_views", "visits",
 }
 
 
 def start_stream(spark, args):
     """Start one stream job; returns the query to wait on."""
-    from daybook.streaming import audience, daily, dedup, first_touch, hourly, ingest
+    from daybook.streaming import audience, daily, dedup, first_touch, hourly, ingest, visits
 
     once = args.once
     if args.job in ("feed_ingest", "message_ingest"):
@@ -51,6 +51,9 @@ def start_stream(spark, args):
     if args.job == "cross_service":
         return audience.start_cross_service(spark, args.landing, args.messages_landing, args.out,
                                             args.checkpoint, once)
+    if args.job == "visits":
+        return visits.start_visits(spark, args.landing, args.messages_landing, args.out, args.checkpoint,
+                                   available_now=once)
     if args.job == "first_touch":
         return first_touch.start_first_touch(spark, args.landing, args.out, args.checkpoint, once)
     if args.job == "dedup":
@@ -89,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     st = sub.add_parser("stream", help="run a stream job over a folder of arriving log files")
     st.add_argument("job", choices=sorted(STREAM_JOBS))
     st.add_argument("--landing", required=True, help="folder the log files land in (feed for two-log jobs)")
-    st.add_argument("--messages-landing", help="messenger landing folder, for cross_service")
+    st.add_argument("--messages-landing", help="messenger landing folder, for cross_service and visits")
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--once", action="store_true", help="process what has arrived, then stop")
