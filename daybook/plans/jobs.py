@@ -19,11 +19,14 @@ from daybook.operators import (
     anomalies,
     approx,
     audience,
+    bursts,
     corrections,
     deliveries,
     drivers,
     funnel,
     growth,
+    lifetime,
+    overlap,
     quality,
     runs,
     sessions,
@@ -297,6 +300,31 @@ def kpi_change_drivers(
     return drivers.kpi_change_drivers(read_feed(spark, base_dir), as_of, min_percent)
 
 
+def audience_overlap(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Users that any two audiences of the last 7 days share, by service, platform and channel (about 1% error).
+
+    Estimated from one stored sketch per segment and day; log files that have landed since
+    the last call are summarised first.
+    """
+    sketches = followed(
+        spark, base_dir, dataset_dir(spark, base_dir, "segment_sketches"), [FEED_TABLE, MESSAGE_TABLE],
+        overlap.segment_sketches, lambda parts: overlap.merged_sketches(parts, "date"), by_date=True,
+    )
+    return overlap.audience_overlap(sketches, as_of)
+
+
+def channel_lifetime(spark: SparkSession, base_dir: str, quiet_days: int = lifetime.QUIET_DAYS) -> DataFrame:
+    """Share of each channel's users still active after each number of days."""
+    return lifetime.channel_lifetime(read_feed(spark, base_dir), quiet_days)
+
+
+def post_bursts(
+    spark: SparkSession, base_dir: str, factor: float = bursts.FACTOR, penalty: float = bursts.PENALTY
+) -> DataFrame:
+    """Periods in which a post drew far more attention than its usual share of the feed."""
+    return bursts.post_bursts(read_feed(spark, base_dir), factor, penalty)
+
+
 def hourly_anomalies(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, width: float = anomalies.WIDTH
 ) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.operators import approx, audience
+from daybook.operators import approx, audience, overlap
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
+from daybook.plans import jobs
 from daybook.plans.jobs import DEFAULT_AS_OF
 from daybook.sources import read_feed, read_messages
-from tests.conftest import data_dir
+from tests.conftest import data_dir, duck
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,40 @@ def test_view_quantiles_rank_error(logs):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(v) if x == est]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_audience_overlap_is_within_its_error(spark):
+    base = data_dir("sf0.01")
+    con = duck(base)
+    con.execute("""
+        CREATE VIEW segments AS
+        WITH rows AS (
+          SELECT time, user_id, 'feed' AS service, os, source FROM feed_actions
+          UNION ALL SELECT time, user_id, 'messenger', os, NULL FROM message_actions
+        ), week AS (SELECT * FROM rows WHERE user_id IS NOT NULL AND CAST(time AS DATE) BETWEEN DATE '2024-02-26' AND DATE '2024-03-03')
+        SELECT DISTINCT user_id, 'service' AS kind, service AS segment FROM week
+        UNION SELECT user_id, 'platform', os FROM week WHERE os IS NOT NULL
+        UNION SELECT user_id, 'channel', source FROM week WHERE source IS NOT NULL
+    """)
+    sets = {}
+    for user, kind, segment in con.execute("SELECT * FROM segments").fetchall():
+        sets.setdefault((kind, segment), set()).add(user)
+    found = jobs.audience_overlap(spark, base).collect()
+    names = sorted(sets)
+    assert sorted((r[0], r[1], r[2], r[3]) for r in found) == sorted((*a, *b) for a in names for b in names if a < b)
+    for r in found:
+        a, b = sets[r.kind_a, r.segment_a], sets[r.kind_b, r.segment_b]
+        assert abs(r.users_a - len(a)) <= 0.05 * len(a) and abs(r.users_b - len(b)) <= 0.05 * len(b)
+        assert abs(r.both_users - len(a & b)) <= 0.05 * len(a | b)
+
+
+def test_overlap_of_audiences_larger_than_a_sketch(spark):
+    users = spark.range(120_000).withColumn("a", F.col("id") < 80_000).withColumn("b", F.col("id") >= 50_000)
+    sketches = [
+        users.where(k).agg(F.theta_sketch_agg("id", overlap.ENTRIES_LOG2).alias("users")).select(
+            F.lit("2024-03-01").cast("date").alias("date"), F.lit("service").alias("kind"), F.lit(k).alias("segment"), "users"
+        )
+        for k in "ab"
+    ]
+    row = overlap.audience_overlap(sketches[0].union(sketches[1]), "2024-03-04").first()
+    assert abs(row.users_a - 80_000) < 4_000 and abs(row.users_b - 70_000) < 3_500 and abs(row.both_users - 30_000) < 6_000
