@@ -20,6 +20,7 @@ from daybook.operators import (
     approx,
     audience,
     bursts,
+    communities,
     corrections,
     deliveries,
     drivers,
@@ -325,6 +326,11 @@ def post_bursts(
     return bursts.post_bursts(read_feed(spark, base_dir), factor, penalty)
 
 
+def messenger_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users who mostly write to each other: each user's community and its size."""
+    return communities.messenger_communities(read_messages(spark, base_dir))
+
+
 def hourly_anomalies(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, width: float = anomalies.WIDTH
 ) -> DataFrame:

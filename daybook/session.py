@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAYOUT = 2  # of the stored tables; raise it when a stored table changes its columns or folders
 
@@ -48,6 +49,17 @@ def work_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared work folder and read from there by later steps.
+
+    Jobs that work in rounds use it: a lost executor costs one round at most, and the plan of
+    a round doesn't carry what Spark knew about the rows of all rounds before.
+    """
+    path = f"{work_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder under the work folder that belongs to one input folder.
 
