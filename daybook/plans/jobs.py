@@ -24,6 +24,7 @@ from daybook.operators import (
     corrections,
     deliveries,
     drivers,
+    forecast,
     funnel,
     growth,
     lifetime,
@@ -331,6 +332,11 @@ def messenger_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return communities.messenger_communities(read_messages(spark, base_dir))
 
 
+def kpi_forecast(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Expected value and range of each daily feed and messenger metric for the week from ``as_of`` on."""
+    return forecast.kpi_forecast(read_feed(spark, base_dir), read_messages(spark, base_dir), as_of)
+
+
 def hourly_anomalies(
     spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, width: float = anomalies.WIDTH
 ) -> DataFrame:
