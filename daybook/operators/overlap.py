@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of, window_bounds
+from daybook.session import settled
 
 ENTRIES_LOG2 = 14
 
@@ -52,7 +53,8 @@ def audience_overlap(sketches: DataFrame, as_of) -> DataFrame:
     ``a`` is the segment whose kind, then name, comes first by code point.
     """
     first, last = window_bounds(as_of)
-    segments = merged_sketches(sketches.where(F.col("date").between(F.lit(first), F.lit(last))))
+    # One row per segment, stored: every pair is then a step over a few small files.
+    segments = settled(merged_sketches(sketches.where(F.col("date").between(F.lit(first), F.lit(last)))))
     a, b = (segments.select(*(F.col(c).alias(f"{c}_{side}") for c in segments.columns)) for side in "ab")
     in_order = F.struct("kind_a", "segment_a") < F.struct("kind_b", "segment_b")
     estimate = {name: F.theta_sketch_estimate(s).cast("double") for name, s in {
