@@ -10,6 +10,7 @@ knows the string.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from math import log2
@@ -80,6 +81,29 @@ def random_spans(text: str, window: int, bits: float) -> Iterator[tuple[int, int
         yield start, end
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap or touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            start, last = out.pop()
+            end = max(end, last)
+        out.append((start, end))
+    return out
+
+
+def outside(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that lie in none of the taken ones, which are in order and apart."""
+    k = bisect_right(taken, start, key=lambda t: t[1])
+    while k < len(taken) and taken[k][0] < end:
+        if start < taken[k][0]:
+            yield start, taken[k][0]
+        start = taken[k][1]
+        k += 1
+    if start < end:
+        yield start, end
+
+
 def without_placeholders(text: str) -> Iterator[tuple[int, str]]:
     """Start and text of what lies between the parts of a string that hold a placeholder."""
     done = 0
@@ -92,7 +116,11 @@ def without_placeholders(text: str) -> Iterator[tuple[int, str]]:
 
 
 def spans_in(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple[int, int, int]]:
-    """(start, index of the kind, end) of every secret in a text, in order."""
+    """(start, index of the kind, end) of every secret in a text, in order.
+
+    Random strings are sought in what the three patterns leave over, so a key that
+    touches a checksum is found too.
+    """
     found = []
     low = text.lower()
     if any(w in low for w in _ASSIGN_WORDS):
@@ -100,22 +128,15 @@ def spans_in(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[tuple
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    random: list[tuple[int, int]] = []
+    taken = merged([(a, b) for a, _, b in found])
+    random = []
     for pattern, window, bits in CLASSES:
         for m in pattern.finditer(text):
-            for start, piece in without_placeholders(m[0]):
-                if any(a.fullmatch(piece) for a in allowed):
-                    continue
-                for a, b in random_spans(piece, window, bits):
-                    a, b = a + start + m.start(), b + start + m.start()
-                    if not any(s < b and a < e for s, _, e in found):
-                        random.append((a, b))
-    done = -1
-    for a, b in sorted(random):  # a string can look random in two classes
-        if a < done:
-            a = found.pop()[0]
-        done = max(done, b)
-        found.append((a, 3, done))
+            for first, last in outside(*m.span(), taken):
+                for start, piece in without_placeholders(text[first:last]):
+                    if not any(a.fullmatch(piece.strip("=/_-")) for a in allowed):
+                        random += [(first + start + a, first + start + b) for a, b in random_spans(piece, window, bits)]
+    found += [(a, 3, b) for a, b in merged(random)]  # a string can look random in two classes
     return sorted(found)
 
 
