@@ -115,9 +115,11 @@ def nearest_neighbours(
     schema = "query_id long, rank int, vec_id long, score double"
     rows = usable(vectors, id_col, vector_col)
     lengths = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None or lengths["n"] < 2:
+    if lengths is None:
         return spark.createDataFrame([], schema)
     rows = rows.where(F.size("v") == lengths["n"])
+    if lengths["n"] == 1:  # a second half that is zero everywhere leaves all distances as they are
+        rows = rows.withColumn("v", F.concat("v", F.array(F.lit(0.0))))
     # Of equal vectors only the first k + 1 ids can be among the nearest of anything.
     copies = Window.partitionBy("v").orderBy("vec_id")
     entries = settled(rows.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).drop("n"))

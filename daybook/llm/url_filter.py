@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 BROADCAST_ENTRIES = 500_000  # up to here the intervals are broadcast
 
 
+def domain_name(name: Column) -> Column:
+    """A domain in lower case without white space around it and closing dots; null if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(name, r"^\s+|[\s.]+$", "")), F.lit(""))
+
+
 def host_of(url: Column) -> Column:
-    """The host of a URL in lower case, without user, port and closing dots; null if there is none."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    return F.nullif(F.lower(F.regexp_replace(host, r"\.+$", "")), F.lit(""))
+    """The domain name that a URL leads to, without user and port; null if there is none."""
+    return domain_name(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]+)", 1))
 
 
 def parent_domains(host: Column) -> Column:
@@ -29,11 +33,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """(domain, since, until) from entries (domain, listed_at, listed): until is exclusive, null if open.
 
     An entry holds until the next one for its domain.  Where one moment has several,
-    taking off wins.  Entries with a null in any of the three columns have no effect.
+    taking off wins.  Entries with a null in any of the three columns, or without a
+    name, have no effect.
     """
     moments = (
-        entries.where("domain IS NOT NULL AND listed_at IS NOT NULL AND listed IS NOT NULL")
-        .groupBy(F.lower("domain").alias("domain"), "listed_at")
+        entries.select(domain_name(F.col("domain")).alias("domain"), "listed_at", "listed")
+        .where("domain IS NOT NULL AND listed_at IS NOT NULL AND listed IS NOT NULL")
+        .groupBy("domain", "listed_at")
         .agg(F.min("listed").alias("listed"))
     )
     following = F.lead("listed_at").over(Window.partitionBy("domain").orderBy("listed_at"))
