@@ -30,6 +30,7 @@ from daybook.operators import (
     lifetime,
     overlap,
     quality,
+    related,
     runs,
     sessions,
     user_sets,
@@ -327,6 +328,11 @@ def post_bursts(
     return bursts.post_bursts(read_feed(spark, base_dir), factor, penalty)
 
 
+def related_posts(spark: SparkSession, base_dir: str, k: int = 10, min_similarity: float = 0.2) -> DataFrame:
+    """For each post, the posts that drew the most similar audience."""
+    return related.related_posts(read_feed(spark, base_dir), k, min_similarity)
+
+
 def messenger_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of users who mostly write to each other: each user's community and its size."""
     return communities.messenger_communities(read_messages(spark, base_dir))
