@@ -1,14 +1,14 @@
 """Removing passages that earlier documents hold already.
 
-A passage is a run of at least ``RUN_WORDS`` words, wherever it begins and ends.
-Words are compared without regard to case and the kind of white space.  Over all
-documents the earliest occurrence of each run is kept, and every word that lies in
-a later one goes.
-
-Not every run has to be compared with all others.  Each is represented by an anchor,
-the smallest hash among its short runs of ``ANCHOR_WORDS`` words (winnowing, after
-Schleimer et al., 2003).  Equal runs have equal anchors, and neighbouring runs mostly
-share theirs, so there are few.  Only runs whose anchor recurs are listed and compared.
+Texts are cut into units: lines and sentences, short ones joined with their neighbours and
+long ones cut where their words say so.  The same words therefore make the same units in
+every document, wherever a passage begins and ends.  Units are normalised (case and the
+kind of white space don't count) and their digests grouped over all documents.  The
+earliest occurrence of each is kept.
+
+Where repeated units end, the words beyond are compared with those beside the kept
+occurrence, so a passage is measured in words that match.  One of at least ``RUN_WORDS``
+words goes.
 """
 
 from __future__ import annotations
@@ -17,68 +17,114 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.tables import read_documents, texts_of
 from daybook.llm.words import RunHashes, blocks, hash_runs, word_spans
+from daybook.session import settled
 
 RUN_WORDS = 30
-ANCHOR_WORDS = 8
-ANCHOR_RUNS = RUN_WORDS - ANCHOR_WORDS + 1  # most neighbouring runs that one place can be the anchor of
-
-
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbouring values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of texts: first row, and row, first word, anchor and digest of each run of ``RUN_WORDS`` words."""
-    for row, data, bounds in blocks(texts):
-        starts, ends = word_spans(data, bounds)
-        cuts = np.searchsorted(starts, bounds)
-        sizes = np.maximum(np.diff(cuts) - RUN_WORDS + 1, 0)
-        if not sizes.any():
-            continue
-        rows = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = place + cuts[rows]
-        hashes = RunHashes(hash_runs(data, starts, ends))
-        short = np.arange(len(starts) - ANCHOR_WORDS + 1)
-        anchors = _smallest(hashes(short, short + ANCHOR_WORDS), ANCHOR_RUNS)[first]
-        yield row, rows, place, anchors, hashes(first, first + RUN_WORDS)
-
-
-def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of each document, once for each place."""
+REACH = 3  # a unit ends at the best place among so many words on both sides
+MOST_WORDS = 64  # of a unit, and compared beside repeated units
+HOT_SHARE = 10_000  # digests with more than 1 in so many units are joined by broadcast: fewer than that exist
+
+TEXT = ["doc_id", "copy"]  # ``copy`` tells different texts under one id apart
+
+_STOPS = np.isin(np.arange(256), list(b".!?"))
+
+
+def unit_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which words end a unit; ``last`` marks the last word of each text.
+
+    Line ends are the best places, then sentence ends, then any; equal ones differ by the
+    hash of the words beside them.
+    """
+    lines = np.concatenate([[0], np.cumsum(data == 10)])
+    following = np.append(starts[1:], len(data))
+    rank = np.where(lines[following] > lines[ends], 1, np.where(_STOPS[data[ends - 1]], 2, 3)).astype(np.uint64)
+    beside = hashes ^ (np.append(hashes[1:], np.uint64(0)) >> np.uint64(1))
+    value = np.where(last, np.uint64(0), (rank << np.uint64(61)) | (beside >> np.uint64(3)))
+    padded = np.concatenate([np.zeros(REACH, np.uint64), value, np.zeros(REACH, np.uint64)])
+    best = np.ones(len(value), bool)
+    for k in range(1, REACH + 1):
+        best &= (value < padded[REACH - k :][: len(value)]) & (value <= padded[REACH + k :][: len(value)])
+    return best | last
+
+
+def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest, text, first word and number of words of every unit."""
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for row, rows, _, anchors, _ in runs(batch.column(1)):
-            first = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
-            places = -(-np.diff(np.append(first, len(rows))) // ANCHOR_RUNS)
-            first = np.repeat(first, places)
-            yield pa.record_batch([pa.array(anchors[first].view(np.int64)), pa.array(ids[row + rows[first]])], ["anchor", "doc_id"])
+        for row, data, bounds in blocks(batch.column(2)):
+            starts, ends = word_spans(data, bounds)
+            if not len(starts):
+                continue
+            cuts = np.searchsorted(starts, bounds)
+            last = np.zeros(len(starts), bool)
+            last[cuts[1:][np.diff(cuts) > 0] - 1] = True
+            hashes = hash_runs(data, starts, ends)
+            end = np.flatnonzero(unit_ends(data, starts, ends, last, hashes)) + 1
+            first = np.append(0, end[:-1])
+            parts = -(-(end - first) // MOST_WORDS)
+            place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            first = np.repeat(first, parts) + place * MOST_WORDS
+            end = np.minimum(first + MOST_WORDS, np.repeat(end, parts))
+            text = np.searchsorted(cuts, first, "right") - 1
+            rows = pa.array(row + text)
+            yield pa.record_batch(
+                [
+                    pa.array(RunHashes(hashes)(first, end).view(np.int64)),
+                    batch.column(0).take(rows),
+                    batch.column(1).take(rows),
+                    pa.array((first - cuts[text]).astype(np.int32)),
+                    pa.array((end - first).astype(np.int32)),
+                ],
+                ["digest", "doc_id", "copy", "word", "size"],
+            )
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs whose anchors recur."""
+def _read_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the words before or after each place asked for, nearest first."""
     for batch in batches:
-        ids, again = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
-        for row, rows, place, anchors, digests in runs(batch.column(1)):
-            wanted = again.slice(row, rows[-1] + 1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            keep = np.isin(anchors, wanted)
+        places = batch.column(3)
+        for row, data, bounds in blocks(batch.column(2)):
+            starts, ends = word_spans(data, bounds)
+            cuts = np.searchsorted(starts, bounds).tolist()
+            hashes = (hash_runs(data, starts, ends) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            rows, asked, words = [], [], []
+            for k in range(len(bounds) - 1):
+                for place in places[row + k].as_py():
+                    at = cuts[k] + place["at"]
+                    near = hashes[at : min(at + MOST_WORDS, cuts[k + 1])] if place["after"] else hashes[max(at - MOST_WORDS, cuts[k]) : at][::-1]
+                    rows.append(row + k)
+                    asked.append(place)
+                    words.append(near)
+            found = pa.array(rows, pa.int64())
             yield pa.record_batch(
-                [pa.array(digests[keep].view(np.int64)), pa.array(ids[row + rows[keep]]), pa.array(place[keep].astype(np.int32))],
-                ["digest", "doc_id", "word"],
+                [
+                    batch.column(0).take(found),
+                    batch.column(1).take(found),
+                    pa.array([a["at"] for a in asked], pa.int32()),
+                    pa.array([a["after"] for a in asked], pa.bool_()),
+                    pa.array(words, pa.list_(pa.int32())),
+                ],
+                ["doc_id", "copy", "at", "after", "words"],
             )
 
 
+def passages(edges: list[dict]) -> list[tuple[int, int]]:
+    """First word and end of each passage that is long enough, from the ends of repeated units and how far words match there."""
+    starts = sorted(e["at"] - e["more"] for e in edges if not e["after"])
+    ends = sorted(e["at"] + e["more"] for e in edges if e["after"])
+    out: list[tuple[int, int]] = []
+    for start, end in zip(starts, ends):
+        if out and start <= out[-1][1]:
+            start, last = out.pop()
+            end = max(end, last)
+        out.append((start, end))
+    return [(a, b) for a, b in out if b - a >= RUN_WORDS]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
@@ -87,47 +133,78 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends = word_spans(data, bounds)
             cuts = np.searchsorted(starts, bounds)
             characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            for k, again in enumerate(batch.column(2).slice(row, len(bounds) - 1)):
-                if not again.is_valid:
-                    continue
-                words = np.sort(again.values.to_numpy()).astype(np.int64)
-                apart = np.flatnonzero(np.diff(words) > RUN_WORDS)
-                first, last = words[np.append(0, apart + 1)], words[np.append(apart, len(words) - 1)] + RUN_WORDS - 1
+            for k, edges in enumerate(batch.column(2).slice(row, len(bounds) - 1)):
                 base, text = characters[bounds[k]], texts[row + k]
-                spans = list(zip((characters[starts[cuts[k] + first]] - base).tolist(), (characters[ends[cuts[k] + last]] - base).tolist()))
-                edges = [0, *(x for span in spans for x in span), len(text)]
-                texts[row + k] = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                spans = [
+                    (int(characters[starts[cuts[k] + a]] - base), int(characters[ends[cuts[k] + b - 1]] - base))
+                    for a, b in passages(edges.as_py() or [])
+                ]
+                places = [0, *(x for span in spans for x in span), len(text)]
+                texts[row + k] = "".join(text[a:b] for a, b in zip(places[::2], places[1::2]))
                 removed[row + k] = [{"start": a, "end": b} for a, b in spans]
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, kind)], ["doc_id", "text", "removed"])
 
 
+def repeated_units(units: DataFrame) -> DataFrame:
+    """doc_id, copy, word, size and ``kept`` (doc_id, copy, word) of all units but the earliest of each digest."""
+    place = F.struct(*TEXT, "word")
+    first = settled(units.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1"))
+    hot = F.col("n") > units.count() / HOT_SHARE
+    frequent, rest = F.broadcast(first.where(hot)), first.where(~hot)
+    found = units.join(frequent, "digest").unionByName(units.join(frequent.select("digest"), "digest", "left_anti").join(rest, "digest"))
+    return found.where(place > F.col("kept")).select(*TEXT, "word", "size", "kept").distinct()
+
+
+def _edges(repeated: DataFrame) -> DataFrame:
+    """Where stretches of repeated units begin and end: the place, and the same place beside the kept unit."""
+    order = Window.partitionBy(*TEXT).orderBy("word")
+    end = F.col("word") + F.col("size")
+    opens = ~F.lag(end).over(order).eqNullSafe(F.col("word"))
+    closes = ~F.lead("word").over(order).eqNullSafe(end)
+
+    def edge(after: bool, beyond):
+        kept = F.struct("kept.doc_id", "kept.copy", (F.col("kept.word") + beyond).alias("at"))
+        return F.struct(F.lit(after).alias("after"), (F.col("word") + beyond).alias("at"), kept.alias("kept"))
+
+    both = F.array(F.when(F.col("opens"), edge(False, F.lit(0))), F.when(F.col("closes"), edge(True, F.col("size"))))
+    return (
+        repeated.withColumns({"opens": opens, "closes": closes})
+        .select(*TEXT, F.explode(F.array_compact(both)).alias("e"))
+        .select(*TEXT, "e.*")
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, text without repeated passages, and ``removed``.
 
     ``removed`` lists start and end (exclusive) in characters of the original text.
-    Documents rank by id, runs by place; a passage that recurs within one document
-    goes there too, unless it overlaps the first occurrence.  A null text counts as
-    empty and loses nothing.  Of rows that share an id, all count as one occurrence.
-    Other columns are ignored.
+    Documents rank by id, units by place; a passage that recurs within one document goes
+    there too.  A passage is found if it holds a whole unit: of those with 30 words a few in
+    100 don't, of those with 50 hardly any.  A null text counts as empty and loses nothing.
+    Equal rows count as one occurrence; different texts under one id are documents of their
+    own.  Rows without an id are left out, other columns ignored.
     """
-    texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    anchors = texts.mapInArrow(_list_anchors, "anchor long, doc_id long")
-    several = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    recurring = anchors.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    found = texts.join(recurring, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_list_runs, "digest long, doc_id long, word int")
-    first = (
-        found.groupBy("digest")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "word")).alias("first"))
-        .where("n > 1")
-        .select("digest", "first")
+    texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("copy"), "text")
+    units = settled(texts.mapInArrow(_list_units, "digest long, doc_id long, copy int, word int, size int"))
+    edges = settled(_edges(repeated_units(units)))
+    asked = edges.select(*TEXT, "at", "after").union(edges.select("kept.*", "after")).groupBy(*TEXT).agg(F.collect_set(F.struct("at", "after")).alias("places"))
+    beside = settled(
+        texts.join(asked, TEXT)
+        .select(*TEXT, "text", "places")
+        .mapInArrow(_read_beside, "doc_id long, copy int, at int, after boolean, words array<int>")
+        .dropDuplicates([*TEXT, "at", "after"])
     )
-    again = (
-        found.join(first, "digest")
-        .where((F.col("doc_id") > F.col("first.doc_id")) | (F.col("word") >= F.col("first.word") + RUN_WORDS))
-        .groupBy("doc_id")
-        .agg(F.collect_set("word").alias("again"))
+    kept = beside.select(F.struct(*TEXT, "at").alias("kept"), "after", F.col("words").alias("kept_words"))
+    same = F.zip_with("words", "kept_words", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differ = F.array_position(same, False)
+    matched = (
+        edges.join(beside, [*TEXT, "at", "after"])
+        .join(kept, ["kept", "after"])
+        .withColumn("more", F.when(differ > 0, differ - 1).otherwise(F.size(same)).cast("int"))
+        .groupBy(*TEXT)
+        .agg(F.collect_list(F.struct("at", "after", "more")).alias("edges"))
     )
-    return texts.join(again, "doc_id", "left").select("doc_id", "text", "again").mapInArrow(
+    return texts.join(matched, TEXT, "left").select("doc_id", "text", "edges").mapInArrow(
         _cut, "doc_id long, text string, removed array<struct<start: long, end: long>>"
     )
 
