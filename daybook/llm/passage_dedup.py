@@ -26,7 +26,8 @@ from daybook.session import settled
 
 RUN_WORDS = 30
 REACH = 3  # a unit ends at the best place among so many words on both sides
-MOST_WORDS = 64  # of a unit, and compared beside repeated units
+UNIT_WORDS = 16  # longest unit; only words that repeat at once leave no better place
+MOST_WORDS = 64  # compared beside repeated units
 HOT_SHARE = 10_000  # digests with more than 1 in so many units are joined by broadcast: fewer than that exist
 
 TEXT = ["doc_id", "copy"]  # ``copy`` tells different texts under one id apart
@@ -65,10 +66,10 @@ def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = hash_runs(data, starts, ends)
             end = np.flatnonzero(unit_ends(data, starts, ends, last, hashes)) + 1
             first = np.append(0, end[:-1])
-            parts = -(-(end - first) // MOST_WORDS)
+            parts = -(-(end - first) // UNIT_WORDS)
             place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            first = np.repeat(first, parts) + place * MOST_WORDS
-            end = np.minimum(first + MOST_WORDS, np.repeat(end, parts))
+            first = np.repeat(first, parts) + place * UNIT_WORDS
+            end = np.minimum(first + UNIT_WORDS, np.repeat(end, parts))
             text = np.searchsorted(cuts, first, "right") - 1
             rows = pa.array(row + text)
             yield pa.record_batch(
