@@ -57,3 +57,20 @@ def test_visits(spark, gap, monkeypatch):
     state = spark.read.format("statestore").option("stateVarName", "visits").load(f"{root}/ckpt")
     live = state.count()
     assert 0 < live < found.count() / 2
+
+
+def test_users_share_groups(spark, monkeypatch):
+    """Many users need few calls, and rows that come long after the newest ones all count."""
+    monkeypatch.setattr(stream, "GROUPS", 4)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], schemas.MESSAGE_ACTIONS).write.parquet(f"{root}/msgs")
+    for part, hours_before in enumerate((0, 2, 2)):
+        received = START - dt.timedelta(hours=hours_before)
+        rows = [(user, 1, "view", START - dt.timedelta(hours=3), None, None, None, received) for user in range(40)]
+        spark.createDataFrame(rows, schemas.FEED_ACTIONS).coalesce(1).write.parquet(f"{root}/feed/part={part}")
+        stream.visits_available(spark, f"{root}/feed", f"{root}/msgs", f"{root}/out", f"{root}/ckpt")
+        if part == 0:
+            state = spark.read.format("statestore").option("stateVarName", "visits").load(f"{root}/ckpt")
+            assert state.count() == 40 and state.select("key").distinct().count() <= 4
+    found = stream.read_visits(spark, f"{root}/out").select("user_id", "feed_events", "messages")
+    assert sorted(map(tuple, found.collect())) == [(user, 3, 0) for user in range(40)]
