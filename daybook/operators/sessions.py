@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of
 from daybook.operators.audience import BOTH_BITS, FEED_BIT, MESSENGER_BIT
+from daybook.session import spread
 
 GAP_MINUTES = 30
 
@@ -29,17 +30,20 @@ def sessions(feed: DataFrame, msgs: DataFrame, gap_minutes: int = GAP_MINUTES) -
 
     An event more than ``gap_minutes`` after the user's previous one starts a new
     session.  Events in the same slot of ``gap_minutes`` can't be parted by such a
-    pause, so each slot first becomes one row.  That happens before the shuffle and
-    leaves even an automated account with a few rows per day to put in order.
+    pause, so each slot first becomes one row.  That leaves even an automated account
+    with a few rows per day to put in order.
     """
     if gap_minutes <= 0:
         raise ValueError("gap_minutes must be positive")
     events = feed.select("user_id", "time", F.lit(FEED_BIT).alias("bit")).unionByName(
         msgs.select("user_id", "time", F.lit(MESSENGER_BIT).alias("bit"))
     )
+    rows = events.count()
+    slot = F.floor(_second_of_day("time") / (60 * gap_minutes))
+    events = events.where(F.col("user_id").isNotNull()).select("*", day_of("time").alias("day"), slot.alias("slot"))
     slots = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", day_of("time").alias("day"), F.floor(_second_of_day("time") / (60 * gap_minutes)).alias("slot"))
+        spread(events, rows, "user_id", "day", "slot")
+        .groupBy("user_id", "day", "slot")
         .agg(
             F.min("time").alias("start"),
             F.max("time").alias("end"),
@@ -50,7 +54,8 @@ def sessions(feed: DataFrame, msgs: DataFrame, gap_minutes: int = GAP_MINUTES) -
     by_user = Window.partitionBy("user_id").orderBy("start")
     pause = F.expr(f"start > before + INTERVAL '{int(gap_minutes)}' MINUTE")
     return (
-        slots.withColumn("before", F.lag("end").over(by_user))
+        spread(slots, rows, "user_id")
+        .withColumn("before", F.lag("end").over(by_user))
         .withColumn("session", F.count_if(pause).over(by_user))
         .groupBy("user_id", "session")
         .agg(

@@ -9,7 +9,10 @@ from statistics import median
 import pyarrow.parquet as pq
 import pytest
 
+from daybook import session
+from daybook.operators import sessions
 from daybook.plans import jobs
+from daybook.sources import read_feed, read_messages
 from tests.conftest import data_dir
 
 DAY = dt.timedelta(days=1)
@@ -69,6 +72,15 @@ def test_app_sessions_daily(spark, logs):
         assert r.mean_seconds == pytest.approx(seconds)
 
 
+def test_daily_visits_of_a_large_log_use_more_tasks(spark, monkeypatch):
+    few = sessions.sessions(read_feed(spark, data_dir("odd")), read_messages(spark, data_dir("odd")))
+    want = rows(few)
+    monkeypatch.setattr(session, "TASK_ROWS", 2000)
+    many = sessions.sessions(read_feed(spark, data_dir("odd")), read_messages(spark, data_dir("odd")))
+    assert many.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(many) == want
+
+
 def test_hourly_anomalies(spark, logs):
     as_of = dt.date(2024, 3, 4)
     users, counts = defaultdict(set), Counter()
