@@ -62,6 +62,11 @@ def test_logged_posts(spark):
     assert hit_share(related_posts(feed).collect(), rows, 10, 0.2) >= 0.9
 
 
+def test_one_row_per_post_and_min_hash(spark):
+    audience = spark.createDataFrame([(post, user) for post in range(5) for user in range(3)], "post_id long, user_id long")
+    assert related._keys(related._signatures(audience, 32), 32).count() == 5 * 32
+
+
 def test_empty_log_and_bad_parameters(spark):
     assert related_posts(log(spark, [])).collect() == []
     for k, least in ((0, 0.2), (3, 0), (3, 1.5)):
