@@ -12,17 +12,23 @@ from daybook.plans.publish import write_partitions
 
 
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The files landing in ``landing_dir`` (Parquet, any sub-folders) as a stream.
 
     A micro-batch takes all files that have landed, oldest first, so a job never
-    falls behind; ``files_per_batch`` sets a limit, for instance to spread a long
-    backlog over several batches.  Only the declared columns are kept.
+    falls behind; ``files_per_batch`` or ``bytes_per_batch`` sets a limit, for instance to
+    spread a long backlog over several batches.  Only the declared columns are kept.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(landing_dir).select(*schema.fieldNames())
 
 

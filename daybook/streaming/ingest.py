@@ -14,6 +14,10 @@ from daybook import schemas
 from daybook.operators import quality
 from daybook.streaming.arrivals import read_arrivals, run_available
 
+# A task sorts what it has read by date before writing it, which takes about twenty times the
+# space of the files.  A long backlog is therefore loaded in several micro-batches.
+TASK_BYTES = 32 * 2**20
+
 
 def start_ingest(
     spark: SparkSession,
@@ -26,7 +30,8 @@ def start_ingest(
 ):
     schema = schemas.FEED_ACTIONS if kind == "feed" else schemas.MESSAGE_ACTIONS
     split = quality.split_feed if kind == "feed" else quality.split_messages
-    valid, rejected = split(read_arrivals(spark, landing_dir, schema))
+    at_once = TASK_BYTES * spark.sparkContext.defaultParallelism
+    valid, rejected = split(read_arrivals(spark, landing_dir, schema, bytes_per_batch=at_once))
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     q_valid = (
         valid.writeStream.format("parquet")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from daybook import schemas
 from daybook.operators import acquisition, audience
 from daybook.operators import feed as feed_ops
 from daybook.operators import messages as msg_ops
@@ -120,3 +123,16 @@ def test_crash_mid_batch_is_replayed_without_loss_or_double_count(spark, logs, m
             s_daily.daily_metrics_available(spark, "feed", f"{root}/f", f"{root}/fo", f"{root}/fc")
     assert calls["n"] > 2
     assert rows(s_daily.read_daily(spark, "feed", f"{root}/fo")) == rows(feed_ops.feed_daily_history(feed))
+
+
+def test_long_backlog_is_loaded_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(s_ingest, "TASK_BYTES", 2000)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    time = dt.datetime(2024, 3, 1)
+    log = spark.createDataFrame([(n, 1, "view", time, None, None, None, time) for n in range(24)], schemas.FEED_ACTIONS)
+    log.repartition(12).write.parquet(f"{root}/landing")
+    s_ingest.ingest_available(spark, "feed", f"{root}/landing", f"{root}/valid", f"{root}/rejected", f"{root}/ckpt")
+    loaded = ingest.read_loaded(spark, "feed", f"{root}/valid")
+    assert sorted(r.user_id for r in loaded.collect()) == list(range(24))
+    batches = [name for name in os.listdir(f"{root}/ckpt/valid/commits") if name.isdigit()]
+    assert 1 < len(batches) < 12
