@@ -5,16 +5,19 @@ what the members' activity alone would give.  It is found level by level.  Start
 user alone, users move in rounds to the neighbouring group that gains most; when few still
 move, each group becomes one vertex of a smaller graph and the rounds start again.  At the
 end single users move once more between the groups found.
-Every round is a few joins and groupings over links, which are combined before they are
-shuffled, so an account that writes to everybody is spread over many tasks.
+Every round is a few joins and groupings over links.  These stay where they are stored, in
+buckets by one end, and meet there what is known of that user; what comes out is combined
+before it is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import settled
+from daybook.session import settled, work_dir
 
 ROUNDS = 16  # at most, per level
 FEW = 0.01  # share of moving vertices at which a level ends
@@ -27,29 +30,52 @@ def links_of(msgs: DataFrame) -> DataFrame:
         .groupBy(F.least("user_id", "receiver_id").alias("a"), F.greatest("user_id", "receiver_id").alias("b"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    return _both_ways(pairs)
+
+
+def _by_neighbour(links: DataFrame) -> DataFrame:
+    """The links, stored once in buckets of ``b``, so that no later join on it shuffles them."""
+    spark = links.sparkSession
+    name, buckets = f"links_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = links.repartition(buckets, "b").write.bucketBy(buckets, "b").format("parquet")
+    stored.option("path", f"{work_dir(spark)}/steps/{name}").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes: the files lie outside the warehouse's own tables
+    return table
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Links listed once (a, b, ...), listed from both ends."""
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), *pairs.columns[2:]))
 
 
 def _moved(links: DataFrame, nodes: DataFrame, whole: float, turn: int) -> DataFrame:
     """Nodes (v, weight, group) after a round in which about half of them may move.
 
     Two neighbours that are both alone could swap places forever, so of these only the one
-    with the greater number moves.
+    with the greater number moves.  Links of vertices that stay put are left out before the
+    joins, and a neighbour brings along what is known of its group.
     """
-    groups = nodes.groupBy("group").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("members"))
+
+    def may_move(v: str) -> Column:
+        return F.pmod(F.xxhash64(v, F.lit(turn)), F.lit(2)) == 0
+
+    groups = nodes.groupBy("group").agg(F.sum("weight").alias("total"), (F.count(F.lit(1)) > 1).alias("shared"))
     placed = nodes.join(groups, "group")
+    target = placed.select(
+        F.col("v").alias("b"), F.col("group").alias("to"), F.col("total").alias("to_total"), F.col("shared").alias("to_shared")
+    )
     near = (
-        links.join(nodes.select(F.col("v").alias("b"), F.col("group").alias("to")), "b")
+        links.where(may_move("a"))
+        .join(target, "b")
         .groupBy(F.col("a").alias("v"), "to")
-        .agg(F.sum("w").alias("w"))
+        .agg(F.sum("w").alias("w"), F.max("to_total").alias("to_total"), F.max("to_shared").alias("to_shared"))
     )
-    target = groups.select(F.col("group").alias("to"), F.col("total").alias("to_total"), F.col("members").alias("to_members"))
-    may_join = (F.col("members") > 1) | (F.col("to_members") > 1) | (F.col("to") < F.col("group"))
+    may_join = F.col("shared") | F.col("to_shared") | (F.col("to") < F.col("group"))
     stays = F.col("to") == F.col("group")
     gain = F.col("w") - F.col("weight") * (F.col("to_total") - F.when(stays, F.col("weight")).otherwise(0)) / whole
     choices = (
-        near.join(placed.where(F.pmod(F.xxhash64("v", F.lit(turn)), F.lit(2)) == 0), "v")
-        .join(target, "to")
+        near.join(placed.where(may_move("v")), "v")
         .where(stays | may_join)
         .groupBy("v")
         .agg(
@@ -83,7 +109,8 @@ def _connected(links: DataFrame, groups: DataFrame) -> DataFrame:
     """(v, group) with each group cut into its connected parts, named by their smallest member."""
     of = groups.select(F.col("v").alias("a"), F.col("group").alias("group_a"))
     other = groups.select(F.col("v").alias("b"), F.col("group").alias("group_b"))
-    inner = settled(links.select("a", "b").join(of, "a").join(other, "b").where("group_a = group_b").select("a", "b"))
+    inner = links.where("a < b").select("a", "b").join(other, "b").join(of, "a").where("group_a = group_b").select("a", "b")
+    inner = _by_neighbour(_both_ways(settled(inner)))
     parts = groups.select("v", F.col("v").alias("part"))
     while True:
         near = inner.join(parts.select(F.col("v").alias("b"), "part"), "b").groupBy(F.col("a").alias("v")).agg(F.min("part").alias("near"))
@@ -103,7 +130,7 @@ def messenger_communities(msgs: DataFrame) -> DataFrame:
 
     Rows without a sender or receiver, and messages to oneself, make no link.
     """
-    first = links = settled(links_of(msgs))
+    first = links = _by_neighbour(links_of(msgs))
     users = nodes = settled(links.groupBy(F.col("a").alias("v")).agg(F.sum("w").alias("weight")))
     whole = nodes.agg(F.sum("weight")).first()[0] or 1.0
     members = nodes.select("v", F.col("v").alias("group"))
@@ -115,10 +142,9 @@ def messenger_communities(msgs: DataFrame) -> DataFrame:
         if smaller.count() == nodes.count():
             break
         a, b = (moved.select(F.col("v").alias(end), F.col("group").alias(f"group_{end}")) for end in "ab")
-        links = settled(
-            links.join(a, "a").join(b, "b").where("group_a <> group_b")
-            .groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(F.sum("w").alias("w"))
-        )
+        joined = links.where("a < b").join(b, "b").join(a, "a").where("group_a <> group_b")
+        ends = F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")
+        links = _by_neighbour(_both_ways(settled(joined.groupBy(*ends).agg(F.sum("w").alias("w")))))
         nodes = smaller
     parts = _connected(first, _level(first, users.join(members, "v"), whole).select("v", "group"))
     sizes = parts.groupBy("group").agg(F.count(F.lit(1)).alias("size"))

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 from daybook import schemas
+from daybook.operators import communities
 from daybook.operators.communities import messenger_communities
 
 TIME = dt.datetime(2024, 3, 1)
@@ -45,3 +46,26 @@ def test_planted_circles(spark):
 
 def test_no_links(spark):
     assert messenger_communities(spark.createDataFrame([(1, 1, TIME, None, TIME)], schemas.MESSAGE_ACTIONS)).collect() == []
+
+
+def test_rounds_leave_the_links_in_place(spark, monkeypatch):
+    """Only what is known of the users is shuffled to meet the links, also where it's too large to broadcast."""
+    level, shuffles = communities._level, []
+
+    def watched(links, nodes, whole):
+        plan = links.join(nodes.withColumnRenamed("v", "b"), "b")._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning"))
+        return level(links, nodes, whole)
+
+    monkeypatch.setattr(communities, "_level", watched)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = [(1, 2), (2, 3), (1, 3), (3, 11), (11, 12), (12, 13), (11, 13)]
+        msgs = spark.createDataFrame(pairs, "user_id long, receiver_id long")
+        found = {x.user_id: (x.community, x.size) for x in messenger_communities(msgs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert found == {u: (1, 3) for u in (1, 2, 3)} | {u: (11, 3) for u in (11, 12, 13)}
+    assert len(shuffles) > 1 and set(shuffles[:-1]) == {1}  # the last level joins its users first
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("links_")]
