@@ -5,17 +5,16 @@ distinct word shingles.  The join finds every component of linked documents:
 
 1. Documents with equal sets form one class, so copies cost one row each.
 2. Shingles are ordered from rare to frequent by a fixed-size count sketch of the
-   whole corpus.  Two linked sets must share at least ``m`` of their first
-   ``|A| - ceil(percent * |A| / 100) + m`` shingles, for every ``m``.  Each
-   document picks the ``m`` whose longer prefix is paid back by fewer candidates
-   to verify, and a pair is a candidate when it shares the smaller ``m`` of both.
-3. Classes that share prefix shingles are first compared with one central class
-   per shingle (a pivot), a number of pairs that grows with the rows, not with
-   their square.  What is linked so far forms components.
-4. Then every candidate pair that lies in two components is compared, so no
-   component is missed, whatever the pivots found.  Such pairs meet in their rarest
-   shingles only (the prefix for ``m = 1``), which a passage common to many
-   documents seldom reaches; the shared ones of the whole prefixes are counted after.
+   whole corpus.  Two linked sets share at least one of their first
+   ``|A| - ceil(percent * |A| / 100) + 1`` shingles, the prefixes, which form an index.
+3. Two classes are a pair to compare only if enough shingles can be common from
+   the one on where they meet.  The join itself decides that from counts its rows
+   carry, so pairs that merely share a passage are never written.
+4. Classes are first compared with one central class per shingle (a pivot), a number
+   of pairs that grows with the rows, not with their square.  What is linked so far
+   forms components.
+5. Then every pair that lies in two components is compared, so no component is
+   missed, whatever the pivots found.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components
@@ -36,11 +35,8 @@ from daybook.llm.words import shingle_sets
 WIDTH = 5
 PERCENT = 80
 SLOTS = 1 << 20  # counters of the frequency sketch: 4 MB, whatever the corpus
-MOST_MATCHES = 8  # longest prefix extension that is considered
-VERIFY_COST = 20.0  # one verification costs about as much as this many index entries
 BROADCAST_IDS = 1_000_000  # up to here the ids of candidates are broadcast (16 MB)
 PIVOT_ROUNDS = 6
-FEW_LINKS = 0.001  # links per index entry at which pivots no longer pay
 FEW_PAIRS = 1.0  # pairs left per index entry that are cheaper to compare than another round of pivots
 
 
@@ -75,53 +71,35 @@ def _digest(s: np.ndarray) -> bytes:
     return blake2b(s.tobytes(), digest_size=8).digest()
 
 
-def prefix_of(s: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The first shingles of a set, rare ones first, and how many of them a partner must share."""
-    order = np.lexsort((s, frequency))
-    s, frequency = s[order], frequency[order]
-    overlap = -(-percent * len(s) // 100)
-    most = min(MOST_MATCHES, overlap)
-    entries = np.cumsum(frequency)
-    matches = np.arange(1, most + 1)
-    met = entries[len(s) - overlap + matches - 1]
-    best = int(matches[np.argmin(met * (1 + VERIFY_COST / matches))])
-    return s[: len(s) - overlap + best], best
+def prefix_of(s: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, rare ones first, of which a linked set holds at least one."""
+    return s[np.lexsort((s, frequency))][: len(s) - -(-percent * len(s) // 100) + 1]
 
 
 def _prefixes(width: int, percent: int, sketch):
-    """Index entries: every prefix shingle of every text, with the matches it asks for."""
+    """Index entries: every prefix shingle of every text, with its place in the prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sketch.value
         usual = np.median(counts)  # what unrelated shingles add to a counter
         for batch in batches:
-            shingles, classes, matches, lengths, sizes, lead, inner = [], [], [], [], [], [], []
+            shingles, classes, sizes = [], [], []
             for s in shingle_sets(batch.column(0), width):
-                if not len(s):
-                    continue
-                seen = counts[(s & np.uint64(SLOTS - 1)).astype(np.int64)]
-                prefix, best = prefix_of(s, np.maximum(seen - usual, 0), percent)
-                shingles.append(prefix)
-                classes.append(int.from_bytes(_digest(s), "little", signed=True))
-                matches.append(best)
-                lengths.append(len(prefix))
-                sizes.append(len(s))
-                # The rarest shingle that two linked sets share is among these of both; towards
-                # sets as large or larger, fewer do.
-                place = np.arange(len(prefix))
-                lead.append(place <= len(s) - -(-percent * len(s) // 100))
-                inner.append(place <= len(s) - -(-2 * percent * len(s) // (100 + percent)))
+                if len(s):
+                    seen = counts[(s & np.uint64(SLOTS - 1)).astype(np.int64)]
+                    shingles.append(prefix_of(s, np.maximum(seen - usual, 0), percent))
+                    classes.append(int.from_bytes(_digest(s), "little", signed=True))
+                    sizes.append(len(s))
             if shingles:
+                lengths = [len(s) for s in shingles]
                 yield pa.record_batch(
                     [
                         _as_long(np.concatenate(shingles)),
                         pa.array(np.repeat(np.array(classes, np.int64), lengths)),
-                        pa.array(np.repeat(np.array(matches, np.int32), lengths)),
                         pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                        pa.array(np.concatenate(lead)),
-                        pa.array(np.concatenate(inner)),
+                        pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])),
                     ],
-                    ["shingle", "class", "matches", "size", "lead", "inner"],
+                    ["shingle", "class", "size", "place"],
                 )
 
     return run
@@ -166,7 +144,7 @@ def near_duplicates(
     sketch = spark.sparkContext.broadcast(counts.treeReduce(np.add) if not counts.isEmpty() else np.zeros(SLOTS, np.float32))
 
     entries = texts.select("text").mapInArrow(
-        _prefixes(width, percent, sketch), "shingle long, class long, matches int, size int, lead boolean, inner boolean"
+        _prefixes(width, percent, sketch), "shingle long, class long, size int, place int"
     )
     shared = entries.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     index = settled(entries.join(shared.select("shingle"), "shingle", "left_semi").distinct())
@@ -197,100 +175,60 @@ def _linked(index: DataFrame, first: DataFrame, texts: DataFrame, width: int, pe
         rows = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
         return settled(rows.mapInArrow(_compare(width, percent), "a long, b long"))
 
-    overlap = F.ceil(F.col("size") * percent / 100)
-    rest = overlap - F.col("matches")  # shingles behind the prefix
-    # A class with few prefix shingles of its own is close to many others.
-    own = index.groupBy("class").agg(F.max(F.col("size") - rest).alias("length"), F.count("*").alias("shared"))
-    own = own.select("class", (F.col("length") - F.col("shared")).alias("own"))
-    index = settled(index.join(own, "class").withColumn("rest", rest))
-
-    held = settled(index.groupBy("class", "size", "matches", "rest").agg(F.collect_list("shingle").alias("held")))
+    onward = Window.partitionBy("class").orderBy(F.desc("place"))
+    sides = ["class", "group", "size", "rest", "behind", "held"]
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs that share as many prefix shingles as both sizes ask for.
+    def counted(entries: DataFrame, *more: str) -> DataFrame:
+        """Entries with what can be common from their shingle on, in the order of the prefix.
 
-        Besides the shared ones, only shingles behind the shorter reaching prefix can be common.
+        ``rest`` counts all shingles of the set from there, ``held`` those of the given
+        entries, and ``behind`` those behind the prefix.  ``own`` counts the shingles of
+        the whole prefix that are not among the entries.
         """
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        a, b = (held.select(*(F.col(c).alias(f"{c}_{x}") for c in held.columns)).withColumnRenamed(f"class_{x}", x) for x in "ab")
-        common = F.size(F.array_intersect("held_a", "held_b"))
-        need = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
-        enough = (common >= F.least("matches_a", "matches_b")) & (common + F.greatest("rest_a", "rest_b") >= need)
-        return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
-
-    def side(name: str, *more: str) -> list:
-        return [F.col("class").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("matches", "size")), *more]
-
-    similar_size = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-    not_larger = f"size_b <= size_a AND 100 * size_b >= {percent} * size_a"
+        behind = F.ceil(F.col("size") * percent / 100) - 1
+        own = F.col("size") - behind - F.count("*").over(Window.partitionBy("class"))
+        return settled(
+            entries.withColumns(
+                {
+                    "rest": F.col("size") - F.col("place"), "behind": behind.cast("int"),
+                    "held": F.row_number().over(onward), "own": own.cast("int"),
+                }
+            ).select("shingle", *sides, "own", *more)
+        )
 
     def undecided(groups: DataFrame) -> DataFrame:
-        """Index entries of shingles that classes of several groups hold."""
-        placed = index.join(groups, "class")
-        mixed = placed.groupBy("shingle").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        return settled(placed.join(mixed.select("shingle"), "shingle", "left_semi"))
-
-    def pairs_left(open_: DataFrame) -> float:
-        """How many pairs of index entries of different groups the last join would meet."""
-        sides = [F.sum(F.col(c).cast("double")).alias(c) for c in ("lead", "inner")]
-        by_group = open_.groupBy("shingle", "group").agg(*sides).withColumn("within", F.col("lead") * F.col("inner"))
-        by_shingle = by_group.groupBy("shingle").agg((F.sum("lead") * F.sum("inner") - F.sum("within")).alias("n"))
-        return by_shingle.agg(F.sum("n")).first()[0] or 0.0
-
-    entries = index.count()
-    links, done = None, None
-    open_ = undecided(index.select("class", F.col("class").alias("group")).distinct())
+        """Index entries of shingles that classes of several groups hold; ``main``: of the largest group there."""
+        placed = index.join(groups, "class", "left").withColumn("group", F.coalesce("component", "class"))
+        members = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+        mixed = members.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+        placed = placed.join(mixed.where("groups > 1"), "shingle").withColumn("main", F.col("group") == F.col("largest"))
+        return counted(placed, "main")
+
+    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+        """Pairs of classes of two groups that can be linked if they share no shingle before this one.
+
+        Linked classes pass at the first shingle they share.  From there on, both prefixes hold
+        the common ones up to the end of one of them, and what lies behind that one is the rest.
+        """
+        a, b = (x.select("shingle", *(F.col(c).alias(f"{c}_{y}") for c in sides)) for x, y in ((a, "a"), (b, "b")))
+        most = F.least("rest_a", "rest_b", F.least("held_a", "held_b") + F.greatest("behind_a", "behind_b"))
+        enough = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+        met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("group_a") != F.col("group_b")) & enough)
+        return met.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b"))
+
+    open_ = counted(index.withColumn("group", F.col("class")))
+    links = None
     for _ in range(PIVOT_ROUNDS):
-        fresh = open_ if done is None else open_.join(done, "class", "left_anti")
-        pivot = fresh.groupBy("shingle").agg(F.min(F.struct("own", "class", "group", "matches", "size")).alias("p"))
-        pivot = settled(pivot.select("shingle", *(F.col(f"p.{c}") for c in ("class", "group", "matches", "size"))))
-        met = open_.select("shingle", *side("a", F.col("group").alias("group_a"))).join(
-            pivot.select("shingle", *side("b", F.col("group").alias("group_b"))), "shingle"
-        )
-        met = met.where("group_a <> group_b").where(similar_size)
-        often = met.groupBy("a", "b").agg(F.count("*").alias("n"), F.first(F.least("matches_a", "matches_b")).alias("need"))
-        found = verified(candidates(often.where("n >= need")))
+        # A class with few prefix shingles of its own is close to many others.
+        pivot = open_.groupBy("shingle").agg(F.min_by(F.struct(*sides), F.struct("own", "class")).alias("p"))
+        found = verified(meeting(open_, pivot.select("shingle", "p.*")))
         links = found if links is None else links.union(found)
-        used = pivot.select("class").distinct()
-        done = settled(used if done is None else done.union(used).distinct())
-        nodes = connected_components(links).select(F.col("node").alias("class"), "component")
-        open_ = undecided(
-            index.select("class").distinct().join(nodes, "class", "left").select("class", F.coalesce("component", "class").alias("group"))
-        )
-        if pairs_left(open_) <= FEW_PAIRS * entries or found.count() <= FEW_LINKS * open_.count():
+        open_ = undecided(connected_components(links).select(F.col("node").alias("class"), "component"))
+        # Of two groups at a shingle, one at least is not the largest there: members of that one never meet.
+        left = meeting(open_.where("NOT main"), open_)
+        if found.isEmpty() or left.count() <= FEW_PAIRS * open_.count():
             break
-
-    def too_far(met: DataFrame) -> DataFrame:
-        """Classes ``a`` and components of several classes that can't hold a link.
-
-        What a class shares with all members together bounds what it shares with one.
-        """
-        crowds = open_.groupBy(F.col("group").alias("other")).agg(
-            F.min("size").alias("least_size"), F.max("rest").alias("most_rest"), F.min("matches").alias("least_matches"),
-            (F.min("class") < F.max("class")).alias("several"),
-        )
-        held_by = open_.select("shingle", F.col("group").alias("other")).distinct()
-        own = open_.select(F.col("class").alias("a"), "shingle", "size", "rest", "matches")
-        shared = (
-            met.join(crowds.where("several"), "other")
-            .join(own, "a")
-            .join(held_by, ["shingle", "other"], "left_semi")
-            .groupBy("a", "other", "size", "rest", "matches", "least_size", "most_rest", "least_matches")
-            .agg(F.count("*").alias("n"))
-        )
-        smallest = F.greatest("least_size", F.ceil(F.col("size") * percent / 100))
-        need = F.ceil((F.col("size") + smallest) * percent / (100 + percent))
-        possible = (F.col("n") >= F.least("matches", "least_matches")) & (F.col("n") + F.greatest("rest", "most_rest") >= need)
-        return shared.where(~possible).select("a", "other")
-
-    # Every pair of classes in two components: via the components of each shingle, so that
-    # members of one component never meet.
-    right = open_.where("inner").select("shingle", F.col("group").alias("other"), *side("b"))
-    there = right.select("shingle", "other").distinct()
-    left = open_.where("lead").join(there, "shingle").where("group <> other").select("shingle", "other", *side("a"))
-    left = left.join(too_far(left.select("a", "other").distinct()), ["a", "other"], "left_anti")
-    found = verified(candidates(left.join(right, ["shingle", "other"]).where(not_larger)))
-    return links.union(found)
+    return links.union(verified(left))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
