@@ -3,8 +3,9 @@
 An edit join after Li et al. (Pass-Join, 2011): a line is cut into one segment more
 than the edits allowed, so a line within that distance holds at least one segment
 unchanged, near its place.  Lines are indexed by their segments and length, and
-look up only the substrings that can match.  Candidates are checked with a banded
-bit-parallel edit distance.
+look up only the substrings that can match.  Lines that share a segment are candidates
+if their signatures of character pairs allow so few edits, and are checked with a
+banded bit-parallel edit distance.
 
 A line goes when the corpus holds an earlier line, by document id and place, that
 is equal or within ``EDITS`` edits.
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from daybook.llm.jaccard_join import PERCENT, WIDTH
 from daybook.llm.tables import read_documents, settled, texts_of
-from daybook.llm.words import BLOCK_BYTES, RunHashes, blocks, mix, shingle_sets
+from daybook.llm.words import RunHashes, blocks, mix, shingle_sets
 
 EDITS = 2
+EDIT_BITS = 4  # bits of a line's signature that an edit changes at most
 LINE_CHARACTERS = 30  # shorter lines recur by nature and stay
 REMEMBERED = 1 << 19  # lines that a task lists once, as long as it remembers them
 BROADCAST_LINES = 1_000_000  # up to here the ids of candidates are broadcast (16 MB)
@@ -32,7 +34,7 @@ BROADCAST_LINES = 1_000_000  # up to here the ids of candidates are broadcast (1
 
 def lines_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts: first row, characters, and row, start and end of each line that counts."""
-    for row, data, bounds in blocks(texts, BLOCK_BYTES // 4):
+    for row, data, bounds in blocks(texts):
         sizes = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         edges = sizes[bounds]
@@ -57,6 +59,17 @@ def _hashes(characters: np.ndarray) -> RunHashes:
     return RunHashes(characters.astype(np.uint64) + np.uint64(1))
 
 
+def signatures(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits per line: which of 64 classes of character pairs occur an odd number of times.
+
+    An edit changes at most four pairs, and so at most ``EDIT_BITS`` bits.
+    """
+    pairs = mix(characters[:-1].astype(np.uint64) << np.uint64(32) | characters[1:].astype(np.uint64))
+    odd = np.zeros(len(pairs) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (pairs & np.uint64(63)), out=odd[1:])
+    return (odd[ends - 1] ^ odd[starts]).view(np.int64)
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -64,7 +77,8 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep = ends - starts >= LINE_CHARACTERS
             digests = _hashes(characters)(starts[keep], ends[keep]).view(np.int64)
             places = _numbers(rows)[keep].astype(np.int32)
-            yield pa.record_batch([pa.array(x) for x in (digests, ids[row + rows[keep]], places)], ["line", "doc_id", "place"])
+            signs = signatures(characters, starts[keep], ends[keep])
+            yield pa.record_batch([pa.array(x) for x in (digests, ids[row + rows[keep]], places, signs)], ["line", "doc_id", "place", "sign"])
 
 
 def _segment(length: np.ndarray, k: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +190,8 @@ def _check(edits: int):
 
 def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, place, source) of every line that repeats an earlier one, which ``source`` holds."""
-    lines = texts.mapInArrow(_list_lines, "line long, doc_id long, place int")
-    first = settled(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")))
+    lines = texts.mapInArrow(_list_lines, "line long, doc_id long, place int, sign long")
+    first = settled(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("sign").alias("sign")))
 
     entries = texts.mapInArrow(_index(edits), "key long, line long, doc_id long, own boolean")
     two_sided = (
@@ -185,7 +199,8 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
         .agg(F.min("line").alias("lo"), F.max("line").alias("hi"), F.min("own").alias("x"), F.max("own").alias("y"))
         .where("lo < hi AND NOT x AND y")
     )
-    shared = settled(entries.join(two_sided.select("key"), "key", "left_semi").groupBy("key", "line", "own").agg(F.min("doc_id").alias("doc_id")))
+    shared = entries.join(two_sided.select("key"), "key", "left_semi").groupBy("key", "line", "own").agg(F.min("doc_id").alias("doc_id"))
+    shared = settled(shared.join(first.select("line", "sign"), "line"))
 
     def near(pairs: DataFrame) -> DataFrame:
         """Of pairs of lines, the later one of each pair that is near enough, and the document of the earlier one."""
@@ -209,17 +224,21 @@ def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
 
     # Each key's earliest line on either side meets all others: pairs grow with the lines,
     # also where many lines are alike.  Lines found to repeat need no further look-up.
-    heads = shared.groupBy("key").agg(
-        F.min(F.when(F.col("own"), F.struct("doc_id", "line"))).alias("own_head"),
-        F.min(F.when(~F.col("own"), F.struct("doc_id", "line"))).alias("other_head"),
-    )
-    head = F.when(F.col("own"), F.col("other_head.line")).otherwise(F.col("own_head.line"))
-    late = near(shared.join(heads, "key").select(F.col("line").alias("a"), head.alias("b")))
-    rest = shared.join(late, "line", "left_anti").select("key", F.col("line").alias("a"), F.col("own").alias("own_a"))
-    others = shared.select("key", F.col("line").alias("b"), F.col("own").alias("own_b"))
-    late = late.union(near(rest.join(others, "key").where("own_a <> own_b").select("a", "b"))).groupBy("line").agg(F.min("source").alias("source"))
-
-    marked = lines.join(first, "line").join(late, "line", "left")
+    # The joins pass only pairs whose signatures allow so few edits.
+    def alike(a: str, b: str):
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= EDIT_BITS * edits
+
+    heads = shared.groupBy("key", (~F.col("own")).alias("own")).agg(F.min(F.struct("doc_id", "line", "sign")).alias("head"))
+    heads = heads.select("key", "own", F.col("head.line").alias("b"), F.col("head.sign").alias("sign_b"))
+    sides = shared.select("key", "own", F.col("line").alias("a"), F.col("sign").alias("sign_a"))
+    same_key = (sides["key"] == heads["key"]) & (sides["own"] == heads["own"])
+    late = near(sides.join(heads, same_key & alike("sign_a", "sign_b")).select("a", "b"))
+    rest = sides.join(late.select(F.col("line").alias("a")), "a", "left_anti")
+    others = shared.select("key", (~F.col("own")).alias("own"), F.col("line").alias("b"), F.col("sign").alias("sign_b"))
+    same_key = (rest["key"] == others["key"]) & (rest["own"] == others["own"])
+    late = late.union(near(rest.join(others, same_key & alike("sign_a", "sign_b")).select("a", "b"))).groupBy("line").agg(F.min("source").alias("source"))
+
+    marked = lines.drop("sign").join(first, "line").join(late, "line", "left")
     return marked.where("source IS NOT NULL OR struct(doc_id, place) > first").select("doc_id", "place", F.coalesce("source", "first.doc_id").alias("source"))
 
 
