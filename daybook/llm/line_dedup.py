@@ -2,10 +2,10 @@
 
 An edit join after Li et al. (Pass-Join, 2011): a line is cut into one segment more
 than the edits allowed, so a line within that distance holds at least one segment
-unchanged, near its place.  Lines are indexed by their segments and length, and
-look up only the substrings that can match.  Lines that share a segment are candidates
-if their signatures of character pairs allow so few edits, and are checked with a
-banded bit-parallel edit distance.
+unchanged, near its place.  Lines of about the same length are cut at the same places,
+so each line is listed under a few keys only.  Lines that share a segment are candidates
+if their lengths and their signatures of character pairs allow so few edits, and are
+checked with a banded bit-parallel edit distance.
 
 A line goes when the corpus holds an earlier line, by document id and place, that
 is equal or within ``EDITS`` edits.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.jaccard_join import PERCENT, WIDTH
@@ -27,6 +27,8 @@ from daybook.llm.words import RunHashes, blocks, mix, shingle_sets
 
 EDITS = 2
 EDIT_BITS = 4  # bits of a line's signature that an edit changes at most
+SIGN_WORDS = 4  # 64-bit words of a signature
+LENGTHS = 16  # about so many lengths of lines are cut at the same places
 LINE_CHARACTERS = 30  # shorter lines recur by nature and stay
 REMEMBERED = 1 << 19  # lines that a task lists once, as long as it remembers them
 BROADCAST_LINES = 1_000_000  # up to here the ids of candidates are broadcast (16 MB)
@@ -60,54 +62,46 @@ def _hashes(characters: np.ndarray) -> RunHashes:
 
 
 def signatures(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64 bits per line: which of 64 classes of character pairs occur an odd number of times.
+    """For each line, which of 256 classes of character pairs occur an odd number of times.
 
     An edit changes at most four pairs, and so at most ``EDIT_BITS`` bits.
     """
     pairs = mix(characters[:-1].astype(np.uint64) << np.uint64(32) | characters[1:].astype(np.uint64))
-    odd = np.zeros(len(pairs) + 1, np.uint64)
-    np.bitwise_xor.accumulate(np.uint64(1) << (pairs & np.uint64(63)), out=odd[1:])
-    return (odd[ends - 1] ^ odd[starts]).view(np.int64)
-
-
-def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for row, characters, rows, starts, ends in lines_of(batch.column(1)):
-            keep = ends - starts >= LINE_CHARACTERS
-            digests = _hashes(characters)(starts[keep], ends[keep]).view(np.int64)
-            places = _numbers(rows)[keep].astype(np.int32)
-            signs = signatures(characters, starts[keep], ends[keep])
-            yield pa.record_batch([pa.array(x) for x in (digests, ids[row + rows[keep]], places, signs)], ["line", "doc_id", "place", "sign"])
-
-
-def _segment(length: np.ndarray, k: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of segment k of lines of a length; the last segments take the remainder."""
-    size, rest = np.divmod(length, edits + 1)
-    short = edits + 1 - rest
-    return k * size + np.maximum(0, k - short), size + (k >= short)
-
-
-def segment_keys(runs: RunHashes, starts: np.ndarray, lengths: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(lines, keys, own): a line's own segments, and what it looks up in lines as long or shorter."""
-
-    def key(which: np.ndarray, at: np.ndarray, size: np.ndarray, length: np.ndarray, k: int) -> np.ndarray:
-        begin = starts[which] + at
-        return mix(runs(begin, begin + size) + length.astype(np.uint64) * np.uint64(edits + 1) + np.uint64(k))
-
-    every = np.arange(len(starts))
-    for k in range(edits + 1):
-        at, size = _segment(lengths, k, edits)
-        yield every, key(every, at, size, lengths, k), True
-        for less in range(edits + 1):
-            at, size = _segment(lengths - less, k, edits)
-            for shift in range(max(-k, less - (edits - k)), min(k, less + edits - k) + 1):
-                which = np.flatnonzero((at + shift >= 0) & (at + shift + size <= lengths))
-                yield which, key(which, (at + shift)[which], size[which], (lengths - less)[which], k), False
-
-
-def _index(edits: int):
-    """Segments of every line that this task has not listed lately."""
+    bits, word = np.uint64(1) << (pairs & np.uint64(63)), pairs >> np.uint64(6) & np.uint64(SIGN_WORDS - 1)
+    signs = np.zeros((len(starts), SIGN_WORDS), np.uint64)
+    for k in range(SIGN_WORDS):
+        odd = np.zeros(len(pairs) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.where(word == k, bits, np.uint64(0)), out=odd[1:])
+        signs[:, k] = odd[ends - 1] ^ odd[starts]
+    return signs.view(np.int64)
+
+
+def segment_keys(runs: RunHashes, starts: np.ndarray, lengths: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, use): a row of keys for each line, and which of them count.
+
+    Two lines within ``edits`` edits share a key.  Some segment k of the one is unchanged
+    in the other, with k edits before it and at most ``edits`` - k after it.  It is measured
+    from the nearer end of the line, so it moves by at most the smaller of the two numbers;
+    that many characters less are hashed, at each place within the segment.  A line
+    almost as long as those of the next range of lengths is also cut as they are.
+    """
+    step = LENGTHS + edits
+    ranges = [lengths // step, (lengths + edits) // step]
+    keys, use = [], []
+    for again, kind in enumerate(ranges):
+        size = np.maximum(kind * step - edits, LINE_CHARACTERS) // (edits + 1)
+        for k in range(edits + 1):
+            moves = min(k, edits - k)
+            begin = starts + (k * size if k <= edits - k else lengths - (edits + 1 - k) * size)
+            for move in range(moves + 1):
+                found = runs(begin + move, begin + move + size - moves)
+                keys.append(mix(found + (kind * (edits + 1) + k).astype(np.uint64)))
+                use.append(kind != ranges[0] if again else np.ones(len(kind), bool))
+    return np.stack(keys, 1), np.stack(use, 1)
+
+
+def _list_lines(edits: int):
+    """Every line, with its keys where this task has not listed them lately."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -115,6 +109,7 @@ def _index(edits: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, characters, rows, starts, ends in lines_of(batch.column(1)):
                 keep = ends - starts >= LINE_CHARACTERS
+                places = _numbers(rows)[keep].astype(np.int32)
                 rows, starts, ends = rows[keep], starts[keep], ends[keep]
                 runs = _hashes(characters)
                 digests = runs(starts, ends).view(np.int64)
@@ -123,12 +118,16 @@ def _index(edits: int):
                 if len(seen) > REMEMBERED:
                     seen.clear()
                 seen.update(digests[fresh].tolist())
-                digests, docs = digests[fresh], ids[row + rows[fresh]]
-                for which, keys, own in segment_keys(runs, starts[fresh], (ends - starts)[fresh], edits):
-                    yield pa.record_batch(
-                        [pa.array(keys.view(np.int64)), pa.array(digests[which]), pa.array(docs[which]), pa.array(np.full(len(which), own))],
-                        ["key", "line", "doc_id", "own"],
-                    )
+                keys, use = segment_keys(runs, starts, ends - starts, edits)
+                use &= np.isin(np.arange(len(rows)), fresh)[:, None]
+                bounds = np.concatenate([[0], np.cumsum(use.sum(1))]).astype(np.int32)
+                yield pa.record_batch(
+                    [
+                        *(pa.array(x) for x in (digests, ids[row + rows], places, (ends - starts).astype(np.int32))),
+                        pa.ListArray.from_arrays(bounds, pa.array(keys[use].view(np.int64))),
+                    ],
+                    ["line", "doc_id", "place", "size", "keys"],
+                )
 
     return run
 
@@ -168,15 +167,18 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with its digest."""
+    """Every line with its digest and signature."""
     for batch in batches:
         for _, characters, _, starts, ends in lines_of(batch.column(0)):
             keep = ends - starts >= LINE_CHARACTERS
             starts, ends = starts[keep], ends[keep]
             text = characters.tobytes().decode("utf-32-le")
             digests, first = np.unique(_hashes(characters)(starts, ends), return_index=True)
-            lines = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            yield pa.record_batch([pa.array(digests.view(np.int64)), pa.array(lines, pa.string())], ["line", "body"])
+            starts, ends = starts[first], ends[first]
+            lines = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            signs = pa.array(signatures(characters, starts, ends).ravel())
+            signs = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * SIGN_WORDS, signs)
+            yield pa.record_batch([pa.array(digests.view(np.int64)), pa.array(lines, pa.string()), signs], ["line", "body", "sign"])
 
 
 def _check(edits: int):
@@ -190,65 +192,59 @@ def _check(edits: int):
 
 def repeated_lines(texts: DataFrame, edits: int = EDITS) -> DataFrame:
     """(doc_id, place, source) of every line that repeats an earlier one, which ``source`` holds."""
-    lines = texts.mapInArrow(_list_lines, "line long, doc_id long, place int, sign long")
-    first = settled(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.min("sign").alias("sign")))
-
-    entries = texts.mapInArrow(_index(edits), "key long, line long, doc_id long, own boolean")
-    two_sided = (
-        entries.groupBy("key")
-        .agg(F.min("line").alias("lo"), F.max("line").alias("hi"), F.min("own").alias("x"), F.max("own").alias("y"))
-        .where("lo < hi AND NOT x AND y")
-    )
-    shared = entries.join(two_sided.select("key"), "key", "left_semi").groupBy("key", "line", "own").agg(F.min("doc_id").alias("doc_id"))
-    shared = settled(shared.join(first.select("line", "sign"), "line"))
+    lines = settled(texts.mapInArrow(_list_lines(edits), "line long, doc_id long, place int, size int, keys array<long>"))
+
+    # Only lines that share a key with another one of about their length matter from here.
+    about = Window.partitionBy("key").orderBy("size").rangeBetween(-edits, edits)
+    entries = lines.select(F.explode("keys").alias("key"), "line", "size")
+    entries = entries.withColumns({"lo": F.min("line").over(about), "hi": F.max("line").over(about)})
+    shared = settled(entries.where("lo < hi").select("key", "line", "size").distinct())
+    wanted = settled(lines.join(shared.select("line").distinct(), "line").groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")))
+    holders = wanted.select("first.doc_id").distinct()
+    small = wanted.count() <= BROADCAST_LINES
+    bodies = texts.join(F.broadcast(holders) if small else holders, "doc_id", "left_semi").select("text")
+    bodies = bodies.mapInArrow(_fetch, "line long, body string, sign array<long>").join(F.broadcast(wanted) if small else wanted, "line")
+    # The line itself makes the order strict where rows share an id.
+    at = F.struct("first.doc_id", "first.place", F.bitwise_not("line").alias("other")).alias("at")
+    known = settled(bodies.dropDuplicates(["line"]).select("line", at, "sign", "body"))
 
     def near(pairs: DataFrame) -> DataFrame:
-        """Of pairs of lines, the later one of each pair that is near enough, and the document of the earlier one."""
-        pairs = settled(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-        wanted = settled(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-        small = wanted.count() <= BROADCAST_LINES
-        bodies = (
-            texts.select("text")
-            .mapInArrow(_fetch, "line long, body string")
-            .join(F.broadcast(wanted) if small else wanted, "line")
-            .groupBy("line")
-            .agg(F.first("body").alias("body"))
-            .join(first, "line")
-        )
-        a, b = (bodies.select(F.col("line").alias(x), F.col("body").alias(f"body_{x}")) for x in "ab")
-        checked = pairs.join(a, "a").join(b, "b").select("a", "b", "body_a", "body_b").mapInArrow(_check(edits), "a long, b long")
-        at = first.select("line", "first")
-        placed = checked.join(at.toDF("a", "first_a"), "a").join(at.toDF("b", "first_b"), "b")
-        later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
-        return settled(placed.groupBy(later.alias("line")).agg(F.min(F.least("first_a.doc_id", "first_b.doc_id")).alias("source")))
-
-    # Each key's earliest line on either side meets all others: pairs grow with the lines,
+        """The lines ``a`` that are near an earlier line ``b``, and the first document that holds such a one."""
+        a = known.select(F.col("line").alias("a"), F.col("body").alias("body_a"))
+        b = known.select(F.col("line").alias("b"), F.col("at.doc_id").alias("source"), F.col("body").alias("body_b"))
+        both = settled(pairs.select("a", "b").distinct()).join(a, "a").join(b, "b")
+        both = both.select(F.col("a").alias("line"), "source", "body_a", "body_b")
+        return settled(both.mapInArrow(_check(edits), "line long, source long").groupBy("line").agg(F.min("source").alias("source")))
+
+    # The earliest line of each key and length meets all others: pairs grow with the lines,
     # also where many lines are alike.  Lines found to repeat need no further look-up.
     # The joins pass only pairs whose signatures allow so few edits.
-    def alike(a: str, b: str):
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= EDIT_BITS * edits
-
-    heads = shared.groupBy("key", (~F.col("own")).alias("own")).agg(F.min(F.struct("doc_id", "line", "sign")).alias("head"))
-    heads = heads.select("key", "own", F.col("head.line").alias("b"), F.col("head.sign").alias("sign_b"))
-    sides = shared.select("key", "own", F.col("line").alias("a"), F.col("sign").alias("sign_a"))
-    same_key = (sides["key"] == heads["key"]) & (sides["own"] == heads["own"])
-    late = near(sides.join(heads, same_key & alike("sign_a", "sign_b")).select("a", "b"))
-    rest = sides.join(late.select(F.col("line").alias("a")), "a", "left_anti")
-    others = shared.select("key", (~F.col("own")).alias("own"), F.col("line").alias("b"), F.col("sign").alias("sign_b"))
-    same_key = (rest["key"] == others["key"]) & (rest["own"] == others["own"])
-    late = late.union(near(rest.join(others, same_key & alike("sign_a", "sign_b")).select("a", "b"))).groupBy("line").agg(F.min("source").alias("source"))
-
-    marked = lines.drop("sign").join(first, "line").join(late, "line", "left")
+    sides = settled(shared.join(known.drop("body"), "line"))
+    later = sides.select("key", F.col("line").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"), F.col("sign").alias("sign_a"))
+    earlier = sides.select("key", F.col("line").alias("b"), F.col("size").alias("size_b"), F.col("at").alias("at_b"), F.col("sign").alias("sign_b"))
+    heads = earlier.groupBy("key", "size_b").agg(F.min(F.struct("at_b", "b", "sign_b")).alias("head")).select("key", "size_b", "head.*")
+    bits = " + ".join(f"bit_count(sign_a[{k}] ^ sign_b[{k}])" for k in range(SIGN_WORDS))
+    alike = F.expr(f"at_b < at_a AND {bits} <= {EDIT_BITS * edits}")
+    late = near(later.join(heads, (later["key"] == heads["key"]) & (later["size_a"] == heads["size_b"]) & alike))
+    rest = later.join(late.select(F.col("line").alias("a")), "a", "left_anti")
+    close = F.expr(f"abs(size_a - size_b) <= {edits}")
+    late = late.union(near(rest.join(earlier, (rest["key"] == earlier["key"]) & close & alike)))
+
+    again = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    again = again.join(late, "line", "left").where("n > 1 OR source IS NOT NULL").select("line", "first", "source")
+    marked = lines.select("line", "doc_id", "place").join(again, "line")
     return marked.where("source IS NOT NULL OR struct(doc_id, place) > first").select("doc_id", "place", F.coalesce("source", "first.doc_id").alias("source"))
 
 
-def without_lines(text: str, places: list[int] | None) -> tuple[str, list[int]]:
-    """A text without the lines at some places, and the places removed."""
-    gone = sorted(places if places is not None else ())
-    if not gone:
-        return text, []
-    left = set(gone)
-    return "\n".join(x for k, x in enumerate(text.split("\n")) if k not in left), gone
+def without_lines(text: Column, places: Column) -> Column:
+    """A text without the lines at some places; null places stand for none."""
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n")
+
+    # The text is split once, as the only element of an array.
+    return F.when(places.isNull(), text).otherwise(F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0)))
 
 
 def main_source(text: str, places: list[int], sources: list[int], share: float) -> int | None:
@@ -280,14 +276,10 @@ def near_copies(texts: DataFrame, marks: DataFrame, share: float) -> DataFrame:
     def source(texts: pd.Series, places: pd.Series, sources: pd.Series) -> pd.Series:
         return pd.Series([main_source(*x, share) for x in zip(texts, places, sources)], dtype="Int64")
 
-    @F.pandas_udf("string")
-    def rest(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([without_lines(*x)[0] for x in zip(texts, places)], dtype=object)
-
     marked = texts.join(marks, "doc_id").select("doc_id", source("text", "marks.place", "marks.source").alias("source"))
     pairs = settled(marked.where("source < doc_id").distinct())
     held = texts.join(pairs.select(F.col("source").alias("doc_id")).distinct(), "doc_id", "left_semi").join(marks, "doc_id", "left")
-    held = held.select(F.col("doc_id").alias("source"), rest("text", "marks.place").alias("rest"))
+    held = held.select(F.col("doc_id").alias("source"), without_lines(F.col("text"), F.col("marks.place")).alias("rest"))
     both = texts.join(pairs, "doc_id").join(held, "source").select("doc_id", "source", "text", "rest")
     alike = settled(both.mapInArrow(_alike, "doc_id long, source long").distinct())
     # A source that stays whole itself differs from what was compared here.
@@ -314,15 +306,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, copies: float = 1
         found = found.join(near_copies(texts, marks, copies), "doc_id", "left_anti")
     gone = found.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
-    @F.pandas_udf("text string, removed array<int>")
-    def drop(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [(t, []) if t is None else without_lines(t, p) for t, p in zip(texts, places)]
-        return pd.DataFrame(rows, columns=["text", "removed"])
-
     joined = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left")
-    names = [c for c in docs.columns if c != "removed"]
-    cut = joined.select(F.struct(*(docs[f"`{c}`"] for c in names)).alias("row"), drop(docs["text"], gone["places"]).alias("cut"))
-    return cut.select(*(F.col("cut.text") if c == "text" else F.col(f"row.`{c}`") for c in names), "cut.removed")
+    removed = F.when(docs["text"].isNotNull() & gone["places"].isNotNull(), F.array_sort(gone["places"])).otherwise(F.array().cast("array<int>"))
+    kept = [without_lines(docs["text"], gone["places"]).alias("text") if c == "text" else docs[f"`{c}`"] for c in docs.columns if c != "removed"]
+    return joined.select(*kept, removed.alias("removed"))
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
